@@ -9,6 +9,7 @@ always a convex chain. Turn tests run on coordinates scaled to integers
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -123,3 +124,51 @@ def polygon_centroid(hull: Column) -> Column:
     flat = (n < 3) | (s["a"] == 0)
     return F.struct(F.when(flat, mean_lon).otherwise(area_lon).alias("lon"),
                     F.when(flat, mean_lat).otherwise(area_lat).alias("lat"))
+
+
+# --- Arrow-batched form -----------------------------------------------------------
+# The same monotone chain as above, run per row in Python over Arrow batches.
+# Spark still does all grouping; this only replaces the interpreted array
+# expressions, which cost tens of microseconds per point.
+
+def _hull_corners(lons, lats, scale: int):
+    pts = sorted({(round(x * scale), round(y * scale), x, y) for x, y in zip(lons, lats)})
+    if len(pts) <= 1:
+        return pts
+
+    def chain(seq):
+        out = []
+        for p in seq:
+            while len(out) >= 2 and ((out[-1][0] - out[-2][0]) * (p[1] - out[-2][1])
+                                     - (out[-1][1] - out[-2][1]) * (p[0] - out[-2][0])) <= 0:
+                out.pop()
+            out.append(p)
+        return out
+    lower, upper = chain(pts), chain(reversed(pts))
+    return lower[:-1] + upper[:-1]
+
+
+def hull_arrays_udf(scale: int = DEFAULT_SCALE):
+    """pandas UDF (lon array, lat array) -> struct<lon: array, lat: array> of hull corners."""
+    @F.pandas_udf("lon array<double>, lat array<double>")
+    def hull_arrays(lon: pd.Series, lat: pd.Series) -> pd.DataFrame:
+        out_lon, out_lat = [], []
+        for xs, ys in zip(lon, lat):
+            if xs is None or ys is None:
+                out_lon.append(None)
+                out_lat.append(None)
+                continue
+            corners = _hull_corners(xs, ys, scale)
+            out_lon.append([c[2] for c in corners])
+            out_lat.append([c[3] for c in corners])
+        return pd.DataFrame({"lon": out_lon, "lat": out_lat})
+    return hull_arrays
+
+
+def with_hull_arrow(df, points: str, out: str, scale: int = DEFAULT_SCALE):
+    """Add column ``out`` (array<struct<lon,lat>>) with the hull of ``points``."""
+    h = hull_arrays_udf(scale)(F.col(f"{points}.lon"), F.col(f"{points}.lat"))
+    staged = df.withColumn(f"_{out}_h", h)
+    zipped = F.arrays_zip(F.col(f"_{out}_h.lon"), F.col(f"_{out}_h.lat")) \
+        .cast("array<struct<lon:double,lat:double>>")
+    return staged.withColumn(out, zipped).drop(f"_{out}_h")

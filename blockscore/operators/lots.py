@@ -70,8 +70,8 @@ def duplicate_lot_conflicts(raw_lots: DataFrame) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
-def block_geometry(lots: DataFrame, spread: int = 16,
-                   scale: int = H.DEFAULT_SCALE) -> DataFrame:
+def block_geometry(lots: DataFrame, spread: int = 16, scale: int = H.DEFAULT_SCALE,
+                   engine: str = "arrow") -> DataFrame:
     """Roll distinct lots up to blocks in two levels.
 
     Each lot's ring is first reduced to its own hull (row-local work). Lots
@@ -79,28 +79,37 @@ def block_geometry(lots: DataFrame, spread: int = 16,
     The hull of hulls is the hull, so a block with a huge number of lots never
     gathers more than ``spread`` partial hulls in one task.
 
+    ``engine`` 'arrow' runs the per-row hull in Arrow-batched Python (fast);
+    'sql' uses only built-in array expressions (same corners, slower).
+
     Returns block, area, zips, lots, vertices, hull (array<struct<lon,lat>>,
     counter-clockwise), hull_area (square degrees), lon, lat (centroid).
     """
-    lot_level = H.with_hull(lots.select(
+    if engine == "sql":
+        def hull_step(df, src, out):
+            staged = df.withColumn(src, H.scaled_points(F.col(src), scale))
+            return H.with_hull(staged, src, out).withColumn(out, H.unscaled(F.col(out)))
+    else:
+        def hull_step(df, src, out):
+            return H.with_hull_arrow(df, src, out, scale)
+    lot_level = hull_step(lots.select(
         "block", "area", "zip",
         F.size("ring").alias("n_vertices"),
-        H.scaled_points(F.col("ring"), scale).alias("ring_pts"),
+        F.col("ring").alias("ring_pts"),
         F.pmod(F.xxhash64("bbl"), F.lit(max(spread, 1))).alias("bucket")),
         "ring_pts", "pts")
-    partial = H.with_hull(lot_level.groupBy("block", "bucket").agg(
+    partial = hull_step(lot_level.groupBy("block", "bucket").agg(
         F.sum("area").alias("area"),
         F.collect_set(F.when(F.col("zip") != 0, F.col("zip"))).alias("zips"),
         F.count(F.lit(1)).alias("lots"),
         F.sum("n_vertices").alias("vertices"),
         F.flatten(F.collect_list("pts")).alias("all_pts")), "all_pts", "pts")
-    blocks = H.with_hull(partial.groupBy("block").agg(
+    blocks = hull_step(partial.groupBy("block").agg(
         F.sum("area").alias("area"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("zips")))).alias("zips"),
         F.sum("lots").alias("lots"),
         F.sum("vertices").alias("vertices"),
-        F.flatten(F.collect_list("pts")).alias("all_pts")), "all_pts", "corners")
-    blocks = blocks.withColumn("hull", H.unscaled(F.col("corners")))
+        F.flatten(F.collect_list("pts")).alias("all_pts")), "all_pts", "hull")
     centroid = H.polygon_centroid(F.col("hull"))
     return blocks.select(
         "block", "area", F.col("zips").cast("array<int>").alias("zips"), "lots", "vertices",

@@ -95,7 +95,7 @@ def _sphere_lower_bound(cell: float, lat_o: Column) -> Column:
 
 
 def nearest(origins: DataFrame, targets: DataFrame, key: str, metric: str = "flat",
-            first_cell: float = 0.01, growth: int = 4,
+            first_cell: float | None = None, growth: int = 4,
             target_cols: tuple[str, ...] = (),
             broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Nearest target of every origin, with no distance cut-off.
@@ -109,19 +109,27 @@ def nearest(origins: DataFrame, targets: DataFrame, key: str, metric: str = "fla
     taken over (distance, *target_cols, lat, lon), so ties are broken by the
     smallest target columns. Returns ``key``, distance, the chosen target's
     columns, lat and lon prefixed with ``t_``; NULLs when there are no targets.
+    Without ``first_cell`` the first cells are sized to hold about two targets.
     """
     tcols = list(target_cols) + ["lat", "lon"]
     t = targets.select(*[F.col(c).alias(f"t_{c}") for c in tcols])
     t = t.where(F.col("t_lat").isNotNull() & F.col("t_lon").isNotNull())
-    t, t_small = checked_broadcast(t, broadcast_rows)
-    has_targets = t.limit(1).count() > 0
+    t = t.persist(StorageLevel.MEMORY_AND_DISK)
+    # One small aggregate sizes the search: how many targets, over what extent.
+    ext = t.agg(F.count(F.lit(1)).alias("n"), F.min("t_lat").alias("y0"),
+                F.max("t_lat").alias("y1"), F.min("t_lon").alias("x0"),
+                F.max("t_lon").alias("x1")).first()
     base = origins.select(key, "lat", "lon")
-    empty_best = F.struct(F.lit(None).cast("double").alias("d"),
-                          *[F.lit(None).cast(targets.schema[c].dataType).alias(f"t_{c}")
-                            for c in tcols])
-    if not has_targets:
-        return base.select(key, empty_best.alias("best")).select(key, "best.*") \
-            .withColumnRenamed("d", "distance")
+    if ext["n"] == 0:
+        empty_best = F.struct(F.lit(None).cast("double").alias("distance"),
+                              *[F.lit(None).cast(targets.schema[c].dataType).alias(f"t_{c}")
+                                for c in tcols])
+        return base.select(key, empty_best.alias("best")).select(key, "best.*")
+    t_small = ext["n"] <= broadcast_rows
+    if first_cell is None:
+        # Cells that hold about two targets each on average.
+        spread = max((ext["y1"] - ext["y0"]) * (ext["x1"] - ext["x0"]), 1e-12)
+        first_cell = min(max(math.sqrt(2.0 * spread / ext["n"]), 1e-4), 360.0)
 
     sphere = metric == "sphere"
     remaining = base.persist(StorageLevel.MEMORY_AND_DISK)

@@ -509,6 +509,11 @@ def model_training_rows(spark, tables_dir):
     return M.training_rows(score_blocks(spark, tables_dir))
 
 
+def _training(spark, tables_dir):
+    # One row per block, read twice (statistics, then predictions): keep it.
+    return model_training_rows(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _model_output(training, weights):
     return M.predict(training, weights)
 
@@ -516,6 +521,7 @@ def _model_output(training, weights):
 def train_value_model(spark, tables_dir, out_dir=None, scores=None):
     """Exact least-squares value model: prediction and relative squared error per block."""
     scores = scores if scores is not None else score_blocks(spark, tables_dir)
+    scores = scores.persist(StorageLevel.MEMORY_AND_DISK)
     training = M.training_rows(scores)
     weights = M.fit(training, "least_squares")
     pred = M.predict(training, weights)
@@ -540,25 +546,25 @@ def score_errors(spark, tables_dir, out_dir=None, model=None):
 
 def ridge_value_model(spark, tables_dir, reg: float = 0.01):
     """Value model with an L2 penalty."""
-    training = model_training_rows(spark, tables_dir)
+    training = _training(spark, tables_dir)
     return M.predict(training, M.fit(training, "ridge", reg))
 
 
 def lasso_value_model(spark, tables_dir, reg: float = 0.01):
     """Value model with an L1 penalty."""
-    training = model_training_rows(spark, tables_dir)
+    training = _training(spark, tables_dir)
     return M.predict(training, M.fit(training, "lasso", reg))
 
 
 def fit_value_model_sgd(spark, tables_dir, step: float = 0.01):
     """Value model by gradient descent, step 0.01, 10 * rows iterations."""
-    training = model_training_rows(spark, tables_dir)
+    training = _training(spark, tables_dir)
     return M.predict(training, M.fit(training, "sgd", step=step))
 
 
 def per_borough_models(spark, tables_dir):
     """One least-squares model per borough."""
-    return M.per_borough_predictions(model_training_rows(spark, tables_dir))
+    return M.per_borough_predictions(_training(spark, tables_dir))
 
 
 def score_correlations(spark, tables_dir):
