@@ -440,7 +440,10 @@ def approx_value_quantiles(spark, tables_dir):
 # --- scores and models -------------------------------------------------------------------
 
 class Factors:
-    """The four block factors of one input folder, sharing one block table."""
+    """The four block factors of one input folder, sharing one block table.
+
+    Each factor is computed once and kept (it is read by its score's mean and
+    by the score itself, and often by several joins)."""
 
     def __init__(self, spark, tables_dir, blocks=None):
         self.spark, self.tables_dir = spark, tables_dir
@@ -448,24 +451,32 @@ class Factors:
             # Every factor starts from the blocks: compute them once.
             blocks = merge_blocks(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
         self.blocks = blocks
+        self._memo = {}
+
+    def _keep(self, name, build):
+        if name not in self._memo:
+            self._memo[name] = build().persist(StorageLevel.MEMORY_AND_DISK)
+        return self._memo[name]
 
     def crime_by_block_year(self):
-        return K.crime_by_block_year(_incidents(self.spark, self.tables_dir), self.blocks,
-                                     RADIUS_MILES)
+        return self._keep("crime_by_block_year", lambda: K.crime_by_block_year(
+            _incidents(self.spark, self.tables_dir), self.blocks, RADIUS_MILES))
 
     def crime(self):
-        return K.crime_factor(self.crime_by_block_year())
+        return self._keep("crime", lambda: K.crime_factor(self.crime_by_block_year()))
 
     def metro(self):
-        near = S.nearest(self.blocks, _entrances(self.spark, self.tables_dir), "block")
-        return near.select("block", F.col("distance").alias("miles"))
+        def build():
+            near = S.nearest(self.blocks, _entrances(self.spark, self.tables_dir), "block")
+            return near.select("block", F.col("distance").alias("miles"))
+        return self._keep("metro", build)
 
     def air(self):
-        return A.air_factor(A.air_by_block_year(aqi_by_zip_year(self.spark, self.tables_dir),
-                                                self.blocks))
+        return self._keep("air", lambda: A.air_factor(A.air_by_block_year(
+            aqi_by_zip_year(self.spark, self.tables_dir), self.blocks)))
 
     def value(self):
-        return value_per_area(self.spark, self.tables_dir)
+        return self._keep("value", lambda: value_per_area(self.spark, self.tables_dir))
 
 
 def block_factors(spark, tables_dir, out_dir=None):
@@ -536,6 +547,7 @@ def train_value_model(spark, tables_dir, out_dir=None, scores=None):
 def score_errors(spark, tables_dir, out_dir=None, model=None):
     """Sigmoid score of each block's model error relative to the mean error."""
     model = model if model is not None else train_value_model(spark, tables_dir)
+    model = model.persist(StorageLevel.MEMORY_AND_DISK)
     errors = model.select("block", "error").where(F.col("error").isNotNull())
     scored = Sc.score(errors, "error", "sigmoid")
     out = model.select("block").join(scored, "block", "left")
