@@ -26,6 +26,7 @@ from blockscore.operators import ranking as R
 from blockscore.operators import scoring as Sc
 from blockscore.operators import spatial as S
 from blockscore.operators import value as V
+from blockscore.session import materialize
 from blockscore.sources import text as io
 from blockscore.sources.tables import Tables
 
@@ -449,13 +450,13 @@ class Factors:
         self.spark, self.tables_dir = spark, tables_dir
         if blocks is None:
             # Every factor starts from the blocks: compute them once.
-            blocks = merge_blocks(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+            blocks = materialize(merge_blocks(spark, tables_dir))
         self.blocks = blocks
         self._memo = {}
 
     def _keep(self, name, build):
         if name not in self._memo:
-            self._memo[name] = build().persist(StorageLevel.MEMORY_AND_DISK)
+            self._memo[name] = materialize(build())
         return self._memo[name]
 
     def crime_by_block_year(self):
@@ -522,7 +523,7 @@ def model_training_rows(spark, tables_dir):
 
 def _training(spark, tables_dir):
     # One row per block, read twice (statistics, then predictions): keep it.
-    return model_training_rows(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    return materialize(model_training_rows(spark, tables_dir))
 
 
 def _model_output(training, weights):
@@ -532,11 +533,11 @@ def _model_output(training, weights):
 def train_value_model(spark, tables_dir, out_dir=None, scores=None):
     """Exact least-squares value model: prediction and relative squared error per block."""
     scores = scores if scores is not None else score_blocks(spark, tables_dir)
-    scores = scores.persist(StorageLevel.MEMORY_AND_DISK)
+    scores = materialize(scores)
     training = M.training_rows(scores)
     weights = M.fit(training, "least_squares")
     pred = M.predict(training, weights)
-    out = scores.join(pred, "block").select(
+    out = materialize(scores.join(pred, "block")).select(
         "block", "crime_score", "metro_score", "air_score", "value_score", "prediction", "error")
     if out_dir:
         io.write_table(out.toDF("block", "crime", "metro", "air", "propertyValue", "prediction",
@@ -547,7 +548,7 @@ def train_value_model(spark, tables_dir, out_dir=None, scores=None):
 def score_errors(spark, tables_dir, out_dir=None, model=None):
     """Sigmoid score of each block's model error relative to the mean error."""
     model = model if model is not None else train_value_model(spark, tables_dir)
-    model = model.persist(StorageLevel.MEMORY_AND_DISK)
+    model = materialize(model)
     errors = model.select("block", "error").where(F.col("error").isNotNull())
     scored = Sc.score(errors, "error", "sigmoid")
     out = model.select("block").join(scored, "block", "left")

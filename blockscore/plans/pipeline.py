@@ -33,7 +33,7 @@ from blockscore.operators import ranking as R
 from blockscore.operators import scoring as Sc
 from blockscore.operators import spatial as S
 from blockscore.operators import value as V
-from blockscore.session import scratch_path
+from blockscore.session import materialize, scratch_path
 from blockscore.sources import kml
 from blockscore.sources import text as io
 from blockscore.sources.tables import Tables
@@ -229,11 +229,11 @@ def export_score_map(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Scored lots for the map; with ``out_dir`` also the KML document."""
     from blockscore.plans import jobs
     t = Tables(spark, tables_dir)
-    scores = jobs.score_blocks(spark, tables_dir).persist()
+    scores = jobs.score_blocks(spark, tables_dir)
     model = jobs.train_value_model(spark, tables_dir, scores=scores)
     errors = jobs.score_errors(spark, tables_dir, model=model)
     block_scores = scores.join(errors.withColumnRenamed("score", "error_score"), "block", "left")
-    block_scores = block_scores.persist()
+    block_scores = materialize(block_scores)
     lots = scored_lots(t.tax_lots, block_scores)
     if out_dir:
         kml.export_kml(lots, f"{out_dir}/scores_visualization")

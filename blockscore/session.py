@@ -57,3 +57,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage in the shared checkpoint folder.
+
+    Later plans start from the saved result: they stay short to analyse, and a
+    lost executor does not force the upstream work to be redone."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
