@@ -27,6 +27,7 @@ from blockscore.operators import scoring as Sc
 from blockscore.operators import spatial as S
 from blockscore.operators import value as V
 from blockscore.session import materialize
+from blockscore.sources import current_table
 from blockscore.sources import text as io
 from blockscore.sources.tables import Tables
 
@@ -241,14 +242,28 @@ COMPLAINT_CURRENT_COLS = ["rpt_dt", "ky_cd", "law_cat_cd", "boro_nm", "addr_pct_
                           "latitude", "longitude"]
 
 
-def latest_complaints(spark, tables_dir):
-    """The latest received version of each complaint, with its version count."""
-    return U.latest_per_key(_t(spark, tables_dir).complaints, ["cmplnt_num"],
-                            COMPLAINT_CURRENT_COLS)
+def latest_complaints(spark, tables_dir, out_dir=None):
+    """The latest received version of each complaint, with its version count.
+
+    With ``out_dir`` the rows are merged as one batch into the versioned
+    current table ``out_dir/current_complaints`` (a replay changes nothing)."""
+    rows = _t(spark, tables_dir).complaints
+    if out_dir:
+        merged = current_table.merge_batch(spark, f"{out_dir}/current_complaints", rows,
+                                           ["cmplnt_num"], COMPLAINT_CURRENT_COLS)
+        return U.with_versions(merged)
+    return U.latest_per_key(rows, ["cmplnt_num"], COMPLAINT_CURRENT_COLS)
 
 
-def latest_valuations(spark, tables_dir):
-    """The latest received valuation per lot and year."""
+def latest_valuations(spark, tables_dir, out_dir=None):
+    """The latest received valuation per lot and year (merged into
+    ``out_dir/current_valuations`` when given)."""
+    if out_dir:
+        cols = [c for c in C.VALUATION_FIELDS if c not in ("bble", "year")]
+        merged = current_table.merge_batch(spark, f"{out_dir}/current_valuations",
+                                           _t(spark, tables_dir).valuations, ["bble", "year"],
+                                           cols)
+        return merged.select("bble", "year", "cur_fv_l", "lnd_area", "received_at")
     return _latest_valuation_rows(spark, tables_dir).select(
         "bble", "year", "cur_fv_l", "lnd_area", "received_at")
 
@@ -593,8 +608,9 @@ def block_score_rank(spark, tables_dir):
     return ranked.select("block", "borough", "value_score", "rank", "blocks")
 
 
-def rounded_score_tables(spark, tables_dir):
-    """The five single-score tables rounded to four decimals."""
+def rounded_score_tables(spark, tables_dir, out_dir=None):
+    """The five single-score tables rounded to four decimals (written as
+    headerless block,score text tables below ``out_dir`` when given)."""
     f = Factors(spark, tables_dir)
     singles = _single_scores(f)
     scores = (singles["crime"].withColumnRenamed("score", "crime_score")
@@ -603,6 +619,11 @@ def rounded_score_tables(spark, tables_dir):
               .join(singles["value"].withColumnRenamed("score", "value_score"), "block"))
     singles["error"] = score_errors(spark, tables_dir,
                                     model=train_value_model(spark, tables_dir, scores=scores))
+    if out_dir:
+        files = {"crime": "scores_crime", "metro": "scores_metro", "air": "scores_aqi",
+                 "value": "scores_values", "error": "scores_error"}
+        for name, table in singles.items():
+            io.write_score_table(table, f"{out_dir}/{files[name]}")
     return Sc.rounded_scores(singles)
 
 

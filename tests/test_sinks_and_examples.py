@@ -200,3 +200,21 @@ def test_grid_join_does_not_plan_a_nested_loop(spark):
     plan = jobs.crime_by_block_year(spark, data_dir("sf0.001"))._jdf.queryExecution() \
         .executedPlan().toString()
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
+
+
+def test_current_table_merges_batches_idempotently(spark):
+    from blockscore.operators import current as U
+    from blockscore.sources import current_table
+    d = data_dir("odd")
+    rows = spark.read.parquet(f"{d}/complaints.parquet")
+    cols = ["rpt_dt", "ky_cd", "law_cat_cd", "boro_nm", "addr_pct_cd", "latitude", "longitude"]
+    path = tempfile.mkdtemp(prefix="blockscore-current-") + "/current"
+    early = rows.where("received_at < '2014-01-01'")
+    late = rows.where("received_at >= '2014-01-01'")
+    current_table.merge_batch(spark, path, late, ["cmplnt_num"], cols)
+    current_table.merge_batch(spark, path, early, ["cmplnt_num"], cols)
+    merged = current_table.merge_batch(spark, path, late, ["cmplnt_num"], cols)
+    want = jobs.latest_complaints(spark, d)
+    got = U.with_versions(merged).select(*want.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert current_table.latest_version(spark, path) == 3
