@@ -9,6 +9,7 @@ order: 'int' for a 32-bit integer, else 'double' for a decimal number, else
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,21 +34,24 @@ def profile_columns(df: DataFrame, table_name: str, order: list[str],
     n_distinct, values (all distinct values ascending if fewer than
     ``sample``, else ``sample`` of them)."""
     text_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-    long = (df.select(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+    position = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)])
+    long = (df.select(position.alias("pos"),
                       F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
                                                    F.coalesce(F.col(c), F.lit("")).alias("value"))
                                           for c in text_cols])).alias("kv"))
-            .select(*[f"_o{i}" for i in range(len(order))], "kv.column_name", "kv.value"))
-    nonempty = F.when(F.length("value") > 0, F.struct(
-        *[F.col(f"_o{i}") for i in range(len(order))], F.col("value").alias("v")))
+            .select("kv.column_name", "kv.value", "pos"))
+    # Distinct values per column (a hash aggregation) carry every statistic
+    # but the first value, which comes from one more aggregation over the rows.
+    distinct_values = (long.select("column_name", "value").distinct()
+                       .persist(StorageLevel.MEMORY_AND_DISK))
     v = F.col("value")
-    stats = long.groupBy("column_name").agg(
-        F.min(nonempty).alias("first"),
+    nonempty = F.when(F.length(v) > 0, F.struct(F.col("pos"), v.alias("v")))
+    firsts = long.groupBy("column_name").agg(F.min(nonempty).alias("first"))
+    stats = distinct_values.groupBy("column_name").agg(
         F.min(read_int(v)).alias("min_int"), F.max(read_int(v)).alias("max_int"),
         F.min(read_double(v)).alias("min_dbl"), F.max(read_double(v)).alias("max_dbl"),
-        F.max(F.length(v)).alias("max_length"))
-    distinct_values = long.select("column_name", "value").distinct()
-    counts = distinct_values.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
+        F.max(F.length(v)).alias("max_length"),
+        F.count(F.lit(1)).alias("n_distinct")).join(firsts, "column_name")
     # Keeping the first ``sample`` values per column: Spark applies the limit per
     # task before the shuffle, so a column with many distinct values is never
     # gathered in one place.
@@ -57,8 +61,7 @@ def profile_columns(df: DataFrame, table_name: str, order: list[str],
                .groupBy("column_name")
                .agg(F.sort_array(F.collect_list("value")).alias("values")))
     kind = F.when(F.col("first").isNull(), F.lit("empty")).otherwise(_kind(F.col("first.v")))
-    out = (stats.join(counts, "column_name").join(samples, "column_name")
-           .withColumn("kind", kind))
+    out = stats.join(samples, "column_name").withColumn("kind", kind)
     is_int, is_dbl, is_text = (F.col("kind") == "int"), (F.col("kind") == "double"), \
         (F.col("kind") == "text")
     return out.select(

@@ -10,6 +10,8 @@ area_zips).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -494,10 +496,18 @@ class Factors:
     def value(self):
         return self._keep("value", lambda: value_per_area(self.spark, self.tables_dir))
 
+    def compute_all(self):
+        """Materialize the four factors concurrently: they are independent, and
+        small jobs leave the cluster idle when they run one after another."""
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            for f in [pool.submit(m) for m in (self.crime, self.metro, self.air, self.value)]:
+                f.result()
+        return self
+
 
 def block_factors(spark, tables_dir, out_dir=None):
     """The four raw factors of blocks that have all four."""
-    f = Factors(spark, tables_dir)
+    f = Factors(spark, tables_dir).compute_all()
     wide = Sc.block_factors(f.crime(), f.metro(), f.air(), f.value())
     if out_dir:
         io.write_table(wide.toDF("block", "crime", "metro", "air", "propertyValue"),
@@ -514,7 +524,7 @@ def _single_scores(f: Factors) -> dict[str, DataFrame]:
 
 def score_blocks(spark, tables_dir, out_dir=None, factors=None):
     """Crime, metro, air and value scores of blocks that have all four factors."""
-    f = factors or Factors(spark, tables_dir)
+    f = (factors or Factors(spark, tables_dir)).compute_all()
     singles = _single_scores(f)
     scores = (singles["crime"].withColumnRenamed("score", "crime_score")
               .join(singles["metro"].withColumnRenamed("score", "metro_score"), "block")
@@ -611,7 +621,7 @@ def block_score_rank(spark, tables_dir):
 def rounded_score_tables(spark, tables_dir, out_dir=None):
     """The five single-score tables rounded to four decimals (written as
     headerless block,score text tables below ``out_dir`` when given)."""
-    f = Factors(spark, tables_dir)
+    f = Factors(spark, tables_dir).compute_all()
     singles = _single_scores(f)
     scores = (singles["crime"].withColumnRenamed("score", "crime_score")
               .join(singles["metro"].withColumnRenamed("score", "metro_score"), "block")
@@ -629,7 +639,7 @@ def rounded_score_tables(spark, tables_dir, out_dir=None):
 
 def block_summary(spark, tables_dir):
     """One wide row per block: lots, area, raw factors and scores (NULL when absent)."""
-    f = Factors(spark, tables_dir)
+    f = Factors(spark, tables_dir).compute_all()
     rollup = block_rollup(spark, tables_dir).select("block", "lots", "area")
     scores = score_blocks(spark, tables_dir, factors=f)
     return (f.blocks.select("block")

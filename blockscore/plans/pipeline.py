@@ -18,6 +18,7 @@ Intermediate tables are kept in ``_work``.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -205,14 +206,20 @@ class BlockScoring:
         errors = self.read("error_scores").withColumnRenamed("score", "error_score")
         return model.join(errors, "block", "left")
 
-    STAGES = ["clean", "blocks", "air", "crime", "metro", "value", "scores", "model",
-              "error_scores", "map"]
+    GROUPS = [["clean"], ["blocks"], ["air", "crime", "metro", "value"], ["scores"], ["model"],
+              ["error_scores"], ["map"]]
 
     def run(self, stop_after: str | None = None) -> DataFrame | None:
         """Run every stage (or up to ``stop_after``) and return the final score table."""
-        for name in self.STAGES:
-            getattr(self, name)()
-            if name == stop_after:
+        for group in self.GROUPS:
+            if len(group) == 1:
+                getattr(self, group[0])()
+            else:
+                # Independent stages: run them side by side.
+                with ThreadPoolExecutor(max_workers=len(group)) as pool:
+                    for f in [pool.submit(getattr(self, name)) for name in group]:
+                        f.result()
+            if stop_after in group:
                 return None
         return self.final()
 
