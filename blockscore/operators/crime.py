@@ -139,6 +139,15 @@ def crime_factor(by_block_year: DataFrame) -> DataFrame:
     return mean_over_years(by_block_year, "total", "crime")
 
 
+def crime_trend(by_block_year: DataFrame) -> DataFrame:
+    """Least-squares slope of each block's yearly totals over the years present
+    (total per year); NULL with fewer than two years. years = years present."""
+    return (by_block_year.groupBy("block")
+            .agg(F.count(F.lit(1)).alias("years"),
+                 F.regr_slope(F.col("total").cast("double"), F.col("year").cast("double"))
+                 .alias("slope")))
+
+
 def crime_by_precinct_year(incidents: DataFrame) -> DataFrame:
     """Incident count and weight per (trimmed precinct, year); incidents carry addr_pct_cd."""
     return (incidents.groupBy(F.trim("addr_pct_cd").alias("precinct"), "year")

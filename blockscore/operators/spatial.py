@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from blockscore.functions.geo import (EARTH_RADIUS_KM, MILES_PER_DEG_LAT, MILES_PER_DEG_LON,
                                       flat_miles, haversine_km)
+from blockscore.session import materialize
 
 # Largest origin side, in rows, that is broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -183,4 +184,9 @@ def nearest(origins: DataFrame, targets: DataFrame, key: str, metric: str = "fla
     result = found[0]
     for part in found[1:]:
         result = result.unionByName(part)
-    return result.select(key, "best.*").withColumnRenamed("d", "distance")
+    result = materialize(result.select(key, "best.*").withColumnRenamed("d", "distance"))
+    for part in found:
+        part.unpersist()
+    remaining.unpersist()
+    t.unpersist()
+    return result

@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockscore.functions.text import borough_of_block, block_of_bbl
+from blockscore.functions.geo import box_half_height, box_half_width, flat_miles
+from blockscore.functions.text import borough_of_block
 from blockscore.operators import air as A
 from blockscore.operators import clean as C
 from blockscore.operators import crime as K
@@ -198,6 +198,11 @@ def crime_factor(spark, tables_dir):
     return K.crime_factor(crime_by_block_year(spark, tables_dir))
 
 
+def crime_trend_by_block(spark, tables_dir):
+    """Per block, the yearly change of its crime total (least-squares slope)."""
+    return K.crime_trend(crime_by_block_year(spark, tables_dir))
+
+
 def crime_by_block_category(spark, tables_dir):
     """Counts and weights per block, year and offence category."""
     return K.crime_by_block_category(_incidents(spark, tables_dir),
@@ -402,16 +407,16 @@ def entrances_within_half_mile(spark, tables_dir):
     """Distinct entrances within half a flat mile of each block centroid."""
     blocks = merge_blocks(spark, tables_dir)
     ents = _entrances(spark, tables_dir).distinct()
+    cell = 2 * box_half_height(RADIUS_MILES)
     cells = S.cover_cells(blocks.select("block", F.col("lat").alias("b_lat"),
                                         F.col("lon").alias("b_lon")),
-                          F.lit(0.5 / 68.6864),
-                          F.lit(0.5) / (F.lit(69.1710) * F.cos(F.radians("b_lat"))),
-                          2 * 0.5 / 68.6864, lat="b_lat", lon="b_lon")
+                          F.lit(box_half_height(RADIUS_MILES)),
+                          box_half_width(RADIUS_MILES, F.col("b_lat")),
+                          cell, lat="b_lat", lon="b_lon")
     cells, small = S.checked_broadcast(cells)
-    cand = S.grid_candidates(cells, ents, 2 * 0.5 / 68.6864, broadcast_origins=small)
-    from blockscore.functions.geo import flat_miles
+    cand = S.grid_candidates(cells, ents, cell, broadcast_origins=small)
     d = flat_miles(F.col("lat"), F.col("lon"), F.col("b_lat"), F.col("b_lon"))
-    counts = cand.where(d <= 0.5).groupBy("block").agg(F.count(F.lit(1)).alias("n"))
+    counts = cand.where(d <= RADIUS_MILES).groupBy("block").agg(F.count(F.lit(1)).alias("n"))
     return (blocks.select("block").join(counts, "block", "left")
             .select("block", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 

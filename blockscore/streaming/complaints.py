@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from blockscore.functions.geo import box_half_height, box_half_width
 from blockscore.operators import clean as C
 from blockscore.operators import crime as K
 from blockscore.operators import spatial as S
 from blockscore.streaming.changelog import write_changes
-from blockscore.functions.geo import box_half_height, box_half_width
 
 INCIDENT_COLS = ["cmplnt_num", "year", "weight", "lat", "lon"]
 
@@ -43,8 +43,9 @@ def stream_crime_totals(source: DataFrame, blocks: DataFrame, out_dir: str, chec
     cells = S.cover_cells(
         blocks.select("block", F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon")),
         F.lit(half_h), box_half_width(radius, F.col("b_lat")), cell, lat="b_lat", lon="b_lon")
+    cells, small = S.checked_broadcast(cells)
     incidents = C.incidents_from_raw(source)
-    pairs = S.grid_candidates(cells, incidents, cell, broadcast_origins=True)
+    pairs = S.grid_candidates(cells, incidents, cell, broadcast_origins=small)
     totals = (pairs.where(K.in_box(radius, F.col("lat"), F.col("lon"),
                                    F.col("b_lat"), F.col("b_lon")))
               .groupBy("block", "year").agg(F.sum("weight").cast("bigint").alias("total")))

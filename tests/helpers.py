@@ -12,6 +12,8 @@ def _norm(v, digits=9):
             return "nan"
         if math.isinf(v):
             return v
+        if abs(v) < 1e-9:
+            return 0.0
         return float(f"{v:.{digits}g}")
     if isinstance(v, dict):
         return tuple(_norm(x, digits) for x in v.values())
