@@ -55,18 +55,22 @@ def _box_candidates(incidents: DataFrame, blocks: DataFrame, radius: float,
 
 
 def complaint_block_pairs(incidents: DataFrame, blocks: DataFrame,
-                          radius: float = DEFAULT_RADIUS_MILES) -> DataFrame:
+                          radius: float = DEFAULT_RADIUS_MILES,
+                          broadcast_rows: int = S.DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Every (incident row, block) whose box holds the incident: block, cmplnt_num, year, weight."""
     cand = _box_candidates(incidents.select("cmplnt_num", "year", "weight", "lat", "lon"),
-                           blocks, radius, pre_aggregate=None)
+                           blocks, radius, pre_aggregate=None,
+                           broadcast_rows=broadcast_rows)
     return (cand.where(in_box(radius, F.col("lat"), F.col("lon"), F.col("b_lat"), F.col("b_lon")))
             .select("block", "cmplnt_num", "year", "weight"))
 
 
 def crime_by_block_category(incidents: DataFrame, blocks: DataFrame,
-                            radius: float = DEFAULT_RADIUS_MILES) -> DataFrame:
+                            radius: float = DEFAULT_RADIUS_MILES,
+                            broadcast_rows: int = S.DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Incident count and weight per (block, year, category) within the box."""
-    cand = _box_candidates(incidents, blocks, radius, pre_aggregate=["year", "weight"])
+    cand = _box_candidates(incidents, blocks, radius, pre_aggregate=["year", "weight"],
+                           broadcast_rows=broadcast_rows)
     names = F.create_map(*[x for k, v in CATEGORY_NAMES.items() for x in (F.lit(k), F.lit(v))])
     return (cand.where(in_box(radius, F.col("lat"), F.col("lon"), F.col("b_lat"), F.col("b_lon")))
             .groupBy("block", "year", "weight")
@@ -76,19 +80,23 @@ def crime_by_block_category(incidents: DataFrame, blocks: DataFrame,
 
 
 def crime_by_block_year(incidents: DataFrame, blocks: DataFrame,
-                        radius: float = DEFAULT_RADIUS_MILES) -> DataFrame:
+                        radius: float = DEFAULT_RADIUS_MILES,
+                        broadcast_rows: int = S.DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Sum of incident weights per (block, year) within the box around each block."""
-    cand = _box_candidates(incidents, blocks, radius, pre_aggregate=["year", "weight"])
+    cand = _box_candidates(incidents, blocks, radius, pre_aggregate=["year", "weight"],
+                           broadcast_rows=broadcast_rows)
     return (cand.where(in_box(radius, F.col("lat"), F.col("lon"), F.col("b_lat"), F.col("b_lon")))
             .groupBy("block", "year")
             .agg(F.sum(F.col("weight") * F.col("n")).cast("bigint").alias("total")))
 
 
 def crime_radius_sweep(incidents: DataFrame, blocks: DataFrame,
-                       radii: tuple[float, ...] = (0.25, 0.5, 1.0)) -> DataFrame:
+                       radii: tuple[float, ...] = (0.25, 0.5, 1.0),
+                       broadcast_rows: int = S.DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """crime_by_block_year for several radii from one grid join at the largest radius."""
     widest = max(radii)
-    cand = _box_candidates(incidents, blocks, widest, pre_aggregate=["year", "weight"])
+    cand = _box_candidates(incidents, blocks, widest, pre_aggregate=["year", "weight"],
+                           broadcast_rows=broadcast_rows)
     matched = F.filter(F.array(*[F.lit(float(r)) for r in radii]),
                        lambda r: (F.abs(F.col("lat") - F.col("b_lat")) <= r / F.lit(68.6864))
                        & (F.abs(F.col("lon") - F.col("b_lon"))
@@ -99,9 +107,11 @@ def crime_radius_sweep(incidents: DataFrame, blocks: DataFrame,
 
 
 def crime_within_circle(incidents: DataFrame, blocks: DataFrame,
-                        radius: float = DEFAULT_RADIUS_MILES) -> DataFrame:
+                        radius: float = DEFAULT_RADIUS_MILES,
+                        broadcast_rows: int = S.DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Weights per (block, year) of incidents within ``radius`` flat miles of the centroid."""
-    cand = _box_candidates(incidents, blocks, radius, pre_aggregate=["year", "weight"])
+    cand = _box_candidates(incidents, blocks, radius, pre_aggregate=["year", "weight"],
+                           broadcast_rows=broadcast_rows)
     d = flat_miles(F.col("lat"), F.col("lon"), F.col("b_lat"), F.col("b_lon"))
     return (cand.where(d <= radius)
             .groupBy("block", "year")
