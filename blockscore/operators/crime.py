@@ -90,6 +90,20 @@ def crime_by_block_year(incidents: DataFrame, blocks: DataFrame,
             .agg(F.sum(F.col("weight") * F.col("n")).cast("bigint").alias("total")))
 
 
+def crime_by_block_hour(incidents: DataFrame, blocks: DataFrame,
+                        radius: float = DEFAULT_RADIUS_MILES,
+                        broadcast_rows: int = S.DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Incident count and weight per (block, hour of occurrence) within the box.
+
+    ``incidents`` carry an ``hour`` column (0-23)."""
+    cand = _box_candidates(incidents.where(F.col("hour").isNotNull()), blocks, radius,
+                           pre_aggregate=["hour", "weight"], broadcast_rows=broadcast_rows)
+    return (cand.where(in_box(radius, F.col("lat"), F.col("lon"), F.col("b_lat"), F.col("b_lon")))
+            .groupBy("block", "hour")
+            .agg(F.sum("n").alias("incidents"),
+                 F.sum(F.col("weight") * F.col("n")).cast("bigint").alias("total")))
+
+
 def crime_radius_sweep(incidents: DataFrame, blocks: DataFrame,
                        radii: tuple[float, ...] = (0.25, 0.5, 1.0),
                        broadcast_rows: int = S.DEFAULT_BROADCAST_ROWS) -> DataFrame:
