@@ -28,7 +28,7 @@ from blockscore.operators import ranking as R
 from blockscore.operators import scoring as Sc
 from blockscore.operators import spatial as S
 from blockscore.operators import value as V
-from blockscore.session import materialize
+from blockscore.session import checkpoint_root, materialize
 from blockscore.sources import current_table
 from blockscore.sources import text as io
 from blockscore.sources.tables import Tables
@@ -513,6 +513,7 @@ class Factors:
     def compute_all(self):
         """Materialize the four factors concurrently: they are independent, and
         small jobs leave the cluster idle when they run one after another."""
+        checkpoint_root(self.spark)
         with ThreadPoolExecutor(max_workers=4) as pool:
             for f in [pool.submit(m) for m in (self.crime, self.metro, self.air, self.value)]:
                 f.result()

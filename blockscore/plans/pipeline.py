@@ -35,7 +35,7 @@ from blockscore.operators import scoring as Sc
 from blockscore.operators import spatial as S
 from blockscore.operators import value as V
 from blockscore.plans import jobs
-from blockscore.session import materialize, scratch_path
+from blockscore.session import checkpoint_root, materialize, scratch_path
 from blockscore.sources import kml
 from blockscore.sources import text as io
 from blockscore.sources.tables import Tables
@@ -212,6 +212,7 @@ class BlockScoring:
 
     def run(self, stop_after: str | None = None) -> DataFrame | None:
         """Run every stage (or up to ``stop_after``) and return the final score table."""
+        checkpoint_root(self.spark)
         for group in self.GROUPS:
             if len(group) == 1:
                 getattr(self, group[0])()
