@@ -118,3 +118,11 @@ def area_zip_pairs(area_zips: DataFrame) -> DataFrame:
             .select("area_id", "area_name", F.explode(zips).alias("zip_text"))
             .select("area_id", "area_name", F.col("zip_text").cast("int").alias("zip"))
             .dropDuplicates(["area_id", "zip"]))
+
+
+def late_complaints(complaints: DataFrame, days: int = 30) -> DataFrame:
+    """Complaints received more than ``days`` days after the day they occurred."""
+    occurred = F.try_to_date(F.col("cmplnt_fr_dt"), "MM/dd/yyyy")
+    return (complaints.select("cmplnt_num", occurred.alias("occurred"), "received_at")
+            .withColumn("days_late", F.datediff(F.to_date("received_at"), F.col("occurred")))
+            .where(F.col("days_late") > days))

@@ -46,11 +46,3 @@ def merge_current(current: DataFrame, batch: DataFrame, keys: list[str], cols: l
 
 def with_versions(current: DataFrame) -> DataFrame:
     return current.withColumn("versions", F.size("seen").cast("bigint")).drop("seen")
-
-
-def late_rows(complaints: DataFrame, days: int = 30) -> DataFrame:
-    """Complaints received more than ``days`` days after the day they occurred."""
-    occurred = F.try_to_date(F.col("cmplnt_fr_dt"), "MM/dd/yyyy")
-    return (complaints.select("cmplnt_num", occurred.alias("occurred"), "received_at")
-            .withColumn("days_late", F.datediff(F.to_date("received_at"), F.col("occurred")))
-            .where(F.col("days_late") > days))

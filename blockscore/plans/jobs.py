@@ -172,7 +172,7 @@ def area_zip_pairs(spark, tables_dir):
 
 def late_complaints(spark, tables_dir):
     """Complaints received more than thirty days after they occurred."""
-    return U.late_rows(_t(spark, tables_dir).complaints)
+    return C.late_complaints(_t(spark, tables_dir).complaints)
 
 
 # --- crime -------------------------------------------------------------------------------
@@ -530,6 +530,14 @@ def block_factors(spark, tables_dir, out_dir=None):
     return wide
 
 
+def _joined_scores(singles: dict[str, DataFrame]) -> DataFrame:
+    """Inner join of the four single-score tables into the wide score table."""
+    return (singles["crime"].withColumnRenamed("score", "crime_score")
+            .join(singles["metro"].withColumnRenamed("score", "metro_score"), "block")
+            .join(singles["air"].withColumnRenamed("score", "air_score"), "block")
+            .join(singles["value"].withColumnRenamed("score", "value_score"), "block"))
+
+
 def _single_scores(f: Factors) -> dict[str, DataFrame]:
     return {"crime": Sc.score(f.crime(), "crime", "decay"),
             "metro": Sc.score(f.metro(), "miles", "decay"),
@@ -541,10 +549,7 @@ def score_blocks(spark, tables_dir, out_dir=None, factors=None):
     """Crime, metro, air and value scores of blocks that have all four factors."""
     f = (factors or Factors(spark, tables_dir)).compute_all()
     singles = _single_scores(f)
-    scores = (singles["crime"].withColumnRenamed("score", "crime_score")
-              .join(singles["metro"].withColumnRenamed("score", "metro_score"), "block")
-              .join(singles["air"].withColumnRenamed("score", "air_score"), "block")
-              .join(singles["value"].withColumnRenamed("score", "value_score"), "block"))
+    scores = _joined_scores(singles)
     if out_dir:
         for name, table in singles.items():
             io.write_score_table(table, f"{out_dir}/scores_{name}")
@@ -566,10 +571,6 @@ def _training(spark, tables_dir):
     return materialize(model_training_rows(spark, tables_dir))
 
 
-def _model_output(training, weights):
-    return M.predict(training, weights)
-
-
 def train_value_model(spark, tables_dir, out_dir=None, scores=None):
     """Exact least-squares value model: prediction and relative squared error per block."""
     scores = scores if scores is not None else score_blocks(spark, tables_dir)
@@ -638,10 +639,7 @@ def rounded_score_tables(spark, tables_dir, out_dir=None):
     headerless block,score text tables below ``out_dir`` when given)."""
     f = Factors(spark, tables_dir).compute_all()
     singles = _single_scores(f)
-    scores = (singles["crime"].withColumnRenamed("score", "crime_score")
-              .join(singles["metro"].withColumnRenamed("score", "metro_score"), "block")
-              .join(singles["air"].withColumnRenamed("score", "air_score"), "block")
-              .join(singles["value"].withColumnRenamed("score", "value_score"), "block"))
+    scores = _joined_scores(singles)
     singles["error"] = score_errors(spark, tables_dir,
                                     model=train_value_model(spark, tables_dir, scores=scores))
     if out_dir:
