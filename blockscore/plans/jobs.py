@@ -480,8 +480,9 @@ class Factors:
     def __init__(self, spark, tables_dir, blocks=None):
         self.spark, self.tables_dir = spark, tables_dir
         if blocks is None:
-            # Every factor starts from the blocks: compute them once.
-            blocks = materialize(merge_blocks(spark, tables_dir))
+            # Every factor starts from the blocks: compute their geometry once.
+            self.geometry = materialize(L.block_geometry(distinct_lots(spark, tables_dir)))
+            blocks = self.geometry.select("block", "area", "zips", "lon", "lat")
         self.blocks = blocks
         self._memo = {}
 
@@ -653,7 +654,7 @@ def rounded_score_tables(spark, tables_dir, out_dir=None):
 def block_summary(spark, tables_dir):
     """One wide row per block: lots, area, raw factors and scores (NULL when absent)."""
     f = Factors(spark, tables_dir).compute_all()
-    rollup = block_rollup(spark, tables_dir).select("block", "lots", "area")
+    rollup = f.geometry.select("block", "lots", "area")
     scores = score_blocks(spark, tables_dir, factors=f)
     return (f.blocks.select("block")
             .join(rollup, "block", "left")
