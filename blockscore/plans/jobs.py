@@ -483,6 +483,8 @@ class Factors:
             # Every factor starts from the blocks: compute their geometry once.
             self.geometry = materialize(L.block_geometry(distinct_lots(spark, tables_dir)))
             blocks = self.geometry.select("block", "area", "zips", "lon", "lat")
+        else:
+            self.geometry = None
         self.blocks = blocks
         self._memo = {}
 
