@@ -8,6 +8,8 @@ of all lot vertices.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,14 +72,17 @@ def duplicate_lot_conflicts(raw_lots: DataFrame) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
-def block_geometry(lots: DataFrame, spread: int = 16, scale: int = H.DEFAULT_SCALE,
+def block_geometry(lots: DataFrame, fan: int = 256, scale: int = H.DEFAULT_SCALE,
                    engine: str = "arrow") -> DataFrame:
-    """Roll distinct lots up to blocks in two levels.
+    """Roll distinct lots up to blocks as a tree of partial results.
 
-    Each lot's ring is first reduced to its own hull (row-local work). Lots
-    are then grouped by (block, bucket of the BBL hash) and finally by block.
-    The hull of hulls is the hull, so a block with a huge number of lots never
-    gathers more than ``spread`` partial hulls in one task.
+    Each lot's ring is first reduced to its own hull (row-local work). Lots are
+    then merged in groups of at most ``fan``: a lot goes to bucket
+    hash(bbl) mod B of its block, where B = ceil(largest block / fan), and each
+    further level merges ``fan`` buckets, until one row per block is left. The
+    hull of hulls is the hull and sums and zip sets merge the same way, so no
+    task ever gathers more than ``fan`` partial results, however many lots one
+    block holds. With blocks below ``fan`` lots this is a single aggregation.
 
     ``engine`` 'arrow' runs the per-row hull in Arrow-batched Python (fast);
     'sql' uses only built-in array expressions (same corners, slower).
@@ -93,27 +98,33 @@ def block_geometry(lots: DataFrame, spread: int = 16, scale: int = H.DEFAULT_SCA
         def hull_step(df, src, out):
             return H.with_hull_arrow(df, src, out, scale)
     lot_level = hull_step(lots.select(
-        "block", "area", "zip",
-        F.size("ring").alias("n_vertices"),
+        "block", F.col("area").alias("area"),
+        F.array(F.col("zip")).alias("zips"),
+        F.lit(1).cast("bigint").alias("lots"),
+        F.size("ring").cast("bigint").alias("vertices"),
         F.col("ring").alias("ring_pts"),
-        F.pmod(F.xxhash64("bbl"), F.lit(max(spread, 1))).alias("bucket")),
-        "ring_pts", "pts")
-    partial = hull_step(lot_level.groupBy("block", "bucket").agg(
-        F.sum("area").alias("area"),
-        F.collect_set(F.when(F.col("zip") != 0, F.col("zip"))).alias("zips"),
-        F.count(F.lit(1)).alias("lots"),
-        F.sum("n_vertices").alias("vertices"),
-        F.flatten(F.collect_list("pts")).alias("all_pts")), "all_pts", "pts")
-    blocks = hull_step(partial.groupBy("block").agg(
-        F.sum("area").alias("area"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("zips")))).alias("zips"),
-        F.sum("lots").alias("lots"),
-        F.sum("vertices").alias("vertices"),
-        F.flatten(F.collect_list("pts")).alias("all_pts")), "all_pts", "hull")
-    centroid = H.polygon_centroid(F.col("hull"))
-    return blocks.select(
-        "block", "area", F.col("zips").cast("array<int>").alias("zips"), "lots", "vertices",
-        "hull", H.polygon_area(F.col("hull")).alias("hull_area"),
+        F.xxhash64("bbl").alias("h")), "ring_pts", "pts").drop("ring_pts")
+    largest = lots.groupBy("block").count().agg(F.max("count")).first()[0] or 1
+    buckets = max(1, math.ceil(largest / fan))
+    level = lot_level.withColumn("bucket", F.pmod(F.col("h"), F.lit(buckets))).drop("h")
+    while True:
+        merged = level.groupBy("block", "bucket").agg(
+            F.sum("area").alias("area"),
+            F.array_distinct(F.flatten(F.collect_list("zips"))).alias("zips"),
+            F.sum("lots").alias("lots"),
+            F.sum("vertices").alias("vertices"),
+            F.flatten(F.collect_list("pts")).alias("all_pts"))
+        level = hull_step(merged, "all_pts", "pts").drop("all_pts")
+        if buckets == 1:
+            break
+        buckets = math.ceil(buckets / fan)
+        level = level.withColumn("bucket", F.floor(F.col("bucket") / F.lit(fan)))
+    centroid = H.polygon_centroid(F.col("pts"))
+    return level.select(
+        "block", "area",
+        F.array_sort(F.filter("zips", lambda z: z != 0)).cast("array<int>").alias("zips"),
+        "lots", "vertices", F.col("pts").alias("hull"),
+        H.polygon_area(F.col("pts")).alias("hull_area"),
         centroid["lon"].alias("lon"), centroid["lat"].alias("lat"))
 
 
@@ -125,9 +136,9 @@ def block_hulls(lots: DataFrame) -> DataFrame:
     return block_geometry(lots).select("block", "hull", "hull_area")
 
 
-def merge_blocks(raw_lots: DataFrame, spread: int = 16) -> DataFrame:
+def merge_blocks(raw_lots: DataFrame, fan: int = 256) -> DataFrame:
     """Raw lot rows -> one row per block: block, area, zips, lon, lat (hull centroid)."""
-    blocks = block_geometry(distinct_lots(parse_lots(raw_lots)), spread=spread)
+    blocks = block_geometry(distinct_lots(parse_lots(raw_lots)), fan=fan)
     return blocks.select("block", "area", "zips", "lon", "lat")
 
 
