@@ -2,8 +2,9 @@
 
 Each row carries ``received_at``. The current table keeps, per key, the row
 with the greatest ``received_at`` (rows equal in key and ``received_at`` are
-copies) and the set of distinct ``received_at`` values seen, so that merging
-a batch again changes nothing and the order of batches does not matter.
+copies) and the number of distinct ``received_at`` values seen. Both are
+partial aggregates, so a key received very many times is reduced before the
+shuffle. ``sources.current_table`` keeps such a table up to date batch by batch.
 """
 
 from __future__ import annotations
@@ -20,29 +21,3 @@ def latest_per_key(rows: DataFrame, keys: list[str], cols: list[str],
                  F.count_distinct(order).alias("versions"))
             .select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols],
                     F.col(f"r.{order}").alias(order), "versions"))
-
-
-def to_current(rows: DataFrame, keys: list[str], cols: list[str],
-               order: str = "received_at") -> DataFrame:
-    """A batch of rows as a current table: keys, cols, ``order``, ``seen``."""
-    return (rows.groupBy(*keys)
-            .agg(F.max(F.struct(order, *cols)).alias("r"),
-                 F.array_sort(F.collect_set(order)).alias("seen"))
-            .select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols],
-                    F.col(f"r.{order}").alias(order), "seen"))
-
-
-def merge_current(current: DataFrame, batch: DataFrame, keys: list[str], cols: list[str],
-                  order: str = "received_at") -> DataFrame:
-    """Upsert a batch of raw rows into a current table (idempotent and order-free)."""
-    incoming = to_current(batch, keys, cols, order)
-    both = current.select(*keys, *cols, order, "seen").unionByName(incoming)
-    return (both.groupBy(*keys)
-            .agg(F.max(F.struct(order, *cols)).alias("r"),
-                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("seen")))).alias("seen"))
-            .select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols],
-                    F.col(f"r.{order}").alias(order), "seen"))
-
-
-def with_versions(current: DataFrame) -> DataFrame:
-    return current.withColumn("versions", F.size("seen").cast("bigint")).drop("seen")

@@ -265,9 +265,8 @@ def latest_complaints(spark, tables_dir, out_dir=None):
     current table ``out_dir/current_complaints`` (a replay changes nothing)."""
     rows = _t(spark, tables_dir).complaints
     if out_dir:
-        merged = current_table.merge_batch(spark, f"{out_dir}/current_complaints", rows,
-                                           ["cmplnt_num"], COMPLAINT_CURRENT_COLS)
-        return U.with_versions(merged)
+        return current_table.merge_batch(spark, f"{out_dir}/current_complaints", rows,
+                                         ["cmplnt_num"], COMPLAINT_CURRENT_COLS)
     return U.latest_per_key(rows, ["cmplnt_num"], COMPLAINT_CURRENT_COLS)
 
 

@@ -61,15 +61,17 @@ def stream_latest_complaints(source: DataFrame, out_dir: str, checkpoint: str,
                              trigger: dict | None = None) -> StreamingQuery:
     """Maintain the latest version of each complaint in ``out_dir/current``.
 
-    The streaming state keeps, per complaint, the latest row and the set of
-    distinct receipt times; each batch writes the complaints it changed."""
+    Receipts are first de-duplicated on (complaint, receipt time), so exact
+    repeats count once; the aggregation state then keeps per complaint only
+    the latest row and a count. No per-complaint list is held, however many
+    versions a complaint has. Each batch writes the complaints it changed."""
     cols = ["rpt_dt", "ky_cd", "law_cat_cd", "boro_nm", "addr_pct_cd", "latitude", "longitude"]
-    state = (source.groupBy("cmplnt_num")
+    state = (source.dropDuplicates(["cmplnt_num", "received_at"])
+             .groupBy("cmplnt_num")
              .agg(F.max(F.struct("received_at", *cols)).alias("r"),
-                  F.collect_set("received_at").alias("seen"))
+                  F.count(F.lit(1)).alias("versions"))
              .select("cmplnt_num", *[F.col(f"r.{c}").alias(c) for c in cols],
-                     F.col("r.received_at").alias("received_at"),
-                     F.size("seen").cast("bigint").alias("versions")))
+                     F.col("r.received_at").alias("received_at"), "versions"))
 
     def per_batch(changed: DataFrame, batch_id: int) -> None:
         write_changes(changed, f"{out_dir}/current", batch_id)

@@ -203,7 +203,6 @@ def test_grid_join_does_not_plan_a_nested_loop(spark):
 
 
 def test_current_table_merges_batches_idempotently(spark):
-    from blockscore.operators import current as U
     from blockscore.sources import current_table
     d = data_dir("odd")
     rows = spark.read.parquet(f"{d}/complaints.parquet")
@@ -215,6 +214,16 @@ def test_current_table_merges_batches_idempotently(spark):
     current_table.merge_batch(spark, path, early, ["cmplnt_num"], cols)
     merged = current_table.merge_batch(spark, path, late, ["cmplnt_num"], cols)
     want = jobs.latest_complaints(spark, d)
-    got = U.with_versions(merged).select(*want.columns)
+    got = merged.select(*want.columns)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert current_table.latest_version(spark, path) == 3
+
+
+def test_current_valuations_keep_null_years(spark):
+    d = data_dir("odd")
+    out = tempfile.mkdtemp(prefix="blockscore-current-")
+    got = jobs.latest_valuations(spark, d, out)
+    again = jobs.latest_valuations(spark, d, out)
+    want = jobs.latest_valuations(spark, d)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
