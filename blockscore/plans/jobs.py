@@ -588,6 +588,16 @@ def train_value_model(spark, tables_dir, out_dir=None, scores=None):
     return out
 
 
+def value_residual_by_block(spark, tables_dir):
+    """Per scored block: centroid, value score, model prediction and residual
+    (value score - prediction), a map layer of over- and under-valued blocks."""
+    f = Factors(spark, tables_dir).compute_all()
+    model = train_value_model(spark, tables_dir, scores=score_blocks(spark, tables_dir, factors=f))
+    return (model.join(f.blocks.select("block", "lon", "lat"), "block")
+            .select("block", "lon", "lat", "value_score", "prediction",
+                    (F.col("value_score") - F.col("prediction")).alias("residual")))
+
+
 def score_errors(spark, tables_dir, out_dir=None, model=None):
     """Sigmoid score of each block's model error relative to the mean error."""
     model = model if model is not None else train_value_model(spark, tables_dir)

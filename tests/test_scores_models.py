@@ -183,3 +183,15 @@ def test_block_summary_keeps_every_block(spark):
             assert r["value_score"] == pytest.approx(scores[r["block"]]["value_score"])
         else:
             assert r["value_score"] is None
+
+
+def test_value_residuals(spark):
+    d = data_dir(FOLDER)
+    model = {r["block"]: r for r in jobs.train_value_model(spark, d).collect()}
+    blocks = {r["block"]: r for r in jobs.merge_blocks(spark, d).collect()}
+    got = jobs.value_residual_by_block(spark, d).collect()
+    assert {r["block"] for r in got} == set(model)
+    for r in got:
+        m = model[r["block"]]
+        assert r["residual"] == pytest.approx(m["value_score"] - m["prediction"])
+        assert r["lon"] == blocks[r["block"]]["lon"]
