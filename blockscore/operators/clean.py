@@ -37,15 +37,16 @@ def clean_valuations(valuations: DataFrame) -> DataFrame:
     return select_complete(valuations, VALUATION_FIELDS)
 
 
-def clean_entrances(entrances: DataFrame) -> DataFrame:
-    """Entrances with a non-blank id and a well-formed point: (entrance_id, lon, lat)."""
+def clean_entrances(entrances: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Entrances with a non-blank id and a well-formed point: (entrance_id, lon, lat, *keep)."""
     geom = F.trim(F.col("the_geom"))
     lon = read_double(F.regexp_extract(geom, POINT_PATTERN, 1))
     lat = read_double(F.regexp_extract(geom, POINT_PATTERN, 2))
     return (entrances
             .where(F.col("objectid").isNotNull() & (F.length(F.trim("objectid")) > 0)
                    & geom.rlike(POINT_PATTERN))
-            .select(F.col("objectid").alias("entrance_id"), lon.alias("lon"), lat.alias("lat"))
+            .select(F.col("objectid").alias("entrance_id"), lon.alias("lon"), lat.alias("lat"),
+                    *(keep or []))
             .where(F.col("lon").isNotNull() & F.col("lat").isNotNull()))
 
 

@@ -429,6 +429,28 @@ def entrances_within_half_mile(spark, tables_dir):
             .select("block", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 
 
+def subway_lines_within_half_mile(spark, tables_dir):
+    """Distinct subway lines (the entrance's line field split on '-') served by the
+    cleaned entrances within half a flat mile of each block centroid; 0 if none."""
+    blocks = merge_blocks(spark, tables_dir)
+    ents = C.clean_entrances(_t(spark, tables_dir).subway_entrances, keep=["line"])
+    lines = (ents.select("lat", "lon", F.explode(F.split(F.trim("line"), "-")).alias("line"))
+             .where(F.length("line") > 0).distinct())
+    cell = 2 * box_half_height(RADIUS_MILES)
+    cells = S.cover_cells(blocks.select("block", F.col("lat").alias("b_lat"),
+                                        F.col("lon").alias("b_lon")),
+                          F.lit(box_half_height(RADIUS_MILES)),
+                          box_half_width(RADIUS_MILES, F.col("b_lat")),
+                          cell, lat="b_lat", lon="b_lon")
+    cells, small = S.checked_broadcast(cells)
+    cand = S.grid_candidates(cells, lines, cell, broadcast_origins=small)
+    d = flat_miles(F.col("lat"), F.col("lon"), F.col("b_lat"), F.col("b_lon"))
+    counts = (cand.where(d <= RADIUS_MILES).select("block", "line").distinct()
+              .groupBy("block").agg(F.count(F.lit(1)).alias("lines")))
+    return (blocks.select("block").join(counts, "block", "left")
+            .select("block", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines")))
+
+
 # --- property value ----------------------------------------------------------------------
 
 def _values(spark, tables_dir, keep=None):
