@@ -35,23 +35,31 @@ def profile_columns(df: DataFrame, table_name: str, order: list[str],
     ``sample``, else ``sample`` of them)."""
     text_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
     position = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)])
-    long = (df.select(position.alias("pos"),
-                      F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                                   F.coalesce(F.col(c), F.lit("")).alias("value"))
-                                          for c in text_cols])).alias("kv"))
-            .select("kv.column_name", "kv.value", "pos"))
-    # Distinct values per column (a hash aggregation) carry every statistic
-    # but the first value, which comes from one more aggregation over the rows.
-    distinct_values = (long.select("column_name", "value").distinct()
-                       .persist(StorageLevel.MEMORY_AND_DISK))
-    v = F.col("value")
-    nonempty = F.when(F.length(v) > 0, F.struct(F.col("pos"), v.alias("v")))
-    firsts = long.groupBy("column_name").agg(F.min(nonempty).alias("first"))
-    stats = distinct_values.groupBy("column_name").agg(
-        F.min(read_int(v)).alias("min_int"), F.max(read_int(v)).alias("max_int"),
-        F.min(read_double(v)).alias("min_dbl"), F.max(read_double(v)).alias("max_dbl"),
-        F.max(F.length(v)).alias("max_length"),
-        F.count(F.lit(1)).alias("n_distinct")).join(firsts, "column_name")
+    # Per-column statistics need no unpivot: one aggregation over the raw rows
+    # computes all of them side by side (partial per task, then merged).
+    aggs = []
+    for i, c in enumerate(text_cols):
+        v = F.coalesce(F.col(c), F.lit(""))
+        aggs += [F.min(F.when(F.length(v) > 0, F.struct(position.alias("p"), v.alias("v"))))
+                 .alias(f"first{i}"),
+                 F.min(read_int(v)).alias(f"min_int{i}"), F.max(read_int(v)).alias(f"max_int{i}"),
+                 F.min(read_double(v)).alias(f"min_dbl{i}"),
+                 F.max(read_double(v)).alias(f"max_dbl{i}"),
+                 F.max(F.length(v)).alias(f"max_length{i}")]
+    wide = df.agg(*aggs)
+    stats = wide.select(F.explode(F.array(*[F.struct(
+        F.lit(c).alias("column_name"), F.col(f"first{i}").alias("first"),
+        F.col(f"min_int{i}").alias("min_int"), F.col(f"max_int{i}").alias("max_int"),
+        F.col(f"min_dbl{i}").alias("min_dbl"), F.col(f"max_dbl{i}").alias("max_dbl"),
+        F.col(f"max_length{i}").alias("max_length")) for i, c in enumerate(text_cols)]))
+        .alias("s")).select("s.*")
+    # Distinct counts and samples need the distinct (column, value) pairs.
+    long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                                  F.coalesce(F.col(c), F.lit("")).alias("value"))
+                                         for c in text_cols])).alias("kv")) \
+        .select("kv.column_name", "kv.value")
+    distinct_values = long.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    counts = distinct_values.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
     # Keeping the first ``sample`` values per column: Spark applies the limit per
     # task before the shuffle, so a column with many distinct values is never
     # gathered in one place.
@@ -61,7 +69,7 @@ def profile_columns(df: DataFrame, table_name: str, order: list[str],
                .groupBy("column_name")
                .agg(F.sort_array(F.collect_list("value")).alias("values")))
     kind = F.when(F.col("first").isNull(), F.lit("empty")).otherwise(_kind(F.col("first.v")))
-    out = stats.join(samples, "column_name").withColumn("kind", kind)
+    out = stats.join(counts, "column_name").join(samples, "column_name").withColumn("kind", kind)
     is_int, is_dbl, is_text = (F.col("kind") == "int"), (F.col("kind") == "double"), \
         (F.col("kind") == "text")
     return out.select(
