@@ -76,13 +76,13 @@ def block_geometry(lots: DataFrame, fan: int = 256, scale: int = H.DEFAULT_SCALE
                    engine: str = "arrow") -> DataFrame:
     """Roll distinct lots up to blocks as a tree of partial results.
 
-    Each lot's ring is first reduced to its own hull (row-local work). Lots are
-    then merged in groups of at most ``fan``: a lot goes to bucket
+    Lots are merged in groups of at most ``fan``: a lot goes to bucket
     hash(bbl) mod B of its block, where B = ceil(largest block / fan), and each
     further level merges ``fan`` buckets, until one row per block is left. The
     hull of hulls is the hull and sums and zip sets merge the same way, so no
-    task ever gathers more than ``fan`` partial results, however many lots one
-    block holds. With blocks below ``fan`` lots this is a single aggregation.
+    task ever gathers more than ``fan`` lots or partial results, however many
+    lots one block holds. With blocks below ``fan`` lots this is a single
+    aggregation, and every vertex passes through the hull step once there.
 
     ``engine`` 'arrow' runs the per-row hull in Arrow-batched Python (fast);
     'sql' uses only built-in array expressions (same corners, slower).
@@ -97,13 +97,13 @@ def block_geometry(lots: DataFrame, fan: int = 256, scale: int = H.DEFAULT_SCALE
     else:
         def hull_step(df, src, out):
             return H.with_hull_arrow(df, src, out, scale)
-    lot_level = hull_step(lots.select(
+    lot_level = lots.select(
         "block", F.col("area").alias("area"),
         F.array(F.col("zip")).alias("zips"),
         F.lit(1).cast("bigint").alias("lots"),
         F.size("ring").cast("bigint").alias("vertices"),
-        F.col("ring").alias("ring_pts"),
-        F.xxhash64("bbl").alias("h")), "ring_pts", "pts").drop("ring_pts")
+        F.col("ring").alias("pts"),
+        F.xxhash64("bbl").alias("h"))
     largest = lots.groupBy("block").count().agg(F.max("count")).first()[0] or 1
     buckets = max(1, math.ceil(largest / fan))
     level = lot_level.withColumn("bucket", F.pmod(F.col("h"), F.lit(buckets))).drop("h")
