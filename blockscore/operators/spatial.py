@@ -110,7 +110,7 @@ def nearest(origins: DataFrame, targets: DataFrame, key: str, metric: str = "fla
     taken over (distance, *target_cols, lat, lon), so ties are broken by the
     smallest target columns. Returns ``key``, distance, the chosen target's
     columns, lat and lon prefixed with ``t_``; NULLs when there are no targets.
-    Without ``first_cell`` the first cells are sized to hold about two targets.
+    Without ``first_cell`` the first cells are sized to hold about eight targets.
     """
     tcols = list(target_cols) + ["lat", "lon"]
     t = targets.select(*[F.col(c).alias(f"t_{c}") for c in tcols])
@@ -128,9 +128,10 @@ def nearest(origins: DataFrame, targets: DataFrame, key: str, metric: str = "fla
         return base.select(key, empty_best.alias("best")).select(key, "best.*")
     t_small = ext["n"] <= broadcast_rows
     if first_cell is None:
-        # Cells that hold about two targets each on average.
+        # Cells that hold about eight targets each on average: most origins then
+        # find an accepted minimum in the first pass among a few dozen candidates.
         spread = max((ext["y1"] - ext["y0"]) * (ext["x1"] - ext["x0"]), 1e-12)
-        first_cell = min(max(math.sqrt(2.0 * spread / ext["n"]), 1e-4), 360.0)
+        first_cell = min(max(math.sqrt(8.0 * spread / ext["n"]), 1e-4), 360.0)
 
     sphere = metric == "sphere"
     remaining = base.persist(StorageLevel.MEMORY_AND_DISK)
