@@ -227,3 +227,15 @@ def test_current_valuations_keep_null_years(spark):
     want = jobs.latest_valuations(spark, d)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_pipeline_on_odd_rows_is_stable_on_rerun(spark):
+    d = data_dir("odd")
+    out = tempfile.mkdtemp(prefix="blockscore-run-") + "/odd"
+    first = sorted(map(tuple, pipeline.run_block_scoring(spark, d, out).collect()))
+    again = sorted(map(tuple, pipeline.run_block_scoring(spark, d, out).collect()))
+    assert first == again
+    model = {r["block"]: r["prediction"] for r in jobs.train_value_model(spark, d).collect()}
+    assert {r[0] for r in first} == set(model)
+    for r in first:
+        assert r[5] == pytest.approx(model[r[0]])
