@@ -117,7 +117,8 @@ def area_zip_pairs(area_zips: DataFrame) -> DataFrame:
     zips = F.regexp_extract_all(F.col("zips"), F.lit(r"([0-9]+)"), 1)
     return (area_zips
             .select("area_id", "area_name", F.explode(zips).alias("zip_text"))
-            .select("area_id", "area_name", F.col("zip_text").cast("int").alias("zip"))
+            .select("area_id", "area_name", F.col("zip_text").try_cast("int").alias("zip"))
+            .where(F.col("zip").isNotNull())
             .dropDuplicates(["area_id", "zip"]))
 
 

@@ -202,7 +202,7 @@ def crime_by_block_hour(spark, tables_dir):
     """Incidents and weights per block and hour of occurrence, to score night-time safety."""
     hour_text = F.substring_index(F.col("cmplnt_fr_tm"), ":", 1)
     hour = F.when(F.col("cmplnt_fr_tm").rlike(r"^[0-9]{1,2}:[0-9]{2}(:[0-9]{2})?$")
-                  & (hour_text.cast("int") < 24), hour_text.cast("int"))
+                  & (hour_text.try_cast("int") < 24), hour_text.try_cast("int"))
     incidents = _incidents(spark, tables_dir, keep=["cmplnt_fr_tm"]).withColumn("hour", hour)
     return K.crime_by_block_hour(incidents, merge_blocks(spark, tables_dir), RADIUS_MILES)
 
