@@ -17,6 +17,9 @@ from blockscore.functions.text import borough_of_block
 from blockscore.operators import spatial as S
 
 DEFAULT_RADIUS_MILES = 0.5
+# Buckets a grid cell's incidents are spread over when every pair must be output
+# and the block side is too large to broadcast.
+SALTS = 16
 CATEGORY_NAMES = {1: "MISDEMEANOR", 2: "VIOLATION", 3: "FELONY"}
 
 
@@ -49,6 +52,15 @@ def _box_candidates(incidents: DataFrame, blocks: DataFrame, radius: float,
         pts = incidents.select("lat", "lon", *pre_aggregate).withColumn("n", F.lit(1))
         if not small:
             pts = pts.groupBy("lat", "lon", *pre_aggregate).agg(F.count(F.lit(1)).alias("n"))
+    elif not small:
+        # Every pair is output, so nothing can be pre-aggregated: spread each cell's
+        # points over SALTS buckets and copy the block cells to every bucket, so a
+        # coordinate shared by very many incidents is split across tasks.
+        salts = F.sequence(F.lit(0), F.lit(SALTS - 1))
+        pts = incidents.withColumn("salt", F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)))
+        cells = cells.withColumn("salt", F.explode(salts))
+        cand = S.point_cells(pts, cell).join(cells, ["cy", "cx", "salt"])
+        return cand.drop("cy", "cx", "salt")
     else:
         pts = incidents
     return S.grid_candidates(cells, pts, cell, broadcast_origins=small)
