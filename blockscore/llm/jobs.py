@@ -6,9 +6,12 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blockscore.llm.near_duplicates import near_duplicates
 from blockscore.llm.packing import pack
+from blockscore.llm.quality_rules import COUNTS, fit_rules, judge
+from blockscore.llm.site_quality import fit_evidence, judge_by_site
 from blockscore.llm.tokens import token_digests
 
 
@@ -35,3 +38,21 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates (similarity 0.85 or more) of every document."""
     return (near_duplicates(_table(spark, tables_dir, "documents"), percent=85)
             .select("doc_id", "n_shingles", "component_id", "kept"))
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics of every document and whether the quality rules keep it."""
+    docs = _table(spark, tables_dir, "documents")
+    rules = fit_rules(docs, _table(spark, tables_dir, "labels"))
+    return (judge(docs.select("doc_id", "text"), rules)
+            .select("doc_id", *(f"rules.{c}" for c in [*COUNTS, "base_failed", "kept", "score"])))
+
+
+def site_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality verdict on every document from its text, its source and the source's
+    section in its language."""
+    docs = _table(spark, tables_dir, "documents")
+    evidence = fit_evidence(docs, _table(spark, tables_dir, "labels"))
+    return (judge_by_site(docs.select("doc_id", "text", "source", "lang"), evidence,
+                          F.col("source"), F.col("lang"))
+            .select("doc_id", "source", "lang", "verdict.*"))
