@@ -8,11 +8,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockscore.llm.kd_shards import kd_shards, spread
 from blockscore.llm.near_duplicates import near_duplicates
 from blockscore.llm.packing import pack
 from blockscore.llm.quality_rules import COUNTS, fit_rules, judge
 from blockscore.llm.site_quality import fit_evidence, judge_by_site
 from blockscore.llm.tokens import token_digests
+from blockscore.llm.warc import read_archives, write_archives
+from blockscore.session import scratch_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -56,3 +59,25 @@ def site_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (judge_by_site(docs.select("doc_id", "text", "source", "lang"), evidence,
                           F.col("source"), F.col("lang"))
             .select("doc_id", "source", "lang", "verdict.*"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 24 shards of near equal bytes, near in source, language and length."""
+    length = F.log2(F.octet_length("text") + 1.0) / 32
+    shards = kd_shards(_table(spark, tables_dir, "documents"),
+                       [spread("source"), spread("lang"), length], shards=24)
+    return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+                         "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written as WARC archives and read back: size and digest of each payload,
+    and which page holds it."""
+    path = scratch_path(spark, "archives")
+    write_archives(_table(spark, tables_dir, "pages").select(
+        F.col("page_id").alias("record_id"), F.col("url").alias("uri"),
+        F.col("html").cast("binary").alias("payload")), path)
+    page = lambda name: F.substring_index(name, ":", -1).cast("bigint")
+    return read_archives(spark, path).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"), "complete")
