@@ -8,7 +8,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockscore.llm.bit_sliced import top_k
 from blockscore.llm.kd_shards import kd_shards, spread
+from blockscore.llm.language import fit_text_model, identify
 from blockscore.llm.near_duplicates import near_duplicates
 from blockscore.llm.packing import pack
 from blockscore.llm.quality_rules import COUNTS, fit_rules, judge
@@ -81,3 +83,20 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_archives(spark, path).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page("refers_to").alias("refers_to"), "complete")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others, in steps
+    of 1/1024 per component. Vectors with a null or non-finite component take no part."""
+    finite = ~F.exists("embedding", lambda x: F.isnull(x) | F.isnan(x) | (F.abs(x) == float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
+    rows = (_table(spark, tables_dir, "embeddings").where(finite)
+            .select(F.col("vec_id").alias("id"), steps.alias("values")))
+    return (top_k(rows, rows.where("id % 100 = 0"), 10)
+            .select("query_id", "rank", F.col("id").alias("vec_id"), "score"))
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every page, from its text, markup, address and host."""
+    model = fit_text_model(_table(spark, tables_dir, "documents"))
+    return identify(_table(spark, tables_dir, "pages"), model)
