@@ -19,7 +19,8 @@ import json
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from itertools import batched, repeat
+from operator import add
 
 import regex
 
@@ -65,8 +66,14 @@ class _Units(dict):
         self.bpe = bpe
 
     def __missing__(self, unit: str) -> bytes:
-        text = unit if unit[:1] == "\n" else " " + unit
-        packed = array("I", self.bpe.pieces(text)).tobytes()
+        word = unit[:-1]
+        if unit.isalpha():  # one piece
+            packed = self.bpe.merge_short(f" {unit}".encode()) if len(unit) <= SHORT \
+                else self.bpe.packed(f" {unit}")
+        elif word.isalpha() and unit[-1] in ".,:;!?":  # two pieces
+            packed = self[word] + self.bpe.packed(unit[-1])
+        else:
+            packed = self.bpe.packed(unit if unit[:1] == "\n" else " " + unit)
         if len(unit) <= SHORT:
             if len(self) >= CACHED:
                 self.clear()
@@ -88,6 +95,11 @@ class Bpe:
         self.byte_ids = [ids[bytes([b])] for b in range(256)]
         self.ranks = {ids[a] << _PAIR | ids[b]: (rank, ids[a + b])
                       for rank, (a, b) in reversed([*enumerate(merges)])}
+        # For short pieces, ids are characters and a merge replaces two by one.
+        self.start = [chr(i) for i in self.byte_ids]
+        pair_of = [(ids[a], ids[b], ids[a + b]) for a, b in merges]
+        self.rules = [(chr(a) + chr(b), chr(whole)) for a, b, whole in pair_of]
+        self.rule_of = {pair: k for k, (pair, _) in reversed([*enumerate(self.rules)])}
         self.lookahead = sufficient_lookahead(merges)
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.bytes_of = {i: t for t, i in ids.items()}
@@ -123,6 +135,32 @@ class Bpe:
                 heapq.heappush(heap, (*found, last, pair))
         return [i for i in ids if i >= 0]
 
+    def merge_short(self, word: bytes) -> bytes:
+        """``merge`` for a few bytes, packed: searching all pairs for the lowest rank is
+        then faster than keeping them in order."""
+        ids, rank, none = "".join([self.start[b] for b in word]), self.rule_of.get, len(self.rules)
+        while len(ids) > 1:
+            best = min(map(rank, map(add, ids, ids[1:]), repeat(none)))
+            if best == none:
+                break
+            ids = ids.replace(*self.rules[best])
+        return ids.encode("utf-32-le", "surrogatepass")
+
+    def packed(self, text: str) -> bytes:
+        """Ids of a text without special tokens as little-endian 32-bit integers."""
+        out = []
+        for match in self.split.finditer(text):
+            start, end = match.span()
+            if end - start <= SHORT:
+                out.append(self.merge_short(match[0].encode("utf-8", "replace")))
+            elif end - start <= BLOCK:
+                out.append(array("I", self.merge(match[0].encode("utf-8", "replace"))).tobytes())
+            else:
+                blocks = (text[at:min(at + BLOCK, end)].encode("utf-8", "replace")
+                          for at in range(start, end, BLOCK))
+                out.append(array("I", self.stream(blocks)).tobytes())
+        return b"".join(out)
+
     def stream(self, blocks: Iterable[bytes]) -> Iterator[int]:
         """Ids of one piece that arrives in blocks, each given out once it is final."""
         held = b""
@@ -139,16 +177,6 @@ class Bpe:
             held = held[done:]
         yield from self.merge(held)
 
-    def pieces(self, text: str) -> Iterator[int]:
-        """Ids of a text without special tokens, piece by piece."""
-        for match in self.split.finditer(text):
-            start, end = match.span()
-            if end - start <= BLOCK:
-                yield from self.merge(match[0].encode("utf-8", "replace"))
-            else:
-                yield from self.stream(text[at:min(at + BLOCK, end)].encode("utf-8", "replace")
-                                       for at in range(start, end, BLOCK))
-
     def encode(self, text: str | None) -> bytes:
         """Ids of a text as little-endian 32-bit integers; none for null."""
         out = []
@@ -156,10 +184,10 @@ class Bpe:
             if part in self.special:
                 out.append(array("I", [self.special[part]]).tobytes())
             elif self.irregular.search(part):
-                out.append(array("I", self.pieces(part)).tobytes())
+                out.append(self.packed(part))
             elif part:
                 first, *units = part.replace("\n", " \n").split(" ")
-                out.append(array("I", self.pieces(first)).tobytes())
+                out.append(self.packed(first))
                 out.extend(map(self.units.__getitem__, units))
         return b"".join(out)
 
