@@ -23,6 +23,7 @@ from itertools import batched, repeat
 from operator import add
 
 import regex
+import tiktoken
 
 # Where the byte-level tokenizers split a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -95,6 +96,7 @@ class Bpe:
         self.byte_ids = [ids[bytes([b])] for b in range(256)]
         self.ranks = {ids[a] << _PAIR | ids[b]: (rank, ids[a + b])
                       for rank, (a, b) in reversed([*enumerate(merges)])}
+        self.merges = merges
         # For short pieces, ids are characters and a merge replaces two by one.
         self.start = [chr(i) for i in self.byte_ids]
         pair_of = [(ids[a], ids[b], ids[a + b]) for a, b in merges]
@@ -200,6 +202,17 @@ class Bpe:
         yield state.decode(b"", True)
 
 
+def library_encoding(vocabulary: str) -> tiktoken.Encoding:
+    """The tokenizer library's encoder for the same vocabulary. It needs ids in merge order."""
+    bpe = loaded(vocabulary)
+    ranks = {t: i for i, t in bpe.bytes_of.items() if i not in {*bpe.special.values()}}
+    ordered = [ranks[a + b] for a, b in bpe.merges]
+    if ordered != sorted(ordered):
+        raise ValueError("the vocabulary's ids don't follow its merges")
+    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks,
+                             special_tokens=bpe.special)
+
+
 _LOADED: dict[int, Bpe] = {}
 
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockscore.llm.bpe import loaded
+from blockscore.llm.bpe import library_encoding, loaded
 from blockscore.llm.slots import number_within
 from blockscore.session import materialize
 
@@ -96,12 +96,19 @@ def plan(histogram: dict[int, int], window: int) -> list[tuple[int, list[int]]]:
 
 def _cut(vocabulary: str, end_id: int, window: int,
          batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bpe = loaded(vocabulary)
+    library, bpe = library_encoding(vocabulary), loaded(vocabulary)
+
+    def encode(text: str) -> bytes:
+        try:
+            return library.encode_to_numpy(text, allowed_special="all").tobytes()
+        except ValueError:  # white space too long for its pattern, or half a surrogate pair
+            return bpe.encode(text)
+
     end = end_id.to_bytes(4, "little")
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            ids = bpe.encode(text.as_py()) + end
+            ids = encode(text.as_py() or "") + end
             for at in range(0, len(ids), 4 * window):
                 piece = ids[at:at + 4 * window]
                 rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
