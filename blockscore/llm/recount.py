@@ -137,7 +137,8 @@ def recount(docs: DataFrame, edits: DataFrame, vocabulary: str) -> DataFrame:
            .agg(F.array_sort(F.collect_list(F.struct("step", "start", "length", "replacement")))
                 .alias("edits")))
     return (docs.join(own, F.col("doc_id") == F.col("_edited"), "left")
-            .select("doc_id", "text", "token_tree", "edits")
+            .select(F.col("doc_id").cast("string"), "text", "token_tree", "edits")
             .mapInPandas(partial(_recounted, vocabulary),
-                         f"doc_id bigint, text string, token_tree {TREE}, tokens_before bigint, "
-                         "n_tokens bigint, encoded_chars bigint"))
+                         f"doc_id string, text string, token_tree {TREE}, tokens_before bigint, "
+                         "n_tokens bigint, encoded_chars bigint")
+            .withColumn("doc_id", F.col("doc_id").cast("bigint")))

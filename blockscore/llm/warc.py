@@ -108,11 +108,12 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     def written(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for key, uri, payload, first in batch.itertuples(index=False):
-                refers = f"urn:page:{first}" if pd.notna(first) and first != key else None
+                refers = f"urn:page:{first}" if first and first != key else None
                 yield pd.DataFrame({"value": records(f"urn:page:{key}", uri, payload, refers)})
 
     (rows.join(shared, "_sha", "left")
-     .select("record_id", "uri", "payload", "_first").mapInPandas(written, "value binary")
+     .select(F.col("record_id").cast("string"), "uri", "payload", F.col("_first").cast("string"))
+     .mapInPandas(written, "value binary")
      .select(F.col("value").cast("string"))  # the same bytes: text files take strings only
      .write.option("lineSep", END).option("compression", "gzip")
      .option("maxRecordsPerFile", ARCHIVE_RECORDS).text(path))
