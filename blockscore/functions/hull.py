@@ -1,10 +1,8 @@
-"""Convex hulls and polygon centroids as array expressions.
+"""Convex hulls by monotone chain, and polygon areas and centroids as array expressions.
 
-A hull is computed with the monotone chain over the sorted distinct points.
-The pop loop of the chain is replaced by cutting the stack after the last
-position that still makes a left turn, which is valid because the stack is
-always a convex chain. Turn tests run on coordinates scaled to integers
-(``scale`` units per degree), so collinear points are recognised exactly.
+Spark does all grouping; the chain runs per row over Arrow batches. Turn tests use
+whole numbers (``scale`` units per degree), so collinear points are recognised exactly
+and corners that differ in the twelfth decimal are told apart.
 """
 
 from __future__ import annotations
@@ -13,67 +11,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DEFAULT_SCALE = 1_000_000  # micro-degrees
-
-
-def scaled_points(points: Column, scale: int = DEFAULT_SCALE) -> Column:
-    """array<struct<lon,lat>> -> array<struct<x,y,lon,lat>> with integer x, y."""
-    return F.transform(points, lambda p: F.struct(
-        F.round(p["lon"] * F.lit(float(scale))).cast("bigint").alias("x"),
-        F.round(p["lat"] * F.lit(float(scale))).cast("bigint").alias("y"),
-        p["lon"].alias("lon"), p["lat"].alias("lat")))
-
-
-def _cross(o: Column, a: Column, b: Column) -> Column:
-    return (a["x"] - o["x"]) * (b["y"] - o["y"]) - (a["y"] - o["y"]) * (b["x"] - o["x"])
-
-
-def _chain(points: Column) -> Column:
-    """One monotone chain (lower hull for ascending input)."""
-    def step(stack: Column, p: Column) -> Column:
-        n = F.size(stack)
-        last_left = F.aggregate(
-            F.sequence(F.lit(2), F.greatest(n, F.lit(2))), F.lit(1),
-            lambda acc, i: F.when(
-                _cross(F.element_at(stack, i - 1), F.element_at(stack, i), p) > 0, i
-            ).otherwise(acc))
-        keep = F.when(n < 2, n).otherwise(last_left)
-        return F.concat(F.slice(stack, F.lit(1), keep), F.array(p))
-    return F.aggregate(points, F.slice(points, 1, 0), step)
-
-
-def hull_of_scaled(points: Column) -> Column:
-    """Counter-clockwise hull corners of array<struct<x,y,lon,lat>>.
-
-    Starts at the smallest point by (lon, lat); collinear and repeated points
-    are left out; one point gives itself, collinear points their two ends."""
-    pts = F.array_sort(F.array_distinct(points))
-    lower = _chain(pts)
-    upper = _chain(F.reverse(pts))
-    both = F.concat(F.slice(lower, F.lit(1), F.size(lower) - 1),
-                    F.slice(upper, F.lit(1), F.size(upper) - 1))
-    return F.when(F.size(pts) <= 1, pts).otherwise(both)
-
-
-def with_hull(df, points: str, out: str):
-    """Add column ``out`` with the hull of the scaled points in column ``points``.
-
-    Done in separate projections so that the sorted points and the two chains
-    are each computed once per row."""
-    pts, lo, up = f"_{out}_pts", f"_{out}_lo", f"_{out}_up"
-    staged = (df.withColumn(pts, F.array_sort(F.array_distinct(F.col(points))))
-              .withColumn(lo, _chain(F.col(pts)))
-              .withColumn(up, _chain(F.reverse(F.col(pts)))))
-    lower, upper = F.col(lo), F.col(up)
-    both = F.concat(F.slice(lower, F.lit(1), F.size(lower) - 1),
-                    F.slice(upper, F.lit(1), F.size(upper) - 1))
-    hull = F.when(F.size(F.col(pts)) <= 1, F.col(pts)).otherwise(both)
-    return staged.withColumn(out, hull).drop(pts, lo, up)
-
-
-def unscaled(points: Column) -> Column:
-    """array<struct<x,y,lon,lat>> -> array<struct<lon,lat>>."""
-    return F.transform(points, lambda p: F.struct(p["lon"].alias("lon"), p["lat"].alias("lat")))
+DEFAULT_SCALE = 10 ** 12
 
 
 def _shoelace_terms(hull: Column):
@@ -126,11 +64,6 @@ def polygon_centroid(hull: Column) -> Column:
                     F.when(flat, mean_lat).otherwise(area_lat).alias("lat"))
 
 
-# --- Arrow-batched form -----------------------------------------------------------
-# The same monotone chain as above, run per row in Python over Arrow batches.
-# Spark still does all grouping; this only replaces the interpreted array
-# expressions, which cost tens of microseconds per point.
-
 def _hull_corners(lons, lats, scale: int):
     pts = sorted({(round(x * scale), round(y * scale), x, y) for x, y in zip(lons, lats)})
     if len(pts) <= 1:

@@ -37,11 +37,6 @@ def read_int(c: str | Column) -> Column:
     return F.when(c.rlike(INT_PATTERN), c.try_cast("int"))
 
 
-def read_long(c: str | Column) -> Column:
-    c = col(c)
-    return F.when(c.rlike(INT_PATTERN), c.try_cast("bigint"))
-
-
 def read_double(c: str | Column) -> Column:
     """The text as a double when it is a decimal number, else NULL."""
     c = col(c)
@@ -61,3 +56,8 @@ def block_of_bbl(c: str | Column) -> Column:
 def borough_of_block(c: str | Column) -> Column:
     """Borough of a block key: the first digit of the key as written."""
     return F.substring(col(c).cast("string"), 1, 1).try_cast("int")
+
+
+def strip(c: str | Column) -> Column:
+    """Text without surrounding white space, tabs and line breaks included."""
+    return F.btrim(c, F.lit(" \t\n\r\x0b\x0c"))

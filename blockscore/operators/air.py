@@ -91,7 +91,11 @@ def pm25_from_responses(responses: DataFrame) -> DataFrame:
 
     aqi is the numeric AQI of the first item named exactly 'PM2.5', or -1.0
     when there is none (empty array, NULL body or text that is not JSON)."""
-    items = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "array<variant>")
+    # The parser stops behind the first value; inside brackets, what follows it shows.
+    inside = [F.try_parse_json(F.concat(F.lit(a), "body", F.lit(b))).isNotNull()
+              for a, b in (("[", "]"), ('{"b":', "}"))]
+    items = F.when(inside[0] & inside[1],
+                   F.try_variant_get(F.try_parse_json(F.col("body")), "$", "array<variant>"))
 
     def is_pm25(x):
         kind = F.schema_of_variant(F.try_variant_get(x, "$.AQI", "variant"))

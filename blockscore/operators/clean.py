@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockscore.functions.text import all_present, present, read_double, read_int, year_suffix
+from blockscore.functions.text import all_present, present, read_double, read_int, strip, year_suffix
 
 # The eight complaint fields the scoring needs downstream.
 COMPLAINT_FIELDS = ["cmplnt_num", "rpt_dt", "ky_cd", "law_cat_cd", "boro_nm",
@@ -43,7 +43,7 @@ def clean_entrances(entrances: DataFrame, keep: list[str] | None = None) -> Data
     lon = read_double(F.regexp_extract(geom, POINT_PATTERN, 1))
     lat = read_double(F.regexp_extract(geom, POINT_PATTERN, 2))
     return (entrances
-            .where(F.col("objectid").isNotNull() & (F.length(F.trim("objectid")) > 0)
+            .where(F.col("objectid").isNotNull() & (F.length(strip("objectid")) > 0)
                    & geom.rlike(POINT_PATTERN))
             .select(F.col("objectid").alias("entrance_id"), lon.alias("lon"), lat.alias("lat"),
                     *(keep or []))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from blockscore.functions.geo import (box_half_height, box_half_width, cap_half_height_deg,
                                       cap_half_width_deg, flat_miles, haversine_km)
-from blockscore.functions.text import borough_of_block
+from blockscore.functions.text import borough_of_block, strip
 from blockscore.operators import spatial as S
 
 DEFAULT_RADIUS_MILES = 0.5
@@ -186,7 +186,7 @@ def crime_trend(by_block_year: DataFrame) -> DataFrame:
 
 def crime_by_precinct_year(incidents: DataFrame) -> DataFrame:
     """Incident count and weight per (trimmed precinct, year); incidents carry addr_pct_cd."""
-    return (incidents.groupBy(F.trim("addr_pct_cd").alias("precinct"), "year")
+    return (incidents.groupBy(strip("addr_pct_cd").alias("precinct"), "year")
             .agg(F.count(F.lit(1)).alias("incidents"),
                  F.sum("weight").cast("bigint").alias("total")))
 

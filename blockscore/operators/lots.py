@@ -72,8 +72,7 @@ def duplicate_lot_conflicts(raw_lots: DataFrame) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
-def block_geometry(lots: DataFrame, fan: int = 256, scale: int = H.DEFAULT_SCALE,
-                   engine: str = "arrow") -> DataFrame:
+def block_geometry(lots: DataFrame, fan: int = 256, scale: int = H.DEFAULT_SCALE) -> DataFrame:
     """Roll distinct lots up to blocks as a tree of partial results.
 
     Lots are merged in groups of at most ``fan``: a lot goes to bucket
@@ -84,19 +83,12 @@ def block_geometry(lots: DataFrame, fan: int = 256, scale: int = H.DEFAULT_SCALE
     lots one block holds. With blocks below ``fan`` lots this is a single
     aggregation, and every vertex passes through the hull step once there.
 
-    ``engine`` 'arrow' runs the per-row hull in Arrow-batched Python (fast);
-    'sql' uses only built-in array expressions (same corners, slower).
-
     Returns block, area, zips, lots, vertices, hull (array<struct<lon,lat>>,
     counter-clockwise), hull_area (square degrees), lon, lat (centroid).
     """
-    if engine == "sql":
-        def hull_step(df, src, out):
-            staged = df.withColumn(src, H.scaled_points(F.col(src), scale))
-            return H.with_hull(staged, src, out).withColumn(out, H.unscaled(F.col(out)))
-    else:
-        def hull_step(df, src, out):
-            return H.with_hull_arrow(df, src, out, scale)
+    def hull_step(df, src, out):
+        return H.with_hull_arrow(df, src, out, scale)
+
     lot_level = lots.select(
         "block", F.col("area").alias("area"),
         F.array(F.col("zip")).alias("zips"),

@@ -79,8 +79,8 @@ def solve_lasso(g: np.ndarray, c: np.ndarray, n: int, reg: float,
             change = max(change, abs(new - w[j]))
             w[j] = new
         if change < tol:
-            break
-    return w
+            return w
+    raise ArithmeticError(f"the weights still change by {change} after {max_sweeps} sweeps")
 
 
 def gradient_descent(g: np.ndarray, c: np.ndarray, n: int, iterations: int,

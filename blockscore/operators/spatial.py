@@ -107,19 +107,21 @@ def nearest(origins: DataFrame, targets: DataFrame, key: str, metric: str = "fla
     cells around the origins still open and accepts a minimum only when no
     point outside the searched cells can be closer; the cells then grow by
     ``growth`` for the rest, until one cell spans the globe. The minimum is
-    taken over (distance, *target_cols, lat, lon), so ties are broken by the
+    taken over (distance, *target_cols, lon, lat), so ties are broken by the
     smallest target columns. Returns ``key``, distance, the chosen target's
     columns, lat and lon prefixed with ``t_``; NULLs when there are no targets.
-    Without ``first_cell`` the first cells are sized to hold about eight targets.
+    Without ``first_cell`` the first cells are sized so that those in use hold about
+    eight targets each; a far outlier doesn't change that.
     """
-    tcols = list(target_cols) + ["lat", "lon"]
+    tcols = list(target_cols) + ["lon", "lat"]
     t = targets.select(*[F.col(c).alias(f"t_{c}") for c in tcols])
     t = t.where(F.col("t_lat").isNotNull() & F.col("t_lon").isNotNull())
     t = t.persist(StorageLevel.MEMORY_AND_DISK)
-    # One small aggregate sizes the search: how many targets, over what extent.
-    ext = t.agg(F.count(F.lit(1)).alias("n"), F.min("t_lat").alias("y0"),
-                F.max("t_lat").alias("y1"), F.min("t_lon").alias("x0"),
-                F.max("t_lon").alias("x1")).first()
+    # One small aggregate sizes the search: how many cells of each size are in use.
+    sizes = [360.0 / 2 ** k for k in range(1, 22)]
+    used = [F.approx_count_distinct(F.struct(F.floor(F.col("t_lat") / s), F.floor(F.col("t_lon") / s)))
+            .alias(f"used{k}") for k, s in enumerate(sizes)]
+    ext = t.agg(F.count(F.lit(1)).alias("n"), *used).first()
     base = origins.select(key, "lat", "lon")
     if ext["n"] == 0:
         empty_best = F.struct(F.lit(None).cast("double").alias("distance"),
@@ -128,10 +130,10 @@ def nearest(origins: DataFrame, targets: DataFrame, key: str, metric: str = "fla
         return base.select(key, empty_best.alias("best")).select(key, "best.*")
     t_small = ext["n"] <= broadcast_rows
     if first_cell is None:
-        # Cells that hold about eight targets each on average: most origins then
-        # find an accepted minimum in the first pass among a few dozen candidates.
-        spread = max((ext["y1"] - ext["y0"]) * (ext["x1"] - ext["x0"]), 1e-12)
-        first_cell = min(max(math.sqrt(8.0 * spread / ext["n"]), 1e-4), 360.0)
+        # Most origins then find an accepted minimum in the first pass among a few
+        # dozen candidates.
+        first_cell = next((s for k, s in enumerate(sizes) if ext["n"] <= 8 * ext[f"used{k}"]),
+                          sizes[-1])
 
     sphere = metric == "sphere"
     remaining = base.persist(StorageLevel.MEMORY_AND_DISK)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockscore.functions.geo import box_half_height, box_half_width, flat_miles
-from blockscore.functions.text import borough_of_block
+from blockscore.functions.text import borough_of_block, strip
 from blockscore.operators import air as A
 from blockscore.operators import clean as C
 from blockscore.operators import crime as K
@@ -34,6 +34,8 @@ from blockscore.sources import text as io
 from blockscore.sources.tables import Tables
 
 RADIUS_MILES = 0.5
+SCORE_FILES = {"crime": "scores_crime", "metro": "scores_metro", "air": "scores_aqi",
+               "value": "scores_values"}
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
@@ -246,7 +248,7 @@ def top_crime_blocks_by_borough(spark, tables_dir):
 
 def approx_distinct_complaints_per_precinct(spark, tables_dir):
     """Approximate distinct complaint numbers and exact rows per precinct."""
-    precinct = F.coalesce(F.trim("addr_pct_cd"), F.lit(""))
+    precinct = F.coalesce(strip("addr_pct_cd"), F.lit(""))
     return (_t(spark, tables_dir).complaints.groupBy(precinct.alias("precinct"))
             .agg(F.approx_count_distinct("cmplnt_num", 0.01).alias("complaints"),
                  F.count(F.lit(1)).alias("rows")))
@@ -576,7 +578,7 @@ def score_blocks(spark, tables_dir, out_dir=None, factors=None):
     scores = _joined_scores(singles)
     if out_dir:
         for name, table in singles.items():
-            io.write_score_table(table, f"{out_dir}/scores_{name}")
+            io.write_score_table(table, f"{out_dir}/{SCORE_FILES[name]}")
         io.write_table(Sc.block_factors(f.crime(), f.metro(), f.air(), f.value())
                        .toDF("block", "crime", "metro", "air", "propertyValue"),
                        f"{out_dir}/data_agg_csv", header=True)
@@ -677,8 +679,7 @@ def rounded_score_tables(spark, tables_dir, out_dir=None):
     singles["error"] = score_errors(spark, tables_dir,
                                     model=train_value_model(spark, tables_dir, scores=scores))
     if out_dir:
-        files = {"crime": "scores_crime", "metro": "scores_metro", "air": "scores_aqi",
-                 "value": "scores_values", "error": "scores_error"}
+        files = SCORE_FILES | {"error": "scores_error"}
         for name, table in singles.items():
             io.write_score_table(table, f"{out_dir}/{files[name]}")
     return Sc.rounded_scores(singles)

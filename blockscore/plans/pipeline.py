@@ -38,7 +38,7 @@ from blockscore.plans import jobs
 from blockscore.session import checkpoint_root, materialize, scratch_path
 from blockscore.sources import kml
 from blockscore.sources import text as io
-from blockscore.sources.tables import Tables
+from blockscore.sources.tables import Tables, table_path
 
 SCORE_COLS = ["crime_score", "metro_score", "air_score", "value_score", "error_score"]
 
@@ -78,6 +78,7 @@ class BlockScoring:
                  radius: float = K.DEFAULT_RADIUS_MILES):
         self.spark, self.t, self.out, self.radius = spark, Tables(spark, tables_dir), \
             out_dir.rstrip("/"), radius
+        self.made_from = self.inputs()
 
     def p(self, name: str) -> str:
         return f"{self.out}/{name}"
@@ -88,11 +89,25 @@ class BlockScoring:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.w(name))
 
+    def inputs(self) -> str:
+        """A digest of the radius and of the input files' names, sizes and times."""
+        paths = [table_path(self.t.tables_dir, name) for name in
+                 ("complaints", "tax_lots", "valuations", "subway_entrances", "aqi_readings")]
+        files = (self.spark.read.format("binaryFile").load(paths)
+                 .select("path", "length", F.col("modificationTime").cast("double")))
+        return files.agg(F.sha2(F.concat(F.lit(f"{self.radius} "), F.to_json(F.array_sort(
+            F.collect_list(F.struct(*files.columns))))), 256)).first()[0]
+
     def stage(self, outputs: list[str], build: Callable[[], None]) -> bool:
-        """Run ``build`` unless every output is complete; True if it ran."""
-        if all(output_complete(self.spark, o) for o in outputs):
+        """Run ``build`` unless every output is complete and made from the same inputs;
+        True if it ran."""
+        made_from = self.w(f"inputs/{outputs[0].rpartition('/')[2]}")
+        if (all(output_complete(self.spark, o) for o in [*outputs, made_from])
+                and self.spark.read.text(made_from).first()[0] == self.made_from):
             return False
         build()
+        (self.spark.createDataFrame([(self.made_from,)], "value string").coalesce(1)
+         .write.mode("overwrite").text(made_from))
         return True
 
     # --- stages ---------------------------------------------------------------

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blockscore.functions.curves import fixed_decimals
+
 # Fields of the exported placemarks: name and KML type.
 KML_FIELDS = [("cartodb_id", "int"), ("block", "int"), ("crimeScore", "float"),
               ("metroScore", "float"), ("airScore", "float"), ("propertyValue", "float"),
@@ -30,8 +32,9 @@ _FOOTER = '</Folder>\n</Document></kml>'
 def placemark(row_cols: dict[str, F.Column], coordinates: F.Column) -> F.Column:
     """One Placemark element as text."""
     data = F.concat(*[F.concat(F.lit(f'\t\t<SimpleData name="{n}">'),
-                               row_cols[n].cast("string"), F.lit("</SimpleData>\n"))
-                      for n, _ in KML_FIELDS])
+                               fixed_decimals(row_cols[n], 4) if kind == "float"
+                               else row_cols[n].cast("string"), F.lit("</SimpleData>\n"))
+                      for n, kind in KML_FIELDS])
     return F.concat(
         F.lit('<Placemark>\n\t<ExtendedData><SchemaData schemaUrl="#scores">\n'),
         data,

@@ -19,7 +19,10 @@ def write_table(df: DataFrame, path: str, header: bool = False, fmt: str = "csv"
     if fmt == "parquet":
         writer.parquet(path)
     else:
-        writer.option("header", header).option("escape", '"').csv(path)
+        # Spark would strip white space around values by default.
+        (writer.option("header", header).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(path))
 
 
 def read_header_csv(spark: SparkSession, path: str) -> DataFrame:
