@@ -21,6 +21,7 @@ from array import array
 from collections.abc import Iterable, Iterator
 from itertools import batched, repeat
 from operator import add
+from string import punctuation
 
 import regex
 import tiktoken
@@ -67,12 +68,12 @@ class _Units(dict):
         self.bpe = bpe
 
     def __missing__(self, unit: str) -> bytes:
-        word = unit[:-1]
+        word = unit.rstrip(punctuation)
         if unit.isalpha():  # one piece
             packed = self.bpe.merge_short(f" {unit}".encode()) if len(unit) <= SHORT \
                 else self.bpe.packed(f" {unit}")
-        elif word.isalpha() and unit[-1] in ".,:;!?":  # two pieces
-            packed = self[word] + self.bpe.packed(unit[-1])
+        elif word.isalpha() and len(unit) <= SHORT:  # two pieces
+            packed = self[word] + self.bpe.merge_short(unit[len(word):].encode())
         else:
             packed = self.bpe.packed(unit if unit[:1] == "\n" else " " + unit)
         if len(unit) <= SHORT:
@@ -99,9 +100,9 @@ class Bpe:
         self.merges = merges
         # For short pieces, ids are characters and a merge replaces two by one.
         self.start = [chr(i) for i in self.byte_ids]
-        pair_of = [(ids[a], ids[b], ids[a + b]) for a, b in merges]
-        self.rules = [(chr(a) + chr(b), chr(whole)) for a, b, whole in pair_of]
-        self.rule_of = {pair: k for k, (pair, _) in reversed([*enumerate(self.rules)])}
+        self.rules = [chr(ids[a + b]) for a, b in merges]
+        self.rule_of = {chr(ids[a]) + chr(ids[b]): k
+                        for k, (a, b) in reversed([*enumerate(merges)])}
         self.lookahead = sufficient_lookahead(merges)
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.bytes_of = {i: t for t, i in ids.items()}
@@ -138,15 +139,19 @@ class Bpe:
         return [i for i in ids if i >= 0]
 
     def merge_short(self, word: bytes) -> bytes:
-        """``merge`` for a few bytes, packed: searching all pairs for the lowest rank is
-        then faster than keeping them in order."""
-        ids, rank, none = "".join([self.start[b] for b in word]), self.rule_of.get, len(self.rules)
-        while len(ids) > 1:
-            best = min(map(rank, map(add, ids, ids[1:]), repeat(none)))
-            if best == none:
-                break
-            ids = ids.replace(*self.rules[best])
-        return ids.encode("utf-32-le", "surrogatepass")
+        """``merge`` for a few bytes, packed: a plain list of the pairs' ranks, changed beside
+        each merge, is then faster than keeping them in order."""
+        ids, rank, none = [self.start[b] for b in word], self.rule_of.get, len(self.rules)
+        ranks = [*map(rank, map(add, ids, ids[1:]), repeat(none))]
+        while (best := min(ranks, default=none)) < none:
+            k = ranks.index(best)
+            ids[k] = merged = self.rules[best]
+            del ids[k + 1], ranks[k]
+            if k:
+                ranks[k - 1] = rank(ids[k - 1] + merged, none)
+            if k < len(ranks):
+                ranks[k] = rank(merged + ids[k + 1], none)
+        return "".join(ids).encode("utf-32-le", "surrogatepass")
 
     def packed(self, text: str) -> bytes:
         """Ids of a text without special tokens as little-endian 32-bit integers."""
@@ -198,7 +203,7 @@ class Bpe:
         Ids outside the vocabulary stand for nothing."""
         state, bytes_of = codecs.getincrementaldecoder("utf-8")("replace"), self.bytes_of
         for some in batched(ids, BLOCK):
-            yield state.decode(b"".join([bytes_of.get(i, b"") for i in some]))
+            yield state.decode(b"".join(map(bytes_of.get, some, repeat(b""))))
         yield state.decode(b"", True)
 
 
