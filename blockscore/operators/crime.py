@@ -17,8 +17,7 @@ from blockscore.functions.text import borough_of_block, strip
 from blockscore.operators import spatial as S
 
 DEFAULT_RADIUS_MILES = 0.5
-# Buckets a grid cell's incidents are spread over when every pair must be output
-# and the block side is too large to broadcast.
+# Buckets a grid cell's incidents are spread over when every pair must be output.
 SALTS = 16
 CATEGORY_NAMES = {1: "MISDEMEANOR", 2: "VIOLATION", 3: "FELONY"}
 
@@ -33,56 +32,49 @@ def in_box(radius: float, lat: Column, lon: Column, b_lat: Column, b_lon: Column
             & (F.abs(lon - b_lon) <= box_half_width(radius, b_lat)))
 
 
-def _box_candidates(incidents: DataFrame, blocks: DataFrame, radius: float,
-                    pre_aggregate: list[str] | None,
-                    broadcast_rows: int = S.DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Candidate (incident, block) pairs from the grid join for a box of ``radius``.
-
-    When the block cells are too many to broadcast and ``pre_aggregate`` names
-    grouping columns, incidents are first counted per (lat, lon, *columns),
-    which collapses a coordinate shared by very many incidents before the
-    shuffle; the count is in column ``n``."""
+def box_cells(blocks: DataFrame, radius: float) -> tuple[DataFrame, float]:
+    """The grid cells that each block's box of ``radius`` touches, and their size."""
     half_h = box_half_height(radius)
-    cell = 2.0 * half_h
-    origins = _block_origins(blocks)
-    cells = S.cover_cells(origins, F.lit(half_h), box_half_width(radius, F.col("b_lat")), cell,
+    cells = S.cover_cells(_block_origins(blocks), F.lit(half_h),
+                          box_half_width(radius, F.col("b_lat")), 2.0 * half_h,
                           lat="b_lat", lon="b_lon")
-    cells, small = S.checked_broadcast(cells, broadcast_rows)
-    if pre_aggregate is not None:
-        pts = incidents.select("lat", "lon", *pre_aggregate).withColumn("n", F.lit(1))
-        if not small:
-            pts = pts.groupBy("lat", "lon", *pre_aggregate).agg(F.count(F.lit(1)).alias("n"))
-    elif not small:
-        # Every pair is output, so nothing can be pre-aggregated: spread each cell's
-        # points over SALTS buckets and copy the block cells to every bucket, so a
-        # coordinate shared by very many incidents is split across tasks.
-        salts = F.sequence(F.lit(0), F.lit(SALTS - 1))
-        pts = incidents.withColumn("salt", F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)))
-        cells = cells.withColumn("salt", F.explode(salts))
-        cand = S.point_cells(pts, cell).join(cells, ["cy", "cx", "salt"])
-        return cand.drop("cy", "cx", "salt")
-    else:
-        pts = incidents
-    return S.grid_candidates(cells, pts, cell, broadcast_origins=small)
+    return cells, 2.0 * half_h
+
+
+def spread_candidates(points: DataFrame, blocks: DataFrame, radius: float,
+                      salt: Column) -> DataFrame:
+    """Candidate (point, block) pairs when each point must be kept.
+
+    A cell's points go to ``SALTS`` buckets by ``salt`` and its blocks to all of them, so
+    a coordinate shared by very many points is split across tasks."""
+    cells, cell = box_cells(blocks, radius)
+    cells = cells.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    spread = S.point_cells(points, cell).withColumn("salt", F.pmod(salt, F.lit(SALTS)))
+    return spread.join(cells, ["cy", "cx", "salt"]).drop("cy", "cx", "salt")
+
+
+def _box_candidates(incidents: DataFrame, blocks: DataFrame, radius: float,
+                    by: list[str]) -> DataFrame:
+    """Candidate (position, block) pairs with the number ``n`` of incidents that share the
+    position and the columns ``by``: a hot coordinate is one row before anything is joined."""
+    cells, cell = box_cells(blocks, radius)
+    positions = incidents.groupBy("lat", "lon", *by).agg(F.count(F.lit(1)).alias("n"))
+    return S.grid_candidates(cells, positions, cell)
 
 
 def complaint_block_pairs(incidents: DataFrame, blocks: DataFrame,
-                          radius: float = DEFAULT_RADIUS_MILES,
-                          broadcast_rows: int = S.DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                          radius: float = DEFAULT_RADIUS_MILES) -> DataFrame:
     """Every (incident row, block) whose box holds the incident: block, cmplnt_num, year, weight."""
-    cand = _box_candidates(incidents.select("cmplnt_num", "year", "weight", "lat", "lon"),
-                           blocks, radius, pre_aggregate=None,
-                           broadcast_rows=broadcast_rows)
+    cand = spread_candidates(incidents.select("cmplnt_num", "year", "weight", "lat", "lon"),
+                             blocks, radius, F.monotonically_increasing_id())
     return (cand.where(in_box(radius, F.col("lat"), F.col("lon"), F.col("b_lat"), F.col("b_lon")))
             .select("block", "cmplnt_num", "year", "weight"))
 
 
 def crime_by_block_category(incidents: DataFrame, blocks: DataFrame,
-                            radius: float = DEFAULT_RADIUS_MILES,
-                            broadcast_rows: int = S.DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                            radius: float = DEFAULT_RADIUS_MILES) -> DataFrame:
     """Incident count and weight per (block, year, category) within the box."""
-    cand = _box_candidates(incidents, blocks, radius, pre_aggregate=["year", "weight"],
-                           broadcast_rows=broadcast_rows)
+    cand = _box_candidates(incidents, blocks, radius, by=["year", "weight"])
     names = F.create_map(*[x for k, v in CATEGORY_NAMES.items() for x in (F.lit(k), F.lit(v))])
     return (cand.where(in_box(radius, F.col("lat"), F.col("lon"), F.col("b_lat"), F.col("b_lon")))
             .groupBy("block", "year", "weight")
@@ -92,24 +84,21 @@ def crime_by_block_category(incidents: DataFrame, blocks: DataFrame,
 
 
 def crime_by_block_year(incidents: DataFrame, blocks: DataFrame,
-                        radius: float = DEFAULT_RADIUS_MILES,
-                        broadcast_rows: int = S.DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                        radius: float = DEFAULT_RADIUS_MILES) -> DataFrame:
     """Sum of incident weights per (block, year) within the box around each block."""
-    cand = _box_candidates(incidents, blocks, radius, pre_aggregate=["year", "weight"],
-                           broadcast_rows=broadcast_rows)
+    cand = _box_candidates(incidents, blocks, radius, by=["year", "weight"])
     return (cand.where(in_box(radius, F.col("lat"), F.col("lon"), F.col("b_lat"), F.col("b_lon")))
             .groupBy("block", "year")
             .agg(F.sum(F.col("weight") * F.col("n")).cast("bigint").alias("total")))
 
 
 def crime_by_block_hour(incidents: DataFrame, blocks: DataFrame,
-                        radius: float = DEFAULT_RADIUS_MILES,
-                        broadcast_rows: int = S.DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                        radius: float = DEFAULT_RADIUS_MILES) -> DataFrame:
     """Incident count and weight per (block, hour of occurrence) within the box.
 
     ``incidents`` carry an ``hour`` column (0-23)."""
     cand = _box_candidates(incidents.where(F.col("hour").isNotNull()), blocks, radius,
-                           pre_aggregate=["hour", "weight"], broadcast_rows=broadcast_rows)
+                           by=["hour", "weight"])
     return (cand.where(in_box(radius, F.col("lat"), F.col("lon"), F.col("b_lat"), F.col("b_lon")))
             .groupBy("block", "hour")
             .agg(F.sum("n").alias("incidents"),
@@ -117,12 +106,10 @@ def crime_by_block_hour(incidents: DataFrame, blocks: DataFrame,
 
 
 def crime_radius_sweep(incidents: DataFrame, blocks: DataFrame,
-                       radii: tuple[float, ...] = (0.25, 0.5, 1.0),
-                       broadcast_rows: int = S.DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                       radii: tuple[float, ...] = (0.25, 0.5, 1.0)) -> DataFrame:
     """crime_by_block_year for several radii from one grid join at the largest radius."""
     widest = max(radii)
-    cand = _box_candidates(incidents, blocks, widest, pre_aggregate=["year", "weight"],
-                           broadcast_rows=broadcast_rows)
+    cand = _box_candidates(incidents, blocks, widest, by=["year", "weight"])
     matched = F.filter(F.array(*[F.lit(float(r)) for r in radii]),
                        lambda r: (F.abs(F.col("lat") - F.col("b_lat")) <= r / F.lit(68.6864))
                        & (F.abs(F.col("lon") - F.col("b_lon"))
@@ -133,19 +120,16 @@ def crime_radius_sweep(incidents: DataFrame, blocks: DataFrame,
 
 
 def crime_within_circle(incidents: DataFrame, blocks: DataFrame,
-                        radius: float = DEFAULT_RADIUS_MILES,
-                        broadcast_rows: int = S.DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                        radius: float = DEFAULT_RADIUS_MILES) -> DataFrame:
     """Weights per (block, year) of incidents within ``radius`` flat miles of the centroid."""
-    cand = _box_candidates(incidents, blocks, radius, pre_aggregate=["year", "weight"],
-                           broadcast_rows=broadcast_rows)
+    cand = _box_candidates(incidents, blocks, radius, by=["year", "weight"])
     d = flat_miles(F.col("lat"), F.col("lon"), F.col("b_lat"), F.col("b_lon"))
     return (cand.where(d <= radius)
             .groupBy("block", "year")
             .agg(F.sum(F.col("weight") * F.col("n")).cast("bigint").alias("total")))
 
 
-def count_within_km(points: DataFrame, blocks: DataFrame, km: float = 1.0,
-                    broadcast_rows: int = S.DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def count_within_km(points: DataFrame, blocks: DataFrame, km: float = 1.0) -> DataFrame:
     """Points at great-circle distance <= km of each block centroid; 0 if none.
 
     The search box spans the spherical cap (wider in longitude away from the
@@ -155,11 +139,8 @@ def count_within_km(points: DataFrame, blocks: DataFrame, km: float = 1.0,
     origins = _block_origins(blocks)
     cells = S.cover_cells(origins, F.lit(half_h), cap_half_width_deg(km, F.col("b_lat")), cell,
                           lat="b_lat", lon="b_lon", wrap_cells=n_wrap)
-    cells, small = S.checked_broadcast(cells, broadcast_rows)
-    pts = points.select("lat", "lon").withColumn("n", F.lit(1))
-    if not small:
-        pts = pts.groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("n"))
-    cand = S.grid_candidates(cells, pts, cell, broadcast_origins=small, wrap_cells=n_wrap)
+    positions = points.groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("n"))
+    cand = S.grid_candidates(cells, positions, cell, wrap_cells=n_wrap)
     d = haversine_km(F.col("b_lat"), F.col("b_lon"), F.col("lat"), F.col("lon"))
     counts = cand.where(d <= km).groupBy("block").agg(F.sum("n").alias("n"))
     return (blocks.select("block").join(counts, "block", "left")

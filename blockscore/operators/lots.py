@@ -8,8 +8,6 @@ of all lot vertices.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,45 +70,34 @@ def duplicate_lot_conflicts(raw_lots: DataFrame) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
-def block_geometry(lots: DataFrame, fan: int = 256, scale: int = H.DEFAULT_SCALE) -> DataFrame:
-    """Roll distinct lots up to blocks as a tree of partial results.
+def _merged(parts: DataFrame, keys: list[str], scale: int) -> DataFrame:
+    """One row per ``keys``: sums, distinct zips and the hull of the parts' points."""
+    merged = parts.groupBy(*keys).agg(
+        F.sum("area").alias("area"),
+        F.array_distinct(F.flatten(F.collect_list("zips"))).alias("zips"),
+        F.sum("lots").alias("lots"),
+        F.sum("vertices").alias("vertices"),
+        F.flatten(F.collect_list("pts")).alias("all_pts"))
+    return H.with_hull_arrow(merged, "all_pts", "pts", scale).drop("all_pts")
+
 
-    Lots are merged in groups of at most ``fan``: a lot goes to bucket
-    hash(bbl) mod B of its block, where B = ceil(largest block / fan), and each
-    further level merges ``fan`` buckets, until one row per block is left. The
-    hull of hulls is the hull and sums and zip sets merge the same way, so no
-    task ever gathers more than ``fan`` lots or partial results, however many
-    lots one block holds. With blocks below ``fan`` lots this is a single
-    aggregation, and every vertex passes through the hull step once there.
+def block_geometry(lots: DataFrame, scale: int = H.DEFAULT_SCALE) -> DataFrame:
+    """Roll distinct lots up to blocks.
+
+    A lot number has four digits, so a block has 10,000 distinct lots at most. They are
+    merged by hundreds first and the hundreds to blocks, since the hull of hulls is the
+    hull: no row gathers more than 100 lots or 100 partial hulls.
 
     Returns block, area, zips, lots, vertices, hull (array<struct<lon,lat>>,
     counter-clockwise), hull_area (square degrees), lon, lat (centroid).
     """
-    def hull_step(df, src, out):
-        return H.with_hull_arrow(df, src, out, scale)
-
-    lot_level = lots.select(
-        "block", F.col("area").alias("area"),
+    single = lots.select(
+        "block", F.substring("bbl", 7, 2).alias("hundred"), "area",
         F.array(F.col("zip")).alias("zips"),
         F.lit(1).cast("bigint").alias("lots"),
         F.size("ring").cast("bigint").alias("vertices"),
-        F.col("ring").alias("pts"),
-        F.xxhash64("bbl").alias("h"))
-    largest = lots.groupBy("block").count().agg(F.max("count")).first()[0] or 1
-    buckets = max(1, math.ceil(largest / fan))
-    level = lot_level.withColumn("bucket", F.pmod(F.col("h"), F.lit(buckets))).drop("h")
-    while True:
-        merged = level.groupBy("block", "bucket").agg(
-            F.sum("area").alias("area"),
-            F.array_distinct(F.flatten(F.collect_list("zips"))).alias("zips"),
-            F.sum("lots").alias("lots"),
-            F.sum("vertices").alias("vertices"),
-            F.flatten(F.collect_list("pts")).alias("all_pts"))
-        level = hull_step(merged, "all_pts", "pts").drop("all_pts")
-        if buckets == 1:
-            break
-        buckets = math.ceil(buckets / fan)
-        level = level.withColumn("bucket", F.floor(F.col("bucket") / F.lit(fan)))
+        F.col("ring").alias("pts"))
+    level = _merged(_merged(single, ["block", "hundred"], scale), ["block"], scale)
     centroid = H.polygon_centroid(F.col("pts"))
     return level.select(
         "block", "area",
@@ -128,9 +115,9 @@ def block_hulls(lots: DataFrame) -> DataFrame:
     return block_geometry(lots).select("block", "hull", "hull_area")
 
 
-def merge_blocks(raw_lots: DataFrame, fan: int = 256) -> DataFrame:
+def merge_blocks(raw_lots: DataFrame) -> DataFrame:
     """Raw lot rows -> one row per block: block, area, zips, lon, lat (hull centroid)."""
-    blocks = block_geometry(distinct_lots(parse_lots(raw_lots)), fan=fan)
+    blocks = block_geometry(distinct_lots(parse_lots(raw_lots)))
     return blocks.select("block", "area", "zips", "lon", "lat")
 
 

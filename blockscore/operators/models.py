@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.mllib.regression import LabeledPoint, LinearRegressionWithSGD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,22 +84,11 @@ def solve_lasso(g: np.ndarray, c: np.ndarray, n: int, reg: float,
     raise ArithmeticError(f"the weights still change by {change} after {max_sweeps} sweeps")
 
 
-def gradient_descent(g: np.ndarray, c: np.ndarray, n: int, iterations: int,
-                     step: float = 0.01, tolerance: float = 0.001) -> np.ndarray:
-    """Full-batch gradient descent as MLlib's SGD with fraction 1 runs it.
-
-    Starts at zero; step ``step / sqrt(t)``; stops after ``iterations`` or when
-    the change of the weights is below ``tolerance`` times max(|w|, 1). The
-    average gradient (X'X w - X'y) / n comes from the Gram statistics."""
-    w = np.zeros(len(c))
-    for t in range(1, iterations + 1):
-        grad = (g @ w - c) / n
-        new = w - (step / math.sqrt(t)) * grad
-        if np.linalg.norm(new - w) < tolerance * max(np.linalg.norm(new), 1.0):
-            w = new
-            break
-        w = new
-    return w
+def descend(training: DataFrame, iterations: int, step: float) -> np.ndarray:
+    """Weights by MLlib's gradient descent over all rows, without an intercept."""
+    points = training.select("label", "features").rdd.map(
+        lambda r: LabeledPoint(r["label"], r["features"]))
+    return LinearRegressionWithSGD.train(points, iterations, step).weights.toArray()
 
 
 def _dot(weights, features: Column) -> Column:
@@ -135,8 +125,7 @@ def fit(training: DataFrame, method: str = "least_squares", reg: float = 0.01,
     if method == "lasso":
         return solve_lasso(s["G"], s["c"], s["n"], reg)
     if method == "sgd":
-        return gradient_descent(s["G"], s["c"], s["n"],
-                                iterations if iterations is not None else 10 * s["n"], step)
+        return descend(training, iterations if iterations is not None else 10 * s["n"], step)
     raise ValueError(f"unknown method {method!r}")
 
 

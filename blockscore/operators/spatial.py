@@ -6,10 +6,8 @@ origin is expanded to the cells its search box touches, the two meet on the
 cell, and the exact predicate is applied to the candidates. Each pair then
 appears exactly once.
 
-The origin side (blocks) is broadcast only after its row count has been
-checked against ``broadcast_rows``; beyond that the join shuffles on the cell
-and adaptive execution splits skewed cells (such as one coordinate shared by
-very many incidents).
+Spark chooses between a broadcast and a shuffle by the measured bytes of each side.
+Callers count or spread what shares one coordinate before the join, at every size.
 """
 
 from __future__ import annotations
@@ -24,22 +22,10 @@ from blockscore.functions.geo import (EARTH_RADIUS_KM, MILES_PER_DEG_LAT, MILES_
                                       flat_miles, haversine_km)
 from blockscore.session import materialize
 
-# Largest origin side, in rows, that is broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 # Small slack added around every search box so rounding cannot lose a cell.
 _PAD = 1e-9
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Broadcast ``df`` if it has at most ``max_rows`` rows.
-
-    The frame is persisted first so that counting it does not compute it twice.
-    Returns the frame to join with and whether it is broadcast."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return (F.broadcast(df) if small else df), small
-
-
 def point_cells(points: DataFrame, cell: float, lat: str = "lat", lon: str = "lon",
                 wrap_cells: int | None = None) -> DataFrame:
     """Add the grid cell (cy, cx) that holds each point."""
@@ -67,11 +53,10 @@ def cover_cells(origins: DataFrame, half_h: Column, half_w: Column, cell: float,
 
 
 def grid_candidates(origin_cells: DataFrame, points: DataFrame, cell: float,
-                    broadcast_origins: bool, wrap_cells: int | None = None) -> DataFrame:
+                    wrap_cells: int | None = None) -> DataFrame:
     """Join points to origin cells on (cy, cx); the caller applies the exact test."""
     pts = point_cells(points, cell, wrap_cells=wrap_cells)
-    side = F.broadcast(origin_cells) if broadcast_origins else origin_cells
-    return pts.join(side, ["cy", "cx"]).drop("cy", "cx")
+    return pts.join(origin_cells, ["cy", "cx"]).drop("cy", "cx")
 
 
 def wrap_cell_count(cell: float) -> tuple[float, int]:
@@ -97,8 +82,7 @@ def _sphere_lower_bound(cell: float, lat_o: Column) -> Column:
 
 def nearest(origins: DataFrame, targets: DataFrame, key: str, metric: str = "flat",
             first_cell: float | None = None, growth: int = 4,
-            target_cols: tuple[str, ...] = (),
-            broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+            target_cols: tuple[str, ...] = ()) -> DataFrame:
     """Nearest target of every origin, with no distance cut-off.
 
     origins: ``key``, lat, lon. targets: lat, lon and ``target_cols``.
@@ -115,7 +99,7 @@ def nearest(origins: DataFrame, targets: DataFrame, key: str, metric: str = "fla
     """
     tcols = list(target_cols) + ["lon", "lat"]
     t = targets.select(*[F.col(c).alias(f"t_{c}") for c in tcols])
-    t = t.where(F.col("t_lat").isNotNull() & F.col("t_lon").isNotNull())
+    t = t.where(F.col("t_lat").isNotNull() & F.col("t_lon").isNotNull()).distinct()
     t = t.persist(StorageLevel.MEMORY_AND_DISK)
     # One small aggregate sizes the search: how many cells of each size are in use.
     sizes = [360.0 / 2 ** k for k in range(1, 22)]
@@ -128,7 +112,6 @@ def nearest(origins: DataFrame, targets: DataFrame, key: str, metric: str = "fla
                               *[F.lit(None).cast(targets.schema[c].dataType).alias(f"t_{c}")
                                 for c in tcols])
         return base.select(key, empty_best.alias("best")).select(key, "best.*")
-    t_small = ext["n"] <= broadcast_rows
     if first_cell is None:
         # Most origins then find an accepted minimum in the first pass among a few
         # dozen candidates.
@@ -161,8 +144,6 @@ def nearest(origins: DataFrame, targets: DataFrame, key: str, metric: str = "fla
             xs = F.sequence(ox - 1, ox + 1)
         o_cells = remaining.withColumn("cy", F.explode(F.sequence(oy - 1, oy + 1))) \
             .withColumn("cx", F.explode(xs))
-        if t_small:
-            t_cells = F.broadcast(t_cells)
         cand = o_cells.join(t_cells, ["cy", "cx"])
         dist = (haversine_km(F.col("lat"), F.col("lon"), F.col("t_lat"), F.col("t_lon")) if sphere
                 else flat_miles(F.col("t_lat"), F.col("t_lon"), F.col("lat"), F.col("lon")))

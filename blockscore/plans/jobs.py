@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockscore.functions.geo import box_half_height, box_half_width, flat_miles
+from blockscore.functions.geo import flat_miles
 from blockscore.functions.text import borough_of_block, strip
 from blockscore.operators import air as A
 from blockscore.operators import clean as C
@@ -413,22 +413,25 @@ def nearest_entrance_km(spark, tables_dir):
     return near.select("block", F.coalesce(F.col("distance"), F.lit(float("inf"))).alias("km"))
 
 
+def _within_half_mile(points, blocks):
+    """Each of the distinct ``points`` with every block whose centroid is within half a
+    flat mile."""
+    cells, cell = K.box_cells(blocks, RADIUS_MILES)
+    d = flat_miles(F.col("lat"), F.col("lon"), F.col("b_lat"), F.col("b_lon"))
+    return S.grid_candidates(cells, points.distinct(), cell).where(d <= RADIUS_MILES)
+
+
+def _for_all_blocks(blocks, counts, name):
+    """``counts`` with 0 for the blocks that have none."""
+    return (blocks.select("block").join(counts, "block", "left")
+            .select("block", F.coalesce(name, F.lit(0)).cast("bigint").alias(name)))
+
+
 def entrances_within_half_mile(spark, tables_dir):
     """Distinct entrances within half a flat mile of each block centroid."""
     blocks = merge_blocks(spark, tables_dir)
-    ents = _entrances(spark, tables_dir).distinct()
-    cell = 2 * box_half_height(RADIUS_MILES)
-    cells = S.cover_cells(blocks.select("block", F.col("lat").alias("b_lat"),
-                                        F.col("lon").alias("b_lon")),
-                          F.lit(box_half_height(RADIUS_MILES)),
-                          box_half_width(RADIUS_MILES, F.col("b_lat")),
-                          cell, lat="b_lat", lon="b_lon")
-    cells, small = S.checked_broadcast(cells)
-    cand = S.grid_candidates(cells, ents, cell, broadcast_origins=small)
-    d = flat_miles(F.col("lat"), F.col("lon"), F.col("b_lat"), F.col("b_lon"))
-    counts = cand.where(d <= RADIUS_MILES).groupBy("block").agg(F.count(F.lit(1)).alias("n"))
-    return (blocks.select("block").join(counts, "block", "left")
-            .select("block", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
+    near = _within_half_mile(_entrances(spark, tables_dir), blocks)
+    return _for_all_blocks(blocks, near.groupBy("block").agg(F.count(F.lit(1)).alias("n")), "n")
 
 
 def subway_lines_within_half_mile(spark, tables_dir):
@@ -437,20 +440,10 @@ def subway_lines_within_half_mile(spark, tables_dir):
     blocks = merge_blocks(spark, tables_dir)
     ents = C.clean_entrances(_t(spark, tables_dir).subway_entrances, keep=["line"])
     lines = (ents.select("lat", "lon", F.explode(F.split(F.trim("line"), "-")).alias("line"))
-             .where(F.length("line") > 0).distinct())
-    cell = 2 * box_half_height(RADIUS_MILES)
-    cells = S.cover_cells(blocks.select("block", F.col("lat").alias("b_lat"),
-                                        F.col("lon").alias("b_lon")),
-                          F.lit(box_half_height(RADIUS_MILES)),
-                          box_half_width(RADIUS_MILES, F.col("b_lat")),
-                          cell, lat="b_lat", lon="b_lon")
-    cells, small = S.checked_broadcast(cells)
-    cand = S.grid_candidates(cells, lines, cell, broadcast_origins=small)
-    d = flat_miles(F.col("lat"), F.col("lon"), F.col("b_lat"), F.col("b_lon"))
-    counts = (cand.where(d <= RADIUS_MILES).select("block", "line").distinct()
+             .where(F.length("line") > 0))
+    counts = (_within_half_mile(lines, blocks).select("block", "line").distinct()
               .groupBy("block").agg(F.count(F.lit(1)).alias("lines")))
-    return (blocks.select("block").join(counts, "block", "left")
-            .select("block", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines")))
+    return _for_all_blocks(blocks, counts, "lines")
 
 
 # --- property value ----------------------------------------------------------------------

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blockscore.functions.geo import box_half_height, box_half_width
 from blockscore.operators import clean as C
 from blockscore.operators import crime as K
-from blockscore.operators import spatial as S
+from blockscore.session import materialize
 from blockscore.streaming.changelog import write_changes
 
 INCIDENT_COLS = ["cmplnt_num", "year", "weight", "lat", "lon"]
@@ -35,17 +34,11 @@ def stream_crime_totals(source: DataFrame, blocks: DataFrame, out_dir: str, chec
                         trigger: dict | None = None) -> StreamingQuery:
     """Keep weighted totals per (block, year) current in ``out_dir/totals``.
 
-    Blocks are fixed; their grid cells are a static table joined to the
+    Blocks are fixed: they are computed once and their grid cells joined to the
     stream. No watermark is set, so no row is dropped for lateness; the
     state holds one total per (block, year)."""
-    half_h = box_half_height(radius)
-    cell = 2.0 * half_h
-    cells = S.cover_cells(
-        blocks.select("block", F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon")),
-        F.lit(half_h), box_half_width(radius, F.col("b_lat")), cell, lat="b_lat", lon="b_lon")
-    cells, small = S.checked_broadcast(cells)
     incidents = C.incidents_from_raw(source)
-    pairs = S.grid_candidates(cells, incidents, cell, broadcast_origins=small)
+    pairs = K.spread_candidates(incidents, materialize(blocks), radius, F.xxhash64("cmplnt_num"))
     totals = (pairs.where(K.in_box(radius, F.col("lat"), F.col("lon"),
                                    F.col("b_lat"), F.col("b_lon")))
               .groupBy("block", "year").agg(F.sum("weight").cast("bigint").alias("total")))

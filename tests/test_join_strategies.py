@@ -1,6 +1,7 @@
-"""The shuffle branches of the grid joins (taken when the block side is too
-large to broadcast) give the same rows as the broadcast branches, and results
-do not depend on how the input is partitioned."""
+"""Grid joins give the same rows whether Spark broadcasts a side or shuffles both, and
+results do not depend on how the input is partitioned."""
+
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,20 @@ from tests.conftest import data_dir
 from tests.helpers import normalized
 
 
+@contextmanager
+def broadcast_up_to(spark, size):
+    """Let Spark broadcast sides of at most ``size`` bytes; -1 for none."""
+    names = [f"spark.sql.{n}autoBroadcastJoinThreshold" for n in ("", "adaptive.")]
+    before = [spark.conf.get(n, None) for n in names]
+    try:
+        for n in names:
+            spark.conf.set(n, size)
+        yield
+    finally:
+        for n, value in zip(names, before):
+            spark.conf.unset(n) if value is None else spark.conf.set(n, value)
+
+
 @pytest.fixture(scope="module")
 def inputs(spark):
     d = data_dir("odd")
@@ -25,28 +40,33 @@ def inputs(spark):
 @pytest.mark.parametrize("op", [K.crime_by_block_year, K.complaint_block_pairs,
                                 K.crime_by_block_category, K.crime_within_circle,
                                 K.crime_radius_sweep])
-def test_box_join_branches_agree(inputs, op):
+def test_box_joins_agree(spark, inputs, op):
     blocks, incidents, _ = inputs
-    broadcast = op(incidents, blocks)
-    shuffled = op(incidents, blocks, broadcast_rows=0)
-    plan = shuffled._jdf.queryExecution().executedPlan().toString()
-    assert "NestedLoop" not in plan
-    assert normalized(broadcast.collect()) == normalized(shuffled.collect())
+    with broadcast_up_to(spark, 1 << 30):
+        broadcast = normalized(op(incidents, blocks).collect())
+    with broadcast_up_to(spark, -1):
+        shuffled = op(incidents, blocks)
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+        assert "NestedLoop" not in plan and "BroadcastHashJoin" not in plan
+        assert normalized(shuffled.collect()) == broadcast
 
 
-def test_radius_count_branches_agree(inputs):
+def test_radius_counts_agree(spark, inputs):
     blocks, incidents, _ = inputs
-    a = K.count_within_km(incidents, blocks, 1.0)
-    b = K.count_within_km(incidents, blocks, 1.0, broadcast_rows=0)
-    assert normalized(a.collect()) == normalized(b.collect())
+    with broadcast_up_to(spark, 1 << 30):
+        want = normalized(K.count_within_km(incidents, blocks, 1.0).collect())
+    with broadcast_up_to(spark, -1):
+        assert normalized(K.count_within_km(incidents, blocks, 1.0).collect()) == want
 
 
-def test_nearest_branches_and_cell_sizes_agree(inputs):
+def test_nearest_joins_and_cell_sizes_agree(spark, inputs):
     blocks, _, ents = inputs
-    want = normalized(S.nearest(blocks, ents, "block", target_cols=("entrance_id",)).collect())
-    for kwargs in [{"broadcast_rows": 0}, {"first_cell": 0.0005}, {"first_cell": 5.0}]:
-        got = S.nearest(blocks, ents, "block", target_cols=("entrance_id",), **kwargs)
-        assert normalized(got.collect()) == want
+    nearest = lambda **sizes: normalized(
+        S.nearest(blocks, ents, "block", target_cols=("entrance_id",), **sizes).collect())
+    want = nearest()
+    assert nearest(first_cell=0.0005) == nearest(first_cell=5.0) == want
+    with broadcast_up_to(spark, -1):
+        assert nearest() == want
 
 
 def test_results_do_not_depend_on_partitioning(inputs):
