@@ -37,6 +37,8 @@ ROWS = 4
 CLASSES = 32
 MISS = 1e-6
 _BLOCK = 4096
+# A set is common if more than one row in so many has it.
+COMMON = 1000
 
 
 def band_count(percent: int) -> int:
@@ -186,8 +188,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     # Equal sets are one node, which stands for its smallest id.
     chosen = F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_hash"))
     nodes = materialize(rows.where("n_shingles > 0").groupBy("node")
-                        .agg(chosen.alias("of"), F.first("buckets").alias("buckets"))
-                        .select("node", "of.doc_id", "of.text_hash", "buckets"))
+                        .agg(chosen.alias("of"), F.first("buckets").alias("buckets"),
+                             F.count(F.lit(1)).alias("copies"))
+                        .select("node", "of.doc_id", "of.text_hash", "buckets", "copies"))
     banded = nodes.select("node", F.explode("buckets").alias("bucket"))
     crowded = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     members = materialize(banded.join(crowded.select("bucket"), "bucket"))
@@ -204,18 +207,30 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     linked = materialize(components(links).join(nodes.select("node", "doc_id"), "node"))
     lowest = linked.groupBy("label").agg(F.min("doc_id").alias("lowest"))
-    component = (nodes.select("node", "doc_id")
+    component = (nodes.select("node", "doc_id", "copies")
                  .join(linked.join(lowest, "label").select("node", "lowest"), "node", "left")
-                 .select("node", F.coalesce("lowest", "doc_id").alias("component_id")))
-    return (rows.withColumn("node", F.when(F.col("n_shingles") > 0, F.col("node")))
-            .join(component, "node", "left")
-            .withColumn("component_id", F.when(F.isnull("node"), F.col("doc_id"))
-                        .otherwise(F.col("component_id")))
+                 .select("node", "copies", F.coalesce("lowest", "doc_id").alias("component_id")))
+    return (_with_components(rows, component)
             .select("doc_id", "text_hash", "n_shingles", "component_id",
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.isnull("component_id"))
                     .alias("kept")))
 
 
+def _with_components(rows: DataFrame, component: DataFrame) -> DataFrame:
+    """``rows`` with the ``component_id`` of their set; rows without words have their own id.
+
+    A set that more than one in ``COMMON`` rows share is looked up where the rows lie, so
+    its copies are never gathered. There are fewer than ``COMMON`` such sets."""
+    component = materialize(component)
+    often = F.col("copies") * COMMON > rows.count()
+    common = F.broadcast(component.where(often).drop("copies"))
+    worded = rows.where("n_shingles > 0")
+    return (rows.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
+            .unionByName(worded.join(common, "node"))
+            .unionByName(worded.join(common, "node", "left_anti")
+                         .join(component.where(~often).drop("copies"), "node")))
+
+
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, all columns kept.
 

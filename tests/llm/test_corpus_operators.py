@@ -96,6 +96,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(table.limit(0), 85).count() == 0
 
 
+def test_common_and_rare_texts_keep_every_copy(spark):
+    common, rare = (" ".join(f"{w}{k}" for k in range(30)) for w in ("north", "south"))
+    text = F.when(F.col("id") < 1500, common).when(F.col("id") < 1502, rare) \
+        .when(F.col("id") < 1600, "").otherwise(F.concat(F.lit("one of its own "), F.col("id")))
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {k: 0 if k < 1500 else 1500 if k < 1502 else k for k in range(3000)}
+
+
 def test_dropping_near_duplicates_keeps_columns_and_one_of_repeated_rows(spark):
     a, b = texts(2, 5)
     rows = spark.createDataFrame([(3, a, "x"), (1, a, "y"), (1, a, "y"), (2, b, "z"), (None, b, "n"),
