@@ -36,7 +36,7 @@ from blockscore.operators import spatial as S
 from blockscore.operators import value as V
 from blockscore.plans import jobs
 from blockscore.session import checkpoint_root, materialize, scratch_path
-from blockscore.sources import kml
+from blockscore.sources import exports, kml
 from blockscore.sources import text as io
 from blockscore.sources.tables import Tables, table_path
 
@@ -261,3 +261,18 @@ def export_score_map(spark: SparkSession, tables_dir: str, out_dir: str | None =
     if out_dir:
         kml.export_kml(lots, f"{out_dir}/scores_visualization")
     return lots
+
+
+def score_text_exports(spark: SparkSession, exports_dir: str, out_dir: str | None = None
+                       ) -> DataFrame:
+    """The whole block scoring from the published text exports in ``exports_dir``."""
+    tables_dir = scratch_path(spark, "imported")
+    exports.import_exports(spark, exports_dir, tables_dir)
+    return run_block_scoring(spark, tables_dir, out_dir)
+
+
+def read_score_map(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the score map and load the finished document back into a table."""
+    out_dir = out_dir or scratch_path(spark, "score-map")
+    export_score_map(spark, tables_dir, out_dir)
+    return kml.read_kml(spark, f"{out_dir}/scores_visualization")

@@ -8,7 +8,7 @@ in name order yields one valid XML document and no task gathers all rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockscore.functions.curves import fixed_decimals
@@ -61,3 +61,21 @@ def export_kml(scored_lots: DataFrame, path: str) -> None:
         .sortWithinPartitions("section", "id")
         .select("value")
         .write.mode("overwrite").text(path))
+
+
+def read_kml(spark: SparkSession, path: str) -> DataFrame:
+    """The placemarks of a written map: ``cartodb_id``, ``block``, the five scores as they
+    are written, and ``ring``, the outline's vertices in order.
+
+    The text is cut at the ends of placemarks, so a large document is read in parallel."""
+    field = lambda name: F.regexp_extract("value", f'<SimpleData name="{name}">([^<]*)<', 1)
+    names = ["crime_score", "metro_score", "air_score", "property_value", "error"]
+    outline = F.regexp_extract("value", "<coordinates>([^<]*)<", 1)
+    number = lambda vertex, k: F.split(vertex, ",")[k].cast("double")
+    return (spark.read.option("lineSep", "</Placemark>").text(path)
+            .where(F.contains("value", F.lit("<Placemark>")))
+            .select(field("cartodb_id").cast("bigint").alias("cartodb_id"),
+                    field("block").cast("int").alias("block"),
+                    *[field(kml).alias(name) for name, (kml, _) in zip(names, KML_FIELDS[2:])],
+                    F.transform(F.split(F.trim(outline), r"\s+"), lambda v: F.struct(
+                        number(v, 0).alias("lon"), number(v, 1).alias("lat"))).alias("ring")))

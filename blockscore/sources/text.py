@@ -26,8 +26,10 @@ def write_table(df: DataFrame, path: str, header: bool = False, fmt: str = "csv"
 
 
 def read_header_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A quoted CSV with a header, every column as text."""
-    return spark.read.option("header", True).option("escape", '"').csv(path)
+    """A quoted CSV with a header, every column as text. Quoted values may hold line breaks,
+    so a file is read by one task: give large tables as several files."""
+    return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+            .csv(path))
 
 
 # --- block table: block,area,"z1, z2","(lon,lat)" --------------------------------
