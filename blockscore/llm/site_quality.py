@@ -9,6 +9,7 @@ joins its own evidence with the rate of its section, itself left out.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +28,8 @@ TELLING = 4096
 LIKELIER = 4.0
 SIGNIFICANT = 20.0
 BEGINNINGS = (4, 5)
+# Documents whose words are counted together, which bounds what a worker holds.
+SLICE = 250
 _DROPPED = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 
 
@@ -55,10 +58,15 @@ def distinct_words(text: str | None) -> set[bytes]:
 
 def _telling_words(known: DataFrame) -> dict[bytes, float]:
     """At most ``TELLING`` words that tell good from bad documents, by significance."""
-    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch["words"] = [[*distinct_words(t)] for t in batch["text"]]
-            yield batch[["good", "words"]]
+            for at in range(0, len(batch), SLICE):
+                some = batch[at:at + SLICE]
+                by_class = Counter(), Counter()
+                for good, text in zip(some["good"], some["text"]):
+                    by_class[good].update(distinct_words(text))
+                for good, found in enumerate(by_class):
+                    yield pd.DataFrame({"good": good, "word": [*found], "n": [*found.values()]})
 
     totals = dict(map(tuple, known.groupBy("good").count().collect()))
     good, bad = totals.get(1, 0), totals.get(0, 0)
@@ -66,13 +74,13 @@ def _telling_words(known: DataFrame) -> dict[bytes, float]:
     expected = lambda of: (F.col("g") + F.col("b")) * (of / max(good + bad, 1))
     part = lambda n, of: F.when(F.col(n) > 0, 2 * F.col(n) * F.log(F.col(n) / expected(of))) \
         .otherwise(0.0)
-    counted = (known.mapInPandas(listed, "good int, words array<binary>")
-               .select("good", F.explode("words").alias("word")).groupBy("word")
-               .agg(F.sum("good").alias("g"), F.sum(1 - F.col("good")).alias("b"))
+    number = lambda good: F.sum(F.when(F.col("good") == good, F.col("n")).otherwise(0))
+    weighed = (known.mapInPandas(counted, "good int, word binary, n bigint").groupBy("word")
+               .agg(number(1).alias("g"), number(0).alias("b"))
                .withColumn("weight", odds("g", good) - odds("b", bad))
                .withColumn("z", part("g", good) + part("b", bad))
                .where(F.abs("weight") >= LIKELIER))
-    best = counted.where(F.col("z") >= SIGNIFICANT).orderBy(F.desc("z"), "word").limit(TELLING)
+    best = weighed.where(F.col("z") >= SIGNIFICANT).orderBy(F.desc("z"), "word").limit(TELLING)
     return {bytes(r.word): r.weight for r in best.collect()}
 
 
