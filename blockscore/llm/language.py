@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from blockscore.session import materialize
 
-SAMPLE = 8_000
 BUCKETS = 1 << 16
 # Neighbouring trigrams repeat each other's evidence, so each counts for less than one.
 TEMPER = 0.05
@@ -51,25 +50,34 @@ class TextModel:
         return TEMPER * self.weights[:, trigrams(text)].sum(axis=1, dtype=float)
 
 
-def fit_text_model(docs: DataFrame, sample: int = SAMPLE) -> TextModel:
-    """Fit on at most ``sample`` documents with a ``lang``, chosen by a hash of their id."""
+def fit_text_model(docs: DataFrame) -> TextModel:
+    """Fit on all documents with a ``lang``, so that every language with text is known."""
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                sums[lang] = sums.get(lang, 0) + np.bincount(trigrams(text), minlength=BUCKETS)
-        yield pd.DataFrame([(lang, bucket, int(n[bucket])) for lang, n in sums.items()
-                            for bucket in np.flatnonzero(n)], columns=["lang", "bucket", "n"])
-
-    chosen = (docs.where("lang is not null and text is not null").select("doc_id", "lang")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-              .select(F.col("doc_id").alias("_id")).distinct())
-    rows = (docs.where("lang is not null").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
-            .select("lang", "text").mapInPandas(counted, "lang string, bucket int, n bigint")
-            .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
-    languages = sorted(rows["lang"].unique())
+            for lang, texts in batch.groupby("lang")["text"]:
+                found = np.concatenate([*map(trigrams, texts)])
+                sums[lang] = sums.get(lang, 0) + np.bincount(found, minlength=BUCKETS)
+        for lang, n in sums.items():
+            used = np.flatnonzero(n)
+            yield pd.DataFrame({"lang": lang, "bucket": used, "n": n[used]})
+
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lang, rows in batch.groupby("lang"):
+                yield pd.DataFrame([(lang, rows["bucket"].to_numpy("i4").tobytes(),
+                                     rows["n"].to_numpy("i8").tobytes())],
+                                   columns=["lang", "buckets", "n"])
+
+    rows = (docs.where("lang is not null and text is not null").select("lang", "text")
+            .mapInPandas(counted, "lang string, bucket int, n bigint")
+            .groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
+            .mapInPandas(packed, "lang string, buckets binary, n binary").collect())
+    languages = sorted({r.lang for r in rows})
+    place = {lang: k for k, lang in enumerate(languages)}
     counts = np.full((len(languages), BUCKETS), 0.5)
-    counts[rows["lang"].map(languages.index).astype(int), rows["bucket"]] += rows["n"]
+    for r in rows:
+        counts[place[r.lang], np.frombuffer(r.buckets, "i4")] += np.frombuffer(r.n, "i8")
     return TextModel(languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype("f4"))
 
 

@@ -268,3 +268,15 @@ def test_languages_fuse_text_markup_and_host(spark):
            language.identify(pages, language.fit_text_model(docs)).collect()}
     assert all(got[k] == ("en", "de")[k % 2] for k in range(60))
     assert got[90] == got[92] == "de" and got[91] in say
+
+
+def test_a_language_with_one_document_in_thousands_is_found(spark):
+    say = {"en": "the house of the man with that", "de": "das haus und der mann nicht ohne"}
+    lang = F.when(F.col("id") == 7, "de").otherwise("en")
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), lang.alias("lang"), F.when(
+        lang == "de", say["de"] * 5).otherwise(say["en"]).alias("text"))
+    pages = spark.createDataFrame([(k, f"http://{of}.example/", f'<html lang="{of}"><p>{say[of] * 9}')
+                                   for k, of in enumerate(["en", "de"] * 10)],
+                                  "page_id bigint, url string, html string")
+    found = language.identify(pages, language.fit_text_model(docs)).collect()
+    assert {r.page_id: r.lang for r in found} == {k: ("en", "de")[k % 2] for k in range(20)}
