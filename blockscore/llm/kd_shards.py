@@ -4,7 +4,8 @@ A node is split at the weighted median of the dimension in which it is widest, u
 its leaves have the target size. Medians are found for all nodes of a level at once:
 each pass adds up bytes in a bounded number of intervals per node and looks closer at
 the one that holds the median. Equal values are ordered by text and id, so a value
-that many documents share can be split as well.
+that many documents share can be split as well. Copies of a text all take the metadata
+of one of them, which keeps them side by side in every dimension.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from blockscore.session import materialize
 INTERVALS = 1024
 KEY_BITS = 56
 VALUE_BITS = 16
+PARTS = 16
 
 
 @dataclass
@@ -109,12 +111,22 @@ def kd_shards(docs: DataFrame, dimensions: list[Column], shards: int | None = No
     crc = F.crc32(text.cast("binary"))
     top = 1 << VALUE_BITS
     tie_bits = KEY_BITS - VALUE_BITS
-    tie = crc % (1 << 20) * (1 << 20) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
-    keys = [F.floor(F.greatest(F.lit(0.0), F.least(F.coalesce(d, F.lit(0.0)), F.lit(1.0)))
-                    * (top - 1)) * (1 << tie_bits) + tie for d in dimensions]
-    rows = materialize(docs.select(
+    values = [F.floor(F.greatest(F.lit(0.0), F.least(F.coalesce(d, F.lit(0.0)), F.lit(1.0)))
+                      * (top - 1)) for d in dimensions]
+    read = materialize(docs.select(
         "doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"),
-        crc.alias("text_crc32"), F.array(*keys).alias("keys")))
+        crc.alias("text_crc32"), F.xxhash64(text).alias("_text"), F.array(*values).alias("_values")))
+    # Only texts whose copies differ in metadata need to be looked up. Parts keep the
+    # copies of a common text out of one task.
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))
+    shared = (read.groupBy("_text").agg(F.min("_values").alias("_least"), F.max("_values").alias("_most"))
+              .where("_least != _most")
+              .select("_text", "_least", F.explode(F.sequence(
+                  F.lit(0).cast("bigint"), F.lit(PARTS - 1).cast("bigint"))).alias("_part")))
+    tie = F.col("text_crc32") % (1 << 20) * (1 << 20) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
+    rows = materialize(read.withColumn("_part", part).join(shared, ["_text", "_part"], "left").select(
+        "doc_id", "size", "text_crc32",
+        F.transform(F.coalesce("_least", "_values"), lambda v: v * (1 << tie_bits) + tie).alias("keys")))
     if shards is None:
         total = rows.agg(F.sum("size")).first()[0] or 0
         shards = max(1, math.ceil(total / target_bytes))

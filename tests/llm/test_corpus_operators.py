@@ -195,6 +195,14 @@ def test_shards_have_near_equal_bytes_and_gapless_slots(spark):
     assert kd_shards.kd_shards(docs.limit(0), [kd_shards.spread("source")], 7).count() == 0
 
 
+def test_copies_from_several_sources_share_a_shard(spark):
+    rows = [(k, f"text {k // 4} " * 20, f"s{k % 4}", None) for k in range(4000)]
+    docs = spark.createDataFrame(rows, DOCS)
+    got = kd_shards.kd_shards(docs, [kd_shards.spread("source")], shards=8).toPandas()
+    torn = got.groupby(got["doc_id"] // 4)["shard"].nunique() > 1
+    assert torn.sum() <= 7  # one for each cut between shards
+
+
 def test_archives_round_trip_with_segments_and_revisits(spark):
     big = "é\r\n\r\nWARC/1.1\r\n" * 20_000
     html = ["<p>a", big, None, "<p>a", big, "", "<p>b"]
