@@ -18,7 +18,7 @@ from collections.abc import Iterator
 from hashlib import sha1
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SEGMENT = 1 << 16
@@ -97,13 +97,21 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
 
     Of the pages with an equal payload of ``least_bytes`` or more, the one with the
     smallest ``record_id`` holds it. Rows without an id are left out, as nothing could
-    refer to them; a null payload is empty."""
+    refer to them; a null payload is empty. Rows that repeat an id are records of their
+    own: the second is named ``copy2:`` and the id, and so on."""
+    copy = F.row_number().over(Window.partitionBy("record_id").orderBy("_sha"))
     rows = (pages.where("record_id is not null")
             .withColumn("payload", F.coalesce("payload", F.lit(b"")))
-            .withColumn("_sha", F.unhex(F.sha1("payload"))))
-    shared = (rows.where(F.octet_length("payload") >= least_bytes).groupBy("_sha")
-              .agg(F.min("record_id").alias("_first"), F.max("record_id").alias("_last"))
-              .where("_first != _last").select("_sha", "_first"))
+            .withColumn("_sha", F.unhex(F.sha1("payload")))
+            .withColumn("_long", F.octet_length("payload") >= least_bytes)
+            .withColumn("_copy", copy))
+    name = lambda key, copy: F.concat(
+        F.when(copy > 1, F.concat(F.lit("copy"), copy, F.lit(":"))).otherwise(""), key.cast("string"))
+    own = F.struct("record_id", "_copy")
+    shared = (rows.where("_long").groupBy("_sha")
+              .agg(F.min(own).alias("_first"), F.max(own).alias("_last"))
+              .where("_first != _last")
+              .select("_sha", name(F.col("_first.record_id"), F.col("_first._copy")).alias("_first")))
 
     def written(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -112,7 +120,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
                 yield pd.DataFrame({"value": records(f"urn:page:{key}", uri, payload, refers)})
 
     (rows.join(shared, "_sha", "left")
-     .select(F.col("record_id").cast("string"), "uri", "payload", F.col("_first").cast("string"))
+     .select(name(F.col("record_id"), F.col("_copy")), "uri", "payload", "_first")
      .mapInPandas(written, "value binary")
      .select(F.col("value").cast("string"))  # the same bytes: text files take strings only
      .write.option("lineSep", END).option("compression", "gzip")

@@ -223,6 +223,20 @@ def test_archives_round_trip_with_segments_and_revisits(spark):
     assert warc.unframe(b"5\r\nab") is None
 
 
+def test_archives_keep_every_row_of_a_repeated_id(spark):
+    html = [(1, "x" * 90_000), (1, "x" * 90_000), (1, "y" * 80_000), (2, "a"), (2, "a"), (2, "b")]
+    pages = spark.createDataFrame([(k, None, t) for k, t in html],
+                                  "record_id bigint, uri string, payload string")
+    path = scratch_path(spark, "archives")
+    warc.write_archives(pages.withColumn("payload", F.col("payload").cast("binary")), path)
+    got = warc.read_archives(spark, path).collect()
+    assert all(r.complete for r in got) and len({r.record_id for r in got}) == len(html)
+    assert sorted((int(r.record_id.split(":")[-1]), r.payload_bytes) for r in got) == sorted(
+        (k, len(t)) for k, t in html)
+    held = {r.record_id for r in got if r.record_type == "response"}
+    assert len(held) == 4 and {r.refers_to for r in got} - {None} <= held
+
+
 def test_bit_sliced_search_equals_brute_force(spark):
     pick = np.random.default_rng(2)
     vectors = pick.integers(-3, 4, (500, 6)).tolist()
