@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockscore.llm.benchmark_leaks import with_hits, words_hit
 from blockscore.llm.bit_sliced import top_k
 from blockscore.llm.kd_shards import kd_shards, spread
 from blockscore.llm.language import fit_text_model, identify
@@ -100,3 +101,14 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every page, from its text, markup, address and host."""
     model = fit_text_model(_table(spark, tables_dir, "documents"))
     return identify(_table(spark, tables_dir, "pages"), model)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of the benchmark, and of which items."""
+    found = with_hits(_table(spark, tables_dir, "documents").select("doc_id", "text"),
+                      _table(spark, tables_dir, "benchmark"))
+    return (found.select("doc_id", "hits", words_hit().alias("n_hit"))
+            .select("doc_id", "hits.n_words", "n_hit",
+                    F.size("hits.items").cast("bigint").alias("n_items"),
+                    F.sha2(F.array_join("hits.items", ","), 256).alias("items_sha256"),
+                    (F.col("n_hit") > 0).alias("contaminated")))
