@@ -121,7 +121,7 @@ def passages(items: Iterable[tuple[str | None, str | None]], size: int = WINDOW)
                     np.array([r[3] for r in rows], np.int32), names, text, seen)
 
 
-def merged(spans: Iterable[tuple[int, int]]) -> list[list[int]]:
+def merged(spans: Iterable[list[int]]) -> list[list[int]]:
     """Spans (first word, word after the last) in order, with overlapping ones joined."""
     out: list[list[int]] = []
     for start, end in sorted(spans):
@@ -159,7 +159,7 @@ def _look_up(shared: Broadcast[Passages]) -> Callable[..., Column]:
             words = plain(text.as_py()).split()
             new, old = shared.value.find(words), old or {"spans": [], "items": []}
             out.append({"n_words": len(words),
-                        "spans": merged([*old["spans"], *((a, a + n) for a, n, _ in new)]),
+                        "spans": merged([*old["spans"], *([a, a + n] for a, n, _ in new)]),
                         "items": sorted({*old["items"],
                                          *shared.value.items_of(k for _, _, k in new)})})
         return pa.array(out, _HITS_TYPE)
