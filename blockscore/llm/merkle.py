@@ -31,21 +31,20 @@ _LIMIT = "spark.sql.cteRecursionRowLimit"
 
 CLIMB = """
 WITH RECURSIVE climb AS (
-  SELECT row, leaf, CAST(NULL AS STRING) AS subroot, up,
-         {fold_claim} AS folded, siblings
+  SELECT row, digest AS leaf, CAST(NULL AS BINARY) AS subroot, up,
+         {fold_claim} AS folded, {all_of_leaf} AS proof
   FROM {{leaves}} l
   UNION ALL
   SELECT c.row, c.leaf, coalesce(c.subroot, n.subroot), n.up,
-         {fold_on} AS folded, concat(c.siblings, n.siblings)
+         {fold_on} AS folded, concat(c.proof, {all_of_node})
   FROM climb c JOIN {{nodes}} n ON c.up = n.node
 )
-SELECT row, leaf, subroot, folded,
-       sha2(array_join(transform(siblings, s -> lower(hex(concat(s.before, s.after)))), ''), 256)
-         AS proof
+SELECT row, leaf, subroot, folded, unhex(sha2(lower(hex(proof)), 256)) AS proof
 FROM climb WHERE up.tree = 0 AND up.height = {top}
 """
 _FOLD = ("aggregate({}.siblings, {}, (h, s) -> "
-         "sha2(concat(lower(hex(s.before)), h, lower(hex(s.after))), 256))")
+         "unhex(sha2(lower(hex(concat(s.before, h, s.after))), 256)))")
+_ALL = "aggregate({}.siblings, X'', (all, s) -> concat(all, s.before, s.after))"
 
 
 def row_digest(*columns: Column | str) -> Column:
@@ -59,13 +58,17 @@ def row_digest(*columns: Column | str) -> Column:
 
 
 def _joined(digests: Column) -> Column:
-    return F.unhex(F.array_join(digests, ""))
+    return F.aggregate(digests, F.unhex(F.lit("")), lambda all, d: F.concat(all, d))
+
+
+def _text(digest: Column | str) -> Column:
+    return F.lower(F.hex(digest))
 
 
 def _next_level(digests: Column) -> Column:
     runs = F.sequence(F.lit(0), F.floor((F.size(digests) - 1) / ARITY).cast("int"))
-    return F.transform(runs, lambda k: F.sha2(
-        F.array_join(F.slice(digests, ARITY * k + 1, ARITY), ""), 256))
+    return F.transform(runs, lambda k: F.unhex(F.sha2(
+        _text(_joined(F.slice(digests, ARITY * k + 1, ARITY))), 256)))
 
 
 def _siblings(levels: Column, place: Column) -> Column:
@@ -143,7 +146,7 @@ def _numbered(leaves: DataFrame) -> DataFrame:
              .withColumnRenamed("part", "of"))
     return (rows.join(parts, F.col("part").eqNullSafe(F.col("of")))
             .select("tree", F.lit(0).alias("height"), (F.col("number") - F.col("tree")).alias("place"),
-                    "total", F.col("leaf").alias("digest"), F.struct("row", "leaf", "claim").alias("held")))
+                    "total", F.col("leaf").alias("digest"), F.struct("row", "claim").alias("held")))
 
 
 def proofs(rows: DataFrame) -> DataFrame:
@@ -156,8 +159,8 @@ def proofs(rows: DataFrame) -> DataFrame:
     Returns ``row, leaf, subroot`` (of its part), ``root, proof`` (SHA-256 of all siblings on
     the way up), ``folded`` and ``verified``; nothing for an empty table."""
     spark = rows.sparkSession
-    (leaves, *inner), subroots = _built(
-        _numbered(materialize(rows.select("row", "part", "leaf", "claim"))))
+    (leaves, *inner), subroots = _built(_numbered(materialize(
+        rows.select("row", "part", F.unhex("leaf").alias("leaf"), F.unhex("claim").alias("claim")))))
     # The parts' roots are the leaves of one last tree.
     parts = number_rows(subroots, ["tree"], "number")
     top, roots = _built(parts.select(
@@ -168,15 +171,19 @@ def proofs(rows: DataFrame) -> DataFrame:
         return spark.createDataFrame([], rows.select("row", "leaf").schema.add("subroot", "string")
                                      .add("root", "string").add("proof", "string")
                                      .add("folded", "string").add("verified", "boolean"))
-    none = F.lit(None).cast("string")
+    none = F.lit(None).cast("binary")
     nodes = reduce(DataFrame.unionByName, [
         top[0].withColumn("subroot", F.col("digest")),
         *(level.withColumn("subroot", none) for level in [*inner, *top[1:]])])
     query = CLIMB.format(fold_claim=_FOLD.format("l", "claim"),
-                         fold_on=_FOLD.format("n", "c.folded"), top=root["height"])
+                         fold_on=_FOLD.format("n", "c.folded"), top=root["height"],
+                         all_of_leaf=_ALL.format("l"), all_of_node=_ALL.format("n"))
     with _unlimited_recursion(spark):
         climbed = materialize(spark.sql(
-            query, leaves=leaves.select("held.*", "up", "siblings"),
+            query, leaves=leaves.select("held.*", "digest", "up", "siblings"),
             nodes=nodes.select(F.col("held").alias("node"), "up", "siblings", "subroot")))
-    return climbed.select("row", "leaf", "subroot", F.lit(root["digest"]).alias("root"), "proof",
-                          "folded", (F.col("folded") == root["digest"]).alias("verified"))
+    top_digest = root["digest"].hex()
+    return climbed.select("row", _text("leaf").alias("leaf"), _text("subroot").alias("subroot"),
+                          F.lit(top_digest).alias("root"), _text("proof").alias("proof"),
+                          _text("folded").alias("folded"),
+                          (_text("folded") == top_digest).alias("verified"))
