@@ -1,5 +1,6 @@
-"""Reports that put the block factors to use: history, value drivers, lot estimates and
-the air readings still to be fetched. Every job takes ``(spark, tables_dir)``."""
+"""Reports that put the block factors to use: history, value drivers, lot estimates, advice to
+buyers, tests of the models, incidents on lots and the air readings still to be fetched.
+Every job takes ``(spark, tables_dir)``."""
 
 from __future__ import annotations
 
@@ -8,8 +9,11 @@ from pyspark.sql import functions as F
 
 from blockscore.functions.text import borough_of_block, read_double
 from blockscore.operators import air as A
+from blockscore.operators import comparables
 from blockscore.operators import models as M
+from blockscore.operators import outlines
 from blockscore.operators import scoring as Sc
+from blockscore.operators import skyline, validation
 from blockscore.operators import value as V
 from blockscore.plans import jobs
 from blockscore.session import materialize
@@ -17,6 +21,9 @@ from blockscore.sources.tables import Tables
 
 FIRST_DAY, LAST_DAY = "2010-01-01", "2017-12-31"
 FACTORS = ["crime", "metro", "air"]
+SCORES = ["crime_score", "metro_score", "air_score", "value_score"]
+# Scores are compared as the map shows them, in ten-thousandths.
+STEPS = 10_000
 
 
 def block_history(spark, tables_dir):
@@ -119,3 +126,49 @@ def rank_value_drivers(spark, tables_dir):
                 for factor, found in zip(FACTORS, _drivers(r.n, cov))]
     return spark.createDataFrame(out, "borough int, factor string, n bigint, coefficient double, "
                                  "std_error double, t double, effect double, importance int")
+
+
+def complaints_on_lots(spark, tables_dir):
+    """The lots on which each complaint happened: a property's own incidents, as opposed to
+    those nearby."""
+    incidents = jobs.weight_incidents(spark, tables_dir)
+    # Positions meet the outlines once, however many incidents share them.
+    where = outlines.lots_at(incidents, jobs.distinct_lots(spark, tables_dir))
+    return incidents.join(where, ["lon", "lat"]).select("cmplnt_num", "year", "weight", "bbl", "block")
+
+
+def _whole_scores(training):
+    """``block, borough`` and the four scores of each block in ten-thousandths."""
+    steps = lambda x: F.floor(x * F.lit(float(STEPS)) + 0.5)
+    features = [F.col("features")[k] for k in range(len(FACTORS))]
+    return training.select("block", "borough", *(steps(x).alias(name) for x, name in
+                                                 zip([*features, F.col("label")], SCORES)))
+
+
+def recommend_blocks(spark, tables_dir):
+    """The blocks that no other block of the borough beats on price and surroundings together,
+    for home buyers."""
+    *surroundings, price = SCORES
+    rows = _whole_scores(jobs.model_training_rows(spark, tables_dir))
+    best = skyline.skyline(rows.withColumn("cheap", -F.col(price)), "borough", [*surroundings, "cheap"])
+    return best.select("block", "borough", *((F.col(c) / F.lit(float(STEPS))).alias(c) for c in SCORES))
+
+
+def appraise_blocks(spark, tables_dir):
+    """Each block's land value next to the mean of the ten blocks of its borough with the most
+    similar surroundings."""
+    f = jobs.Factors(spark, tables_dir).compute_all()
+    rows = materialize(_whole_scores(M.training_rows(jobs.score_blocks(spark, tables_dir, factors=f)))
+                       .join(f.value(), "block"))
+    near = materialize(comparables.nearest_rows(rows, "block", "borough", SCORES[:3], k=10))
+    other = rows.select(F.col("block").alias("other"), F.col("value").alias("other_value"))
+    estimates = (near.select("block", F.explode("near").alias("other")).join(other, "other")
+                 .groupBy("block").agg(F.avg("other_value").alias("estimate")))
+    return (rows.join(near, "block").join(estimates, "block", "left")
+            .select("block", "borough", F.col("near").alias("comparables"), "value", "estimate",
+                    F.try_divide("value", "estimate").alias("ratio")))
+
+
+def compare_value_models(spark, tables_dir):
+    """How well each value model predicts blocks that it was not fitted on."""
+    return validation.compare_models(materialize(jobs.model_training_rows(spark, tables_dir)))
