@@ -37,8 +37,9 @@ def _ratio(value_sum, area_sum):
     return F.when(area_sum < MIN_AREA, F.lit(0.0)).otherwise(value_sum / area_sum)
 
 
-def value_per_area(values: DataFrame, lots: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """sum(value) / sum(area) over all pairs of each block (and ``by`` columns).
+def value_sums(values: DataFrame, lots: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """``sv`` and ``sa``: sum(value) and sum(area) over all pairs of each block (and ``by``
+    columns). The sums of several batches of valuations add up.
 
     Both sides are summarised per BBL before they meet, so the join is one
     row to one row and a BBL listed or valued very many times adds no skew:
@@ -51,14 +52,23 @@ def value_per_area(values: DataFrame, lots: DataFrame, by: list[str] | None = No
         F.sum(F.when(F.col("varea") >= MIN_AREA, F.col("varea")).otherwise(0.0)).alias("sa"),
         F.sum(F.when(F.col("varea") < MIN_AREA, 1).otherwise(0)).alias("n_small"))
     lot = lots.groupBy(F.col("bbl").alias("bble")).agg(
-        F.count(F.lit(1)).alias("c"), F.sum(F.col("area").cast("double")).alias("sl"))
+        F.count(F.lit(1)).alias("c"),
+        F.coalesce(F.sum(F.col("area").cast("double")), F.lit(0.0)).alias("sl"))
     per_bbl = v.join(lot, "bble").select(
         block_of_bbl("bble").alias("block"), *by,
         (F.col("c") * F.col("sv")).alias("pv"),
         (F.col("c") * F.col("sa") + F.col("n_small") * F.col("sl")).alias("pa"))
-    return (per_bbl.groupBy("block", *by)
-            .agg(F.sum("pv").alias("sv"), F.sum("pa").alias("sa"))
-            .select("block", *by, _ratio(F.col("sv"), F.col("sa")).alias("value")))
+    return per_bbl.groupBy("block", *by).agg(F.sum("pv").alias("sv"), F.sum("pa").alias("sa"))
+
+
+def value_per_area(values: DataFrame, lots: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """sum(value) / sum(area) over all pairs of each block (and ``by`` columns)."""
+    return value_ratio(value_sums(values, lots, by), by)
+
+
+def value_ratio(sums: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """``value`` from the sums of ``value_sums``."""
+    return sums.select("block", *(by or []), _ratio(F.col("sv"), F.col("sa")).alias("value"))
 
 
 def valuation_orphans(cleaned: DataFrame, raw_lots: DataFrame) -> DataFrame:
