@@ -40,7 +40,7 @@ def slice_block(vectors: np.ndarray, digits: int = DIGITS) -> tuple[np.ndarray,
     the leading ``digits`` binary digits of each value above the dimension's lowest."""
     low = vectors.min(axis=0)
     above = (vectors - low).T
-    lengths = np.array([int(x).bit_length() for x in above.max(axis=1)])
+    lengths = np.array([int(x).bit_length() for x in above.max(axis=1)], np.int64)
     dropped = np.maximum(lengths - digits, 0)
     leading = above >> dropped[:, None]
     bits = (leading[:, None] >> np.arange(digits)[:, None]) & 1
@@ -96,6 +96,9 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, ids: np.ndarray,
                  vectors: np.ndarray, dropped: np.ndarray, slices: np.ndarray,
                  k: int) -> Iterator[tuple[int, int, int]]:
     """``(query_id, id, score)`` of each query's k best rows of the block, not its own."""
+    largest = np.abs(queries.astype(float)) @ np.abs(vectors.astype(float)).max(axis=0)
+    if largest.max(initial=0) >= 2.0 ** 62:
+        raise OverflowError("inner products of these vectors don't fit in 64 bits")
     others = np.zeros((len(queries), slices.shape[2] * 64), np.uint8)
     others[:, :len(ids)] = ids != query_ids[:, None]
     among = np.packbits(others, axis=-1, bitorder="little").view(np.uint64)
@@ -145,11 +148,11 @@ def _searched(k: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             queries = _matrix([q["values"] for q in b.queries])
             dims = max(b.dims, queries.shape[1])
             widen = lambda m, width: np.pad(m, ((0, 0), (0, dims - width)))
-            slices = np.frombuffer(b.slices, np.uint64).reshape(b.dims, DIGITS, -1)
+            slices = np.frombuffer(b.slices, np.uint64).reshape(b.dims, DIGITS, -(-len(ids) // 64))
             yield pd.DataFrame(
                 search_block(widen(queries, queries.shape[1])[:, :b.dims],
                              np.array([q["id"] for q in b.queries], np.int64), ids,
-                             ints(b.vectors).reshape(-1, b.dims), dropped, slices, k),
+                             ints(b.vectors).reshape(len(ids), b.dims), dropped, slices, k),
                 columns=["query_id", "id", "score"])
 
 
@@ -158,12 +161,14 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     highest inner product, ties to the smaller id.
 
     Both tables have ``id`` and ``values`` (array of long); rows with a null in either
-    take no part, and shorter vectors count as ending in zeros. Queries meet the index
+    take no part, and shorter vectors count as ending in zeros. A repeated query is asked
+    once, with its smallest vector; repeated rows each count. Scores beyond 64 bits raise an
+    error. An exact search has to hold every query against every row: queries meet the index
     block by block, and a block passes on k rows per query at most."""
     whole = lambda df: df.where(F.col("id").isNotNull() & F.col("values").isNotNull()
                                 & ~F.exists("values", F.isnull)).select("id", "values")
     index = materialize(build_index(whole(rows)))
-    asked = whole(queries)
+    asked = whole(queries).groupBy("id").agg(F.min("values").alias("values"))
     packs = F.lit(max(1, -(-asked.count() // BLOCK_QUERIES)))
     packed = (asked.groupBy(F.pmod(F.xxhash64("id"), packs).alias("pack"))
               .agg(F.collect_list(F.struct("id", "values")).alias("queries")).select("queries"))

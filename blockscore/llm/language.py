@@ -20,13 +20,17 @@ from pyspark.sql import functions as F
 from blockscore.session import materialize
 
 BUCKETS = 1 << 16
+# Languages that the text model tells apart, by number of documents. It travels with each task.
+LANGUAGES = 200
 # Neighbouring trigrams repeat each other's evidence, so each counts for less than one.
 TEMPER = 0.05
 # Pages that a level's parent counts for, and the pages each declaration starts from.
 SHRINK = 20.0
-_HIDDEN = re.compile(r"<(script|style|nav|footer|aside)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;", re.S | re.I)
+# What is opened and never closed runs to the end of the page, so each character is read once.
+_HIDDEN = re.compile(r"<(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)"
+                     r"|<[^>]*(?:>|\Z)|&#?\w+;", re.S | re.I)
 _HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
-_DECLARED = r"""(?is)<html\b[^>]*?\slang\s*=\s*["']?([a-z]+)"""
+_DECLARED = r"""(?is)\A(?>.*?<html\b)[^>]*?\slang\s*=\s*["']?([a-z]+)"""
 
 
 def trigrams(text: str | None) -> np.ndarray:
@@ -50,8 +54,9 @@ class TextModel:
         return TEMPER * self.weights[:, trigrams(text)].sum(axis=1, dtype=float)
 
 
-def fit_text_model(docs: DataFrame) -> TextModel:
-    """Fit on all documents with a ``lang``, so that every language with text is known."""
+def fit_text_model(docs: DataFrame, languages: int = LANGUAGES) -> TextModel:
+    """Fit on all documents in the ``languages`` commonest languages; rarer values of ``lang``
+    are taken for errors."""
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
@@ -69,16 +74,18 @@ def fit_text_model(docs: DataFrame) -> TextModel:
                                      rows["n"].to_numpy("i8").tobytes())],
                                    columns=["lang", "buckets", "n"])
 
-    rows = (docs.where("lang is not null and text is not null").select("lang", "text")
+    known = docs.where("lang is not null and text is not null").select("lang", "text")
+    common = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages)
+    rows = (known.join(F.broadcast(common.select("lang")), "lang")
             .mapInPandas(counted, "lang string, bucket int, n bigint")
             .groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
             .mapInPandas(packed, "lang string, buckets binary, n binary").collect())
-    languages = sorted({r.lang for r in rows})
-    place = {lang: k for k, lang in enumerate(languages)}
-    counts = np.full((len(languages), BUCKETS), 0.5)
+    names = sorted({r.lang for r in rows})
+    place = {lang: k for k, lang in enumerate(names)}
+    counts = np.full((len(names), BUCKETS), 0.5)
     for r in rows:
         counts[place[r.lang], np.frombuffer(r.buckets, "i4")] += np.frombuffer(r.n, "i8")
-    return TextModel(languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype("f4"))
+    return TextModel(names, np.log(counts / counts.sum(axis=1, keepdims=True)).astype("f4"))
 
 
 def _normal(logs: Column) -> Column:

@@ -40,13 +40,20 @@ class CountTree:
         return len(self.bpe.encode(text)) // 4
 
     def _build(self) -> None:
-        starts = [0]
-        while cut := _BOUNDARY.search(self.text, starts[-1] + LEAF):
+        self._lay_out(self._leaves(0, len(self.text)))
+
+    def _leaves(self, start: int, end: int) -> list[tuple[int, int]]:
+        """Characters and tokens of the leaves that a stretch of the text makes."""
+        starts = [start]
+        while cut := _BOUNDARY.search(self.text, starts[-1] + LEAF, end):
             starts.append(cut.start())
-        size = 1 << (len(starts) - 1).bit_length()
+        return [(b - a, self._count(self.text[a:b])) for a, b in zip(starts, [*starts[1:], end])]
+
+    def _lay_out(self, leaves: list[tuple[int, int]]) -> None:
+        size = 1 << (len(leaves) - 1).bit_length()
         self.chars, self.tokens = [0] * 2 * size, [0] * 2 * size
-        for k, (start, end) in enumerate(zip(starts, [*starts[1:], len(self.text)]), size):
-            self.chars[k], self.tokens[k] = end - start, self._count(self.text[start:end])
+        for k, (chars, tokens) in enumerate(leaves, size):
+            self.chars[k], self.tokens[k] = chars, tokens
         for k in range(size - 1, 0, -1):
             self._add_up(k)
 
@@ -86,17 +93,18 @@ class CountTree:
         while not self._is_cut(high + grown):
             last, at = self._leaf(high)
             high = at + self.chars[last]
-        # The first leaf takes it all; the others stay as empty ones.
-        for k in range(first, last + 1):
-            self.chars[k] = self.tokens[k] = 0
-        self.chars[first] = high + grown - low
-        self.tokens[first] = self._count(self.text[low:high + grown])
+        leaves, size = self._leaves(low, high + grown), len(self.chars) // 2
+        spare = last + 1 - first - len(leaves)
+        if spare < 0:  # more leaves than before: lay the tree out anew, without encoding others
+            held = [*zip(self.chars, self.tokens)]
+            return self._lay_out([leaf for leaf in [*held[size:first], *leaves, *held[last + 1:]]
+                                  if leaf[0]])
+        for k, (chars, tokens) in enumerate([*leaves, *[(0, 0)] * spare], first):
+            self.chars[k], self.tokens[k] = chars, tokens
         nodes = {*range(first, last + 1)}
         while (nodes := {k // 2 for k in nodes}) != {0}:
             for k in nodes - {0}:
                 self._add_up(k)
-        if self.chars[first] > 16 * LEAF and _BOUNDARY.search(self.text, low + LEAF, high + grown):
-            self._build()
 
 
 def with_trees(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -130,13 +138,14 @@ def recount(docs: DataFrame, edits: DataFrame, vocabulary: str) -> DataFrame:
     encoded_chars`` (how much text was encoded again).
 
     ``docs``: ``doc_id, text, token_tree``. ``edits``: ``doc_id, step, start, length,
-    replacement``, applied by ``step``, each to the text that the one before left. A null
-    position or length is 0 and a null replacement empty. Edits without a document are
+    replacement``, applied by ``step``, each to the text that the one before left. Edits of the
+    same step go by start, length and replacement; rows with the same id all get its edits, and
+    other columns are ignored. A null position or length is 0 and a null replacement empty. Edits without a document are
     ignored; documents without edits or without an id stay as they are."""
     own = (edits.where("doc_id is not null").groupBy(F.col("doc_id").alias("_edited"))
            .agg(F.array_sort(F.collect_list(F.struct("step", "start", "length", "replacement")))
                 .alias("edits")))
-    return (docs.join(own, F.col("doc_id") == F.col("_edited"), "left")
+    return (docs.select("doc_id", "text", "token_tree").join(own, F.col("doc_id") == F.col("_edited"), "left")
             .select(F.col("doc_id").cast("string"), "text", "token_tree", "edits")
             .mapInPandas(partial(_recounted, vocabulary),
                          f"doc_id string, text string, token_tree {TREE}, tokens_before bigint, "

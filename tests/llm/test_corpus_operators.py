@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+import time
 import zlib
 from pathlib import Path
 
@@ -252,6 +253,20 @@ def test_bit_sliced_search_equals_brute_force(spark):
     assert bit_sliced.top_k(rows.limit(0), rows, 10).count() == 0
 
 
+def test_bit_sliced_search_takes_empty_vectors_and_repeated_queries(spark):
+    schema = "id bigint, values array<bigint>"
+    empty = spark.createDataFrame([(k, []) for k in range(5)], schema)
+    got = bit_sliced.top_k(empty, empty.where("id = 2"), 3).collect()
+    assert {tuple(r) for r in got} == {(2, 1, 0, 0), (2, 2, 1, 0), (2, 3, 3, 0)}
+    rows = spark.createDataFrame([(k, [k]) for k in range(9)], schema)
+    asked = spark.createDataFrame([(1, [1]), (1, [1]), (1, [7])], schema)
+    got = bit_sliced.top_k(rows, asked, 4).collect()
+    assert sorted(tuple(r) for r in got) == [(1, k, 9 - k, 9 - k) for k in range(1, 5)]
+    wide = np.array([[1 << 40]])
+    with pytest.raises(OverflowError):
+        [*bit_sliced.search_block(wide, np.array([1]), np.array([2]), wide, *bit_sliced.slice_block(wide)[1:], 1)]
+
+
 def test_recounting_equals_encoding_the_edited_text(vocabulary):
     own, pick = bpe.loaded(vocabulary), random.Random(4)
     letters = "abc the  \n\n.,'sé"
@@ -265,6 +280,27 @@ def test_recounting_equals_encoding_the_edited_text(vocabulary):
             assert (tree.text, tree.tokens[1]) == (want, len(own.encode(want)) // 4)
 
 
+def test_an_edit_encodes_only_what_it_touches(vocabulary):
+    own = bpe.loaded(vocabulary)
+    tree = recount.CountTree(own, "one two, three. " * 5000)
+    tree.encoded = 0
+    tree.replace(40_000, 3, "more words here " * 500)
+    assert tree.encoded < 500 * 16 + 3 * recount.LEAF
+    assert tree.tokens[1] == len(own.encode(tree.text)) // 4
+    tree.encoded = 0
+    tree.replace(41_000, 1, "x")
+    assert tree.encoded < 3 * recount.LEAF
+
+
+def test_edits_reach_repeated_ids_beside_columns_of_the_same_name(spark, vocabulary):
+    docs = spark.createDataFrame([(1, "a b", "x"), (1, "c d", "y")], "doc_id bigint, text string, edits string")
+    edits = spark.createDataFrame([(1, 1, 0, 1, "new"), (1, 1, 0, 0, "<")],
+                                  "doc_id bigint, step int, start int, length int, replacement string")
+    got = recount.recount(recount.with_trees(docs, vocabulary), edits, vocabulary).collect()
+    # The shorter edit comes first and is then overwritten.
+    assert {r.text for r in got} == {"newa b", "newc d"}
+
+
 def test_edits_follow_their_steps(spark, vocabulary):
     docs = spark.createDataFrame([(1, "one two three", None, None), (2, None, None, None),
                                   (None, "unnamed", None, None)], DOCS)
@@ -292,6 +328,25 @@ def test_languages_fuse_text_markup_and_host(spark):
     assert got[90] == got[92] == "de" and got[91] in say
 
 
+def test_broken_markup_is_read_in_one_pass(spark):
+    start = time.monotonic()
+    for piece in ("<script>", "<!--", "<", "</nav ", "<nav "):
+        language._HIDDEN.sub(" ", piece * (1_000_000 // len(piece)))
+    assert time.monotonic() - start < 10
+    docs = spark.createDataFrame([(1, "the house", None, "en"), (2, "the man", None, "en"),
+                                  (3, "junk", None, "x1")], DOCS)
+    model = language.fit_text_model(docs, languages=1)
+    assert model.languages == ["en"]
+    page = (1, None, "<html " * 150_000)
+    pages = spark.createDataFrame([page, page, (2, None, '<HTML class=a\nlang="De-at">')],
+                                  "page_id bigint, url string, html string")
+    got = language.identify(pages, model).collect()
+    assert sorted((r.page_id, r.declared, r.lang) for r in got if r.declared) == [(2, "de", "en")]
+    assert len(got) == 3 and time.monotonic() - start < 60
+    unknown = language.identify(pages, language.fit_text_model(docs.limit(0))).collect()
+    assert {r.lang for r in unknown} == {None}
+
+
 def test_a_language_with_one_document_in_thousands_is_found(spark):
     say = {"en": "the house of the man with that", "de": "das haus und der mann nicht ohne"}
     lang = F.when(F.col("id") == 7, "de").otherwise("en")
