@@ -28,7 +28,10 @@ import tiktoken
 
 # Where the byte-level tokenizers split a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Before white space behind a visible character, the tokenizer always splits.
+_BOUNDARY = re.compile(r"(?<=\S)(?=[ \n])")
 BLOCK = 4096
+STRETCH = 1 << 16
 SHORT = 32
 CACHED = 400_000
 _PAIR = 32
@@ -70,12 +73,11 @@ class _Units(dict):
     def __missing__(self, unit: str) -> bytes:
         word = unit.rstrip(punctuation)
         if unit.isalpha():  # one piece
-            packed = self.bpe.merge_short(f" {unit}".encode()) if len(unit) <= SHORT \
-                else self.bpe.packed(f" {unit}")
+            packed = b"".join(self.bpe.piece(f" {unit}"))
         elif word.isalpha() and len(unit) <= SHORT:  # two pieces
-            packed = self[word] + self.bpe.merge_short(unit[len(word):].encode())
+            packed = self[word] + self.bpe.merge(unit[len(word):].encode())
         else:
-            packed = self.bpe.packed(unit if unit[:1] == "\n" else " " + unit)
+            packed = b"".join(self.bpe.pieces(unit if unit[:1] == "\n" else " " + unit))
         if len(unit) <= SHORT:
             if len(self) >= CACHED:
                 self.clear()
@@ -114,8 +116,25 @@ class Bpe:
         self.irregular = re.compile(r"\s\s|[^\S \n]")
         self.units = _Units(self)
 
-    def merge(self, word: bytes) -> list[int]:
-        """Ids of one piece, merged as a whole: lowest rank first, leftmost first."""
+    def merge(self, word: bytes) -> bytes:
+        """Packed ids of some bytes, merged as a whole: lowest rank first, leftmost first."""
+        if len(word) > SHORT:
+            return array("I", self._merge_by_heap(word)).tobytes()
+        # For a few bytes, a plain list of the pairs' ranks, changed beside each merge, is
+        # faster than keeping them in order.
+        ids, rank, none = [self.start[b] for b in word], self.rule_of.get, len(self.rules)
+        ranks = [*map(rank, map(add, ids, ids[1:]), repeat(none))]
+        while (best := min(ranks, default=none)) < none:
+            k = ranks.index(best)
+            ids[k] = merged = self.rules[best]
+            del ids[k + 1], ranks[k]
+            if k:
+                ranks[k - 1] = rank(ids[k - 1] + merged, none)
+            if k < len(ranks):
+                ranks[k] = rank(merged + ids[k + 1], none)
+        return "".join(ids).encode("utf-32-le", "surrogatepass")
+
+    def _merge_by_heap(self, word: bytes) -> list[int]:
         ids: list[int] = [self.byte_ids[b] for b in word]
         n, ranks = len(ids), self.ranks
         after, before = [*range(1, n + 1)], [*range(-1, n - 1)]
@@ -138,73 +157,72 @@ class Bpe:
                 heapq.heappush(heap, (*found, last, pair))
         return [i for i in ids if i >= 0]
 
-    def merge_short(self, word: bytes) -> bytes:
-        """``merge`` for a few bytes, packed: a plain list of the pairs' ranks, changed beside
-        each merge, is then faster than keeping them in order."""
-        ids, rank, none = [self.start[b] for b in word], self.rule_of.get, len(self.rules)
-        ranks = [*map(rank, map(add, ids, ids[1:]), repeat(none))]
-        while (best := min(ranks, default=none)) < none:
-            k = ranks.index(best)
-            ids[k] = merged = self.rules[best]
-            del ids[k + 1], ranks[k]
-            if k:
-                ranks[k - 1] = rank(ids[k - 1] + merged, none)
-            if k < len(ranks):
-                ranks[k] = rank(merged + ids[k + 1], none)
-        return "".join(ids).encode("utf-32-le", "surrogatepass")
-
-    def packed(self, text: str) -> bytes:
-        """Ids of a text without special tokens as little-endian 32-bit integers."""
-        out = []
+    def piece(self, text: str, start: int = 0, end: int | None = None) -> Iterator[bytes]:
+        """Packed ids of one piece of ``text``, read in blocks; each is given out once final.
+
+        An id is final if it ends ``lookahead`` bytes before what was read, or if the piece
+        ends, as most do within their first block."""
+        held, end = b"", len(text) if end is None else end
+        for at in range(start, end, BLOCK):
+            held += text[at:min(at + BLOCK, end)].encode("utf-8", "replace")
+            if at + BLOCK >= end:
+                yield self.merge(held)
+            elif len(held) > 2 * self.lookahead:
+                packed, done, count = self.merge(held), 0, 0
+                for i in memoryview(packed).cast("I"):
+                    if done + len(self.bytes_of[i]) > len(held) - self.lookahead:
+                        break
+                    done, count = done + len(self.bytes_of[i]), count + 1
+                yield packed[:4 * count]
+                held = held[done:]
+
+    def pieces(self, text: str) -> Iterator[bytes]:
+        """Packed ids of a text without special tokens, piece by piece."""
         for match in self.split.finditer(text):
-            start, end = match.span()
-            if end - start <= SHORT:
-                out.append(self.merge_short(match[0].encode("utf-8", "replace")))
-            elif end - start <= BLOCK:
-                out.append(array("I", self.merge(match[0].encode("utf-8", "replace"))).tobytes())
-            else:
-                blocks = (text[at:min(at + BLOCK, end)].encode("utf-8", "replace")
-                          for at in range(start, end, BLOCK))
-                out.append(array("I", self.stream(blocks)).tobytes())
-        return b"".join(out)
-
-    def stream(self, blocks: Iterable[bytes]) -> Iterator[int]:
-        """Ids of one piece that arrives in blocks, each given out once it is final."""
-        held = b""
-        for block in blocks:
-            held += block
-            if len(held) <= 2 * self.lookahead:
-                continue
-            final, done = len(held) - self.lookahead, 0
-            for i in self.merge(held):
-                if done + len(self.bytes_of[i]) > final:
-                    break
-                done += len(self.bytes_of[i])
-                yield i
-            held = held[done:]
-        yield from self.merge(held)
+            yield from self.piece(text, *match.span())
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids of a text as little-endian 32-bit integers; none for null."""
-        out = []
+    def emit(self, text: str | None) -> Iterator[bytes]:
+        """Ids of a text as little-endian 32-bit integers, stretch by stretch; none for null.
+
+        Only a stretch is held at a time. It ends where the tokenizer always splits, and in a
+        longer run without such a place the ids come as they get final."""
         for part in self.apart.split(text or "") if self.apart else [text or ""]:
             if part in self.special:
-                out.append(array("I", [self.special[part]]).tobytes())
-            elif self.irregular.search(part):
-                out.append(self.packed(part))
-            elif part:
-                first, *units = part.replace("\n", " \n").split(" ")
-                out.append(self.packed(first))
-                out.extend(map(self.units.__getitem__, units))
-        return b"".join(out)
+                yield array("I", [self.special[part]]).tobytes()
+                continue
+            start = 0
+            while start < len(part):
+                cut = _BOUNDARY.search(part, start + STRETCH)
+                stretch = part[start:cut.start() if cut else None]
+                start += len(stretch)
+                if self.irregular.search(stretch) or " " not in stretch[1:]:
+                    yield from self.pieces(stretch)
+                else:
+                    first, *units = stretch.replace("\n", " \n").split(" ")
+                    yield b"".join([*self.pieces(first), *map(self.units.__getitem__, units)])
+
+    def encode(self, text: str | None) -> bytes:
+        """All ids of a text at once."""
+        return b"".join(self.emit(text))
 
     def decode(self, ids: Iterable[int]) -> Iterator[str]:
-        """The text of the ids, part by part; bytes that are no UTF-8 become U+FFFD.
-        Ids outside the vocabulary stand for nothing."""
-        state, bytes_of = codecs.getincrementaldecoder("utf-8")("replace"), self.bytes_of
+        """The text of the ids, part by part."""
+        decoder = Decoder(self)
         for some in batched(ids, BLOCK):
-            yield state.decode(b"".join(map(bytes_of.get, some, repeat(b""))))
-        yield state.decode(b"", True)
+            yield decoder.add(some)
+        yield decoder.add([], last=True)
+
+
+class Decoder:
+    """Text from ids that arrive in parts; what is held is one unfinished character at most.
+    Bytes that are no UTF-8 become U+FFFD. Ids outside the vocabulary stand for nothing."""
+
+    def __init__(self, bpe: Bpe):
+        self.bytes_of = bpe.bytes_of
+        self.state = codecs.getincrementaldecoder("utf-8")("replace")
+
+    def add(self, ids: Iterable[int], last: bool = False) -> str:
+        return self.state.decode(b"".join(map(self.bytes_of.get, ids, repeat(b""))), last)
 
 
 def library_encoding(vocabulary: str) -> tiktoken.Encoding:

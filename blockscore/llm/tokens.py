@@ -6,26 +6,25 @@ import hashlib
 from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from blockscore.llm.bpe import Bpe, loaded
-
-_BLOCK = 1 << 16
+from blockscore.llm.bpe import Bpe, Decoder, loaded
 
 
 def digest(bpe: Bpe, text: str | None) -> tuple[int, str, str]:
-    """Number of ids, SHA-256 of the ids in decimal joined by commas, and SHA-256 of
-    the decoded text; worked off in blocks of ids."""
-    ids = np.frombuffer(bpe.encode(text), "<u4")
-    written, decoded = hashlib.sha256(), hashlib.sha256()
-    for at in range(0, len(ids), _BLOCK):
-        block = ids[at:at + _BLOCK].tolist()
-        written.update(("," * (at > 0) + ",".join(map(str, block))).encode())
-    for part in bpe.decode(ids.tolist()):
-        decoded.update(part.encode())
-    return len(ids), written.hexdigest(), decoded.hexdigest()
+    """Number of ids, SHA-256 of the ids in decimal joined by commas, and SHA-256 of the
+    decoded text. Ids go into the digests and the decoder as the encoder gives them out."""
+    written, decoded, decoder = hashlib.sha256(), hashlib.sha256(), Decoder(bpe)
+    count = 0
+    for packed in bpe.emit(text):
+        ids = memoryview(packed).cast("I").tolist()
+        if ids:
+            written.update(("," * (count > 0) + ",".join(map(str, ids))).encode())
+            decoded.update(decoder.add(ids).encode())
+            count += len(ids)
+    decoded.update(decoder.add([], last=True).encode())
+    return count, written.hexdigest(), decoded.hexdigest()
 
 
 def _digests(vocabulary: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

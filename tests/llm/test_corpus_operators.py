@@ -58,6 +58,18 @@ def test_encoding_and_decoding_equal_the_library(vocabulary, library):
     assert "".join(own.decode(loose)) == library.decode(loose, skip_special_tokens=False)
 
 
+def test_ids_are_given_out_in_stretches_of_bounded_length(vocabulary, library, monkeypatch):
+    own, pick = bpe.loaded(vocabulary), random.Random(6)
+    word = "".join(pick.choices("etainhrs", k=40_000))
+    for size in (bpe.STRETCH, 50):
+        monkeypatch.setattr(bpe, "STRETCH", size)
+        for text in (" ".join(texts(400)), word, *ODD):
+            parts = [*own.emit(text)]
+            assert np.frombuffer(b"".join(parts), "<u4").tolist() == library.encode(
+                text, add_special_tokens=False).ids
+            assert max(map(len, parts), default=0) <= 4 * (bpe.STRETCH + 2 * bpe.BLOCK)
+
+
 def test_lookahead_makes_emitted_tokens_final():
     merges = [(b"b", b"c"), (b"a", b"b"), (b"c", b"d"), (b"a", b"bc"), (b"d", b"a")]
     assert bpe.sufficient_lookahead(merges) >= 2
