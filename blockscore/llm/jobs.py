@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockscore.llm.benchmark_leaks import with_hits, words_hit
 from blockscore.llm.bit_sliced import top_k
 from blockscore.llm.kd_shards import kd_shards, spread
-from blockscore.llm.language import fit_text_model, identify
+from blockscore.llm.language import HOST, fit_text_model, identify, visible_text
 from blockscore.llm.near_duplicates import near_duplicates
 from blockscore.llm.packing import pack
 from blockscore.llm.quality_rules import COUNTS, fit_rules, judge
@@ -64,6 +65,19 @@ def site_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("doc_id", "source", "lang", "verdict.*"))
 
 
+def page_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality verdict on every page from its text, its host and the first part of its path,
+    by a classifier fitted on the labelled documents."""
+    evidence = fit_evidence(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    text = F.pandas_udf(lambda html: pd.Series([visible_text(h) for h in html], dtype=object), "string")
+    pages = _table(spark, tables_dir, "pages").select(
+        "page_id", F.lower(F.regexp_extract("url", HOST, 1)).alias("host"),
+        F.regexp_extract("url", r"^[^:/?#]+://[^/?#]*/([^/?#]*)", 1).alias("path"),
+        text("html").alias("text"))
+    return (judge_by_site(pages, evidence, F.col("host"), F.col("path"))
+            .select("page_id", "host", "path", "verdict.*"))
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in 24 shards of near equal bytes, near in source, language and length."""
     length = F.log2(F.octet_length("text") + 1.0) / 32

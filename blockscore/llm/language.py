@@ -29,10 +29,15 @@ SHRINK = 20.0
 # What is opened and never closed runs to the end of the page, so each character is read once.
 _HIDDEN = re.compile(r"<(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)"
                      r"|<[^>]*(?:>|\Z)|&#?\w+;", re.S | re.I)
-_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
+HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 _DECLARED = r"""(?is)\A(?>.*?<html\b)[^>]*?\slang\s*=\s*["']?([a-z]+)"""
 
 
+def visible_text(html: str | None) -> str:
+    """A page's text without markup, scripts and what surrounds the content."""
+    return _HIDDEN.sub(" ", html or "")
+
+
 def trigrams(text: str | None) -> np.ndarray:
     """Buckets of the text's letter trigrams; all that is no letter is one blank."""
     letters = re.sub(r"[\W\d_]+", " ", f" {text or ''} ").lower().encode("utf-8", "replace")
@@ -106,10 +111,10 @@ def identify(pages: DataFrame, model: TextModel) -> DataFrame:
 
     @F.pandas_udf("array<double>")
     def evidence(html: pd.Series) -> pd.Series:
-        return pd.Series([model.evidence(_HIDDEN.sub(" ", h or "")) for h in html], dtype=object)
+        return pd.Series([model.evidence(visible_text(h)) for h in html], dtype=object)
 
     found = lambda text, pattern: F.nullif(F.lower(F.regexp_extract(text, pattern, 1)), F.lit(""))
-    host = found("url", _HOST)
+    host = found("url", HOST)
     declared = found("html", _DECLARED)
     rows = materialize(
         pages.select("page_id", host.alias("host"), F.substring_index(host, ".", -1).alias("suffix"),

@@ -56,8 +56,8 @@ def distinct_words(text: str | None) -> set[bytes]:
     return words.union(*({w[:k] + b"-" for w in words if len(w) > k} for k in BEGINNINGS))
 
 
-def _telling_words(known: DataFrame) -> dict[bytes, float]:
-    """At most ``TELLING`` words that tell good from bad documents, by significance."""
+def _telling_words(known: DataFrame, most: int) -> dict[bytes, float]:
+    """At most ``most`` words that tell good from bad documents, by significance."""
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), SLICE):
@@ -80,19 +80,20 @@ def _telling_words(known: DataFrame) -> dict[bytes, float]:
                .withColumn("weight", odds("g", good) - odds("b", bad))
                .withColumn("z", part("g", good) + part("b", bad))
                .where(F.abs("weight") >= LIKELIER))
-    best = weighed.where(F.col("z") >= SIGNIFICANT).orderBy(F.desc("z"), "word").limit(TELLING)
+    best = weighed.where(F.col("z") >= SIGNIFICANT).orderBy(F.desc("z"), "word").limit(most)
     return {bytes(r.word): r.weight for r in best.collect()}
 
 
-def fit_evidence(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Evidence:
-    """Fit on at most ``sample`` labelled documents. Good ones have ``quality`` 1 and are
+def fit_evidence(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE,
+                 words: int = TELLING) -> Evidence:
+    """Fit on at most ``sample`` labelled documents, with the ``words`` most telling words. Good ones have ``quality`` 1 and are
     not ``toxic``."""
     fine = (F.col("quality") == 1) & (F.col("toxic") == 0)
     known = materialize(docs.select("doc_id", "text")
                         .join(F.broadcast(known_sample(labels, fine, sample)), "doc_id")
                         .select("good", "text"))
-    words = _telling_words(known)
-    blank = Evidence(words, Trees(*np.zeros((3, 0, 1)), 0.0))
+    telling = _telling_words(known, words)
+    blank = Evidence(telling, Trees(*np.zeros((3, 0, 1)), 0.0))
 
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -102,7 +103,7 @@ def fit_evidence(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Ev
     rows = np.array([r.row for r in known.mapInPandas(measured, "row array<double>").collect()])
     rows = rows.reshape(-1, len(FEATURES) + 2)
     rows = rows[np.lexsort(rows.T)]  # the same model whatever order the rows came in
-    return Evidence(words, fit_trees(rows[:, 1:], rows[:, 0], [*FEATURES.values(), 1]))
+    return Evidence(telling, fit_trees(rows[:, 1:], rows[:, 0], [*FEATURES.values(), 1]))
 
 
 def _strength(level: DataFrame, rate: float) -> float:

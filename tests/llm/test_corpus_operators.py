@@ -2,11 +2,13 @@
 
 import base64
 import hashlib
+import math
 import os
 import random
 import time
 import zlib
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -197,6 +199,49 @@ def test_quality_jobs_keep_clean_documents(spark):
     assert kept - {900} == {*range(150), 901}
 
 
+def _plain_verdicts(rows):
+    """Log odds of each row (host, path, evidence) with dictionaries in place of grouped sums."""
+    chance = [1 / (1 + math.exp(-e)) for *_, e in rows]
+    rate = (sum(chance) + 1) / (len(rows) + 2)
+
+    def groups(key):
+        out = {}
+        for row, p in zip(rows, chance):
+            out.setdefault(key(row), []).append(p)
+        sizes = np.array([len(g) for g in out.values()])
+        means = np.array([np.mean(g) for g in out.values()])
+        free = sizes.sum() - (sizes ** 2).sum() / sizes.sum()
+        between = (sizes * (means - rate) ** 2).sum() - (len(sizes) - 1) * rate * (1 - rate)
+        strength = np.clip(rate * (1 - rate) / (between / free) - 1, 1, 1e6) if between > 0 else 1e6
+        return out, strength
+
+    hosts, by_host = groups(lambda r: r[0])
+    paths, by_path = groups(lambda r: r[:2])
+    odds = lambda p: math.log(p / (1 - p))
+    for (host, path, e), p in zip(rows, chance):
+        above = (sum(hosts[host]) - p + by_host * rate) / (len(hosts[host]) - 1 + by_host)
+        own = paths[host, path]
+        here = (sum(own) - p + by_path * above) / (len(own) - 1 + by_path)
+        yield e + odds(here) - odds(rate)
+
+
+def test_site_posteriors_equal_a_plain_version(spark):
+    pick = random.Random(8)
+    lean = {("a.example", "news"): 6, ("a.example", "shop"): -5, ("b.example", ""): -6, (None, None): 0}
+    rows = [(k, *(site := pick.choice([*lean])), lean[site] + pick.randint(-2, 2)) for k in range(60)]
+    rows.append((60, "rare.example", "x", 1))
+    pages = spark.createDataFrame([(k, h, p, str(e)) for k, h, p, e in rows],
+                                  "page_id int, host string, path string, text string")
+    # The evidence is written in the text, to leave the classifier out.
+    evidence = SimpleNamespace(margin=lambda texts: [float(t) for t in texts])
+    judged = site_quality.judge_by_site(pages, evidence, F.col("host"), F.col("path")).collect()
+    want = [*_plain_verdicts([r[1:] for r in rows])]
+    assert len(judged) == len(rows)
+    for r in judged:
+        assert r.verdict.posterior == pytest.approx(want[r.page_id])
+    assert site_quality.judge_by_site(pages.limit(0), evidence, F.col("host"), F.col("path")).count() == 0
+
+
 def test_shards_have_near_equal_bytes_and_gapless_slots(spark):
     rows = [(k, "x" * (k % 90), "hot" if k % 3 else f"s{k % 7}", None) for k in range(3000)]
     docs = spark.createDataFrame([*rows, (None, None, None, None), (5, "x", "hot", None)], DOCS)
