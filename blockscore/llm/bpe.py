@@ -22,6 +22,7 @@ from collections.abc import Iterable, Iterator
 from itertools import batched, repeat
 from operator import add
 from string import punctuation
+from typing import NamedTuple
 
 import regex
 import tiktoken
@@ -63,6 +64,24 @@ def sufficient_lookahead(merges: list[tuple[bytes, bytes]]) -> int:
     return most
 
 
+class Vocabulary(NamedTuple):
+    """Ids of all tokens, merges in rank order, and ids of special tokens."""
+
+    ids: dict[bytes, int]
+    merges: list[tuple[bytes, bytes]]
+    special: dict[str, int]
+
+
+def read_vocabulary(text: str) -> Vocabulary:
+    """The JSON text of a byte-level BPE vocabulary."""
+    spec, of = json.loads(text), byte_characters()
+    raw = lambda token: bytes(of[c] for c in token)
+    pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
+    return Vocabulary({raw(t): i for t, i in spec["model"]["vocab"].items() if all(c in of for c in t)},
+                      [(raw(a), raw(b)) for a, b in pairs],
+                      {t["content"]: t["id"] for t in spec.get("added_tokens", [])})
+
+
 class _Units(dict):
     """Packed ids of a space or line break with what follows it, encoded on first use."""
 
@@ -89,24 +108,16 @@ class Bpe:
     """Encoder and decoder for the JSON text of a byte-level BPE vocabulary."""
 
     def __init__(self, vocabulary: str):
-        spec = json.loads(vocabulary)
-        of = byte_characters()
-        raw = lambda token: bytes(of[c] for c in token)
-        ids = {raw(t): i for t, i in spec["model"]["vocab"].items()
-               if all(c in of for c in t)}
-        pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
-        merges = [(raw(a), raw(b)) for a, b in pairs]
+        ids, merges, self.special = read_vocabulary(vocabulary)
         self.byte_ids = [ids[bytes([b])] for b in range(256)]
         self.ranks = {ids[a] << _PAIR | ids[b]: (rank, ids[a + b])
                       for rank, (a, b) in reversed([*enumerate(merges)])}
-        self.merges = merges
         # For short pieces, ids are characters and a merge replaces two by one.
         self.start = [chr(i) for i in self.byte_ids]
         self.rules = [chr(ids[a + b]) for a, b in merges]
         self.rule_of = {chr(ids[a]) + chr(ids[b]): k
                         for k, (a, b) in reversed([*enumerate(merges)])}
         self.lookahead = sufficient_lookahead(merges)
-        self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.bytes_of = {i: t for t, i in ids.items()}
         self.bytes_of |= {i: t.encode() for t, i in self.special.items()}
         self.split = regex.compile(SPLIT)
@@ -227,13 +238,13 @@ class Decoder:
 
 def library_encoding(vocabulary: str) -> tiktoken.Encoding:
     """The tokenizer library's encoder for the same vocabulary. It needs ids in merge order."""
-    bpe = loaded(vocabulary)
-    ranks = {t: i for i, t in bpe.bytes_of.items() if i not in {*bpe.special.values()}}
-    ordered = [ranks[a + b] for a, b in bpe.merges]
+    ids, merges, special = read_vocabulary(vocabulary)
+    ranks = {t: i for t, i in ids.items() if i not in {*special.values()}}
+    ordered = [ranks[a + b] for a, b in merges]
     if ordered != sorted(ordered):
         raise ValueError("the vocabulary's ids don't follow its merges")
     return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks,
-                             special_tokens=bpe.special)
+                             special_tokens=special)
 
 
 _LOADED: dict[int, Bpe] = {}

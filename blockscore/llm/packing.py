@@ -96,13 +96,13 @@ def plan(histogram: dict[int, int], window: int) -> list[tuple[int, list[int]]]:
 
 def _cut(vocabulary: str, end_id: int, window: int,
          batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    library, bpe = library_encoding(vocabulary), loaded(vocabulary)
+    library = library_encoding(vocabulary)
 
     def encode(text: str) -> bytes:
         try:
             return library.encode_to_numpy(text, allowed_special="all").tobytes()
         except ValueError:  # white space too long for its pattern, or half a surrogate pair
-            return bpe.encode(text)
+            return loaded(vocabulary).encode(text)
 
     end = end_id.to_bytes(4, "little")
     for batch in batches:
