@@ -107,4 +107,5 @@ def judge(docs: DataFrame, trees: Trees, text_col: str = "text") -> DataFrame:
         return pd.DataFrame(counts[:, :len(COUNTS)], columns=COUNTS).assign(
             base_failed=failed, score=score, kept=~failed & (score >= 0))
 
-    return docs.withColumn("rules", rules(text_col))
+    # A filter on the verdict would have a deterministic function count everything twice.
+    return docs.withColumn("rules", rules.asNondeterministic()(text_col))

@@ -86,8 +86,8 @@ def _telling_words(known: DataFrame, most: int) -> dict[bytes, float]:
 
 def fit_evidence(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE,
                  words: int = TELLING) -> Evidence:
-    """Fit on at most ``sample`` labelled documents, with the ``words`` most telling words. Good ones have ``quality`` 1 and are
-    not ``toxic``."""
+    """Fit on at most ``sample`` labelled documents, with the ``words`` most telling words.
+    Good ones have ``quality`` 1 and are not ``toxic``."""
     fine = (F.col("quality") == 1) & (F.col("toxic") == 0)
     known = materialize(docs.select("doc_id", "text")
                         .join(F.broadcast(known_sample(labels, fine, sample)), "doc_id")
@@ -127,7 +127,9 @@ def judge_by_site(docs: DataFrame, evidence: Evidence, site: Column, section: Co
 
     Documents without a site or section share one. Null texts are judged like blank
     ones. A column of ``docs`` that is named ``verdict`` already is replaced."""
-    margin = F.pandas_udf(lambda texts: pd.Series(evidence.margin(texts)), "double")
+    # A filter on the verdict would have a deterministic function weigh each text twice.
+    margin = F.pandas_udf(lambda texts: pd.Series(evidence.margin(texts)),
+                          "double").asNondeterministic()
     of = F.struct(site.cast("string").alias("site"), section.cast("string").alias("section"))
     chance = 1 / (1 + F.exp(-F.col("evidence")))
     judged = docs.select(of.alias("of"), margin("text").alias("evidence"))
