@@ -13,9 +13,11 @@ Callers count or spread what shares one coordinate before the join, at every siz
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockscore.functions.geo import (EARTH_RADIUS_KM, MILES_PER_DEG_LAT, MILES_PER_DEG_LON,
@@ -65,112 +67,116 @@ def wrap_cell_count(cell: float) -> tuple[float, int]:
     return 360.0 / n, n
 
 
-# --- nearest neighbour by expanding grid search ---------------------------------
+# --- nearest neighbour through a pyramid of occupied cells ----------------------
 
-def _flat_lower_bound(cell: float, lat_o: Column) -> Column:
-    """Smallest flat distance (miles) to any point outside the 3x3 cells around the origin."""
-    return F.lit(cell) * F.least(F.lit(MILES_PER_DEG_LAT),
-                                 F.cos(F.radians(lat_o)) * F.lit(MILES_PER_DEG_LON))
+# Cell sizes shrink fourfold from level to level, from this many degrees or unit spheres'
+# radii; targets further out share the border cells.
+_SPAN = {"flat": 360.0, "sphere": 1.0}
+_LEVELS = 12
+# The search starts at the finest level with about so many occupied cells, at most.
+_TOP_CELLS = 32
 
 
-def _sphere_lower_bound(cell: float, lat_o: Column) -> Column:
-    """Smallest great-circle distance (km) to any point outside the 3x3 cells."""
-    g = math.radians(cell)
-    lon_bound = F.asin(F.cos(F.radians(lat_o)) * F.lit(math.sin(min(g, math.pi / 2))))
-    return F.lit(EARTH_RADIUS_KM) * F.least(F.lit(g), lon_bound)
+def _finite(*cols: str) -> Column:
+    return reduce(and_, [F.abs(F.col(c)) < F.lit(math.inf) for c in cols])
+
+
+def _position(metric: str, lat: str, lon: str) -> Column:
+    """A point as an array: in degrees for flat distances, else on the unit sphere."""
+    if metric == "flat":
+        return F.array(lat, lon)
+    phi, lam = F.radians(lat), F.radians(lon)
+    return F.array(F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi))
+
+
+def _length(metric: str, sides: list[Column]) -> Column:
+    """Length of a line with these ``sides`` along the axes, in miles or unit spheres' radii."""
+    if metric == "flat":
+        east = F.cos(F.radians("lat")) * F.lit(MILES_PER_DEG_LON)
+        sides = [sides[0] * F.lit(MILES_PER_DEG_LAT), sides[1] * east]
+    return F.sqrt(sum((s * s for s in sides[1:]), sides[0] * sides[0]))
+
+
+def _cell(metric: str, level: int) -> Column:
+    """The cell of position ``t_p`` at ``level``: one whole number per axis."""
+    span = _SPAN[metric]
+    inside = F.transform("t_p", lambda x: F.greatest(F.least(x / span, F.lit(1.0)), F.lit(-1.0)))
+    return F.transform(inside, lambda x: F.floor(x * float(4 ** level)))
 
 
 def nearest(origins: DataFrame, targets: DataFrame, key: str, metric: str = "flat",
-            first_cell: float | None = None, growth: int = 4,
-            target_cols: tuple[str, ...] = ()) -> DataFrame:
+            per_cell: int = 8, target_cols: tuple[str, ...] = ()) -> DataFrame:
     """Nearest target of every origin, with no distance cut-off.
 
     origins: ``key``, lat, lon. targets: lat, lon and ``target_cols``.
     metric 'flat' gives miles (longitude scaled at the origin's latitude),
-    'sphere' gives great-circle kilometres. Each pass searches the 3x3 grid
-    cells around the origins still open and accepts a minimum only when no
-    point outside the searched cells can be closer; the cells then grow by
-    ``growth`` for the rest, until one cell spans the globe. The minimum is
-    taken over (distance, *target_cols, lon, lat), so ties are broken by the
-    smallest target columns. Returns ``key``, distance, the chosen target's
-    columns, lat and lon prefixed with ``t_``; NULLs when there are no targets.
-    Without ``first_cell`` the first cells are sized so that those in use hold about
-    eight targets each; a far outlier doesn't change that.
+    'sphere' gives great-circle kilometres. The targets' occupied cells form a
+    pyramid; each cell knows the box around its targets and one of them. From coarse
+    to fine, an origin keeps the cells whose box isn't further away than the nearest
+    known target, and only the targets in the last ones are measured. Finest cells
+    hold about ``per_cell`` targets. The minimum is taken over (distance,
+    *target_cols, lon, lat), so ties are broken by the smallest target columns.
+    Returns ``key``, distance, the chosen target's columns, lat and lon prefixed with
+    ``t_``: one row per distinct origin, with NULLs when there are no targets or the
+    origin has no finite position. Targets without a finite position are left out.
     """
-    tcols = list(target_cols) + ["lon", "lat"]
-    t = targets.select(*[F.col(c).alias(f"t_{c}") for c in tcols])
-    t = t.where(F.col("t_lat").isNotNull() & F.col("t_lon").isNotNull()).distinct()
-    t = t.persist(StorageLevel.MEMORY_AND_DISK)
-    # One small aggregate sizes the search: how many cells of each size are in use.
-    sizes = [360.0 / 2 ** k for k in range(1, 22)]
-    used = [F.approx_count_distinct(F.struct(F.floor(F.col("t_lat") / s), F.floor(F.col("t_lon") / s)))
-            .alias(f"used{k}") for k, s in enumerate(sizes)]
-    ext = t.agg(F.count(F.lit(1)).alias("n"), *used).first()
-    base = origins.select(key, "lat", "lon")
-    if ext["n"] == 0:
-        empty_best = F.struct(F.lit(None).cast("double").alias("distance"),
-                              *[F.lit(None).cast(targets.schema[c].dataType).alias(f"t_{c}")
-                                for c in tcols])
-        return base.select(key, empty_best.alias("best")).select(key, "best.*")
-    if first_cell is None:
-        # Most origins then find an accepted minimum in the first pass among a few
-        # dozen candidates.
-        first_cell = next((s for k, s in enumerate(sizes) if ext["n"] <= 8 * ext[f"used{k}"]),
-                          sizes[-1])
-
-    sphere = metric == "sphere"
-    remaining = base.persist(StorageLevel.MEMORY_AND_DISK)
-    found = []
-    n_wrap = max(1, int(round(360.0 / first_cell)))
-    cell = first_cell
-    while True:
-        if sphere:
-            cell, wrap = 360.0 / n_wrap, n_wrap
-            final = n_wrap <= 2
-        else:
-            wrap, final = None, cell >= 360.0
-        if sphere:
-            t_cells = t.withColumn("cy", F.floor((F.col("t_lat") + 90.0) / cell)) \
-                .withColumn("cx", F.pmod(F.floor((F.col("t_lon") + 180.0) / cell), F.lit(wrap)))
-            oy = F.floor((F.col("lat") + 90.0) / cell)
-            ox = F.floor((F.col("lon") + 180.0) / cell)
-            xs = F.array_distinct(F.transform(F.sequence(ox - 1, ox + 1),
-                                              lambda x: F.pmod(x, F.lit(wrap))))
-        else:
-            t_cells = t.withColumn("cy", F.floor(F.col("t_lat") / cell)) \
-                .withColumn("cx", F.floor(F.col("t_lon") / cell))
-            oy = F.floor(F.col("lat") / cell)
-            ox = F.floor(F.col("lon") / cell)
-            xs = F.sequence(ox - 1, ox + 1)
-        o_cells = remaining.withColumn("cy", F.explode(F.sequence(oy - 1, oy + 1))) \
-            .withColumn("cx", F.explode(xs))
-        cand = o_cells.join(t_cells, ["cy", "cx"])
-        dist = (haversine_km(F.col("lat"), F.col("lon"), F.col("t_lat"), F.col("t_lon")) if sphere
-                else flat_miles(F.col("t_lat"), F.col("t_lon"), F.col("lat"), F.col("lon")))
-        best = cand.groupBy(key, "lat").agg(F.min(F.struct(
-            dist.alias("d"), *[F.col(f"t_{c}") for c in tcols])).alias("best"))
-        bound = _sphere_lower_bound(cell, F.col("lat")) if sphere \
-            else _flat_lower_bound(cell, F.col("lat"))
-        accepted = best if final else best.where(F.col("best.d") < bound)
-        accepted = accepted.select(key, "best").persist(StorageLevel.MEMORY_AND_DISK)
-        found.append(accepted)
-        left = remaining.join(accepted.select(key), key, "left_anti") \
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        n_left = left.count()
-        remaining.unpersist()
-        remaining = left
-        if n_left == 0 or final:
-            break
-        if sphere:
-            n_wrap = max(2, n_wrap // growth)
-        else:
-            cell = cell * growth
-    result = found[0]
-    for part in found[1:]:
-        result = result.unionByName(part)
-    result = materialize(result.select(key, "best.*").withColumnRenamed("d", "distance"))
-    for part in found:
-        part.unpersist()
-    remaining.unpersist()
+    tcols = [*target_cols, "lon", "lat"]
+    t = (targets.select(*[F.col(c).alias(f"t_{c}") for c in tcols])
+         .where(_finite("t_lat", "t_lon")).distinct()
+         .withColumn("t_p", _position(metric, "t_lat", "t_lon"))
+         .persist(StorageLevel.MEMORY_AND_DISK))
+    # A small table sizes the pyramid: how many cells of each level are in use.
+    each = F.explode(F.array(*[F.struct(F.lit(k).alias("level"), _cell(metric, k).alias("cell"))
+                               for k in range(_LEVELS)])).alias("at")
+    used = dict(t.select(each).groupBy("at.level").agg(F.approx_count_distinct("at.cell")).collect())
+    n = t.count()
+    base = origins.select(key, "lat", "lon").distinct()
+    located = _finite("lat", "lon") if n else F.lit(False)
+    nothing = [F.lit(None).cast("double").alias("distance"),
+               *[F.lit(None).cast(t.schema[f"t_{c}"].dataType).alias(f"t_{c}") for c in tcols]]
+    lost = base.where(~F.coalesce(located, F.lit(False))).select(key, *nothing)
+    if not n:
+        t.unpersist()
+        return lost
+
+    leaf = next((k for k in range(_LEVELS) if n <= per_cell * used[k]), _LEVELS - 1)
+    levels = [leaf]
+    while levels[0] > 0 and used[levels[0]] > _TOP_CELLS:
+        levels.insert(0, levels[0] - 1)
+    axes = range(2 if metric == "flat" else 3)
+
+    def cells(level: int) -> DataFrame:
+        return t.groupBy(_cell(metric, level).alias("cell")).agg(
+            F.array(*[F.min(F.col("t_p")[i]) for i in axes]).alias("low"),
+            F.array(*[F.max(F.col("t_p")[i]) for i in axes]).alias("high"),
+            F.min("t_p").alias("one"))
+
+    def near(candidates: DataFrame) -> DataFrame:
+        """Origins with the cells that can hold their nearest target."""
+        o = F.col("p")
+        gap = _length(metric, [F.greatest(F.col("low")[i] - o[i], o[i] - F.col("high")[i], F.lit(0.0))
+                               for i in axes])
+        known = _length(metric, [F.col("one")[i] - o[i] for i in axes])
+        reach = F.min(known).over(Window.partitionBy(key, "lat", "lon"))
+        return (candidates.select(key, "lat", "lon", "p", "cell", gap.alias("gap"),
+                                  reach.alias("reach"))
+                .where(F.col("gap") <= F.col("reach") * (1 + _PAD) + _PAD)
+                .select(key, "lat", "lon", "p", "cell"))
+
+    # The few cells at the top travel as one array, so that no origin is shuffled for them.
+    top = cells(levels[0]).select(F.collect_list(F.struct("cell", "low", "high", "one"))).scalar()
+    found = near(base.where(located).withColumn("p", _position(metric, "lat", "lon"))
+                 .withColumn("top", F.explode(top)).select("*", "top.*"))
+    for level in levels[1:]:
+        finer = cells(level).withColumn("above", F.transform("cell", lambda x: F.floor(x / 4)))
+        found = near(found.withColumnRenamed("cell", "above").join(finer, "above"))
+    distance = (flat_miles(F.col("t_lat"), F.col("t_lon"), F.col("lat"), F.col("lon"))
+                if metric == "flat" else
+                haversine_km(F.col("lat"), F.col("lon"), F.col("t_lat"), F.col("t_lon")))
+    best = (found.join(t.withColumn("cell", _cell(metric, leaf)), "cell")
+            .groupBy(key, "lat", "lon")
+            .agg(F.min(F.struct(distance.alias("distance"), *[f"t_{c}" for c in tcols]))
+                 .alias("best")))
+    result = materialize(best.select(key, "best.*").unionByName(lost))
     t.unpersist()
     return result

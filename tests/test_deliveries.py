@@ -1,5 +1,7 @@
 """Files that jobs deliver, read back, and results that must not depend on odd input."""
 
+import math
+import random
 import xml.etree.ElementTree as ET
 
 import pytest
@@ -60,6 +62,33 @@ def test_nearest_breaks_ties_by_longitude_and_ignores_outliers(spark):
     assert got.t_lon == -74.0 and got.t_lat in (40.6, 40.8)
 
 
+@pytest.mark.parametrize("metric", ["flat", "sphere"])
+def test_every_finite_position_has_its_nearest_target(spark, metric):
+    rng = random.Random(5)
+    near_by = lambda n: [(rng.gauss(40.7, 0.1), rng.gauss(-74, 0.1)) for _ in range(n)]
+    odd = [(0.0, 5000.0), (90.0, 0.0), (-90.0, 10.0), (89.999, 180.0), (0.0, -180.0), (0.0, 179.9),
+           (1e6, -1e6)]
+    targets, places = near_by(600) + odd, near_by(60) + odd + [(10.0, 10.0), (-40.0, 4000.0)]
+    origins = spark.createDataFrame([(k, *p) for k, p in enumerate(places)] +
+                                    [(-1, None, 1.0), (-2, 1.0, math.inf)],
+                                    "block int, lat double, lon double")
+    t = spark.createDataFrame(targets + [(None, 1.0), (math.nan, 1.0)], "lat double, lon double")
+
+    def distance(o, p):
+        if metric == "flat":
+            return math.hypot((p[0] - o[0]) * 68.6864,
+                              (p[1] - o[1]) * 69.1710 * math.cos(math.radians(o[0])))
+        (a, x), (b, y) = (map(math.radians, q) for q in (o, p))
+        h = (math.sin((b - a) / 2) ** 2
+             + math.cos(a) * math.cos(b) * math.sin((y - x) / 2) ** 2)
+        return 2 * 6371.0 * math.asin(math.sqrt(min(max(h, 0.0), 1.0)))
+    got = {r.block: r.distance
+           for r in spatial.nearest(origins, t, "block", metric=metric, per_cell=2).collect()}
+    assert got.pop(-1) is None and got.pop(-2) is None
+    assert got == pytest.approx({k: min(distance(o, p) for p in targets)
+                                 for k, o in enumerate(places)}, rel=1e-9, abs=1e-6)
+
+
 def test_text_behind_a_reply_makes_it_invalid(spark):
     good = '[{"ParameterName": "PM2.5", "AQI": 41}]'
     rows = [(k, "2015-01-01", body, None) for k, body in

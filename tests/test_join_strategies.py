@@ -64,7 +64,7 @@ def test_nearest_joins_and_cell_sizes_agree(spark, inputs):
     nearest = lambda **sizes: normalized(
         S.nearest(blocks, ents, "block", target_cols=("entrance_id",), **sizes).collect())
     want = nearest()
-    assert nearest(first_cell=0.0005) == nearest(first_cell=5.0) == want
+    assert nearest(per_cell=1) == nearest(per_cell=10**6) == want
     with broadcast_up_to(spark, -1):
         assert nearest() == want
 
