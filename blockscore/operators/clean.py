@@ -104,8 +104,8 @@ def quarantine_complaints(complaints: DataFrame) -> DataFrame:
 def filter_air_survey(survey: DataFrame, indicator: int = 662, level: str = "UHF42") -> DataFrame:
     """PM2.5 survey values at one geography level: (area_id, area_name, pm25)."""
     return (survey
-            .where((read_int(F.trim("indicator_id")) == indicator)
-                   & (F.trim("geo_type_name") == level))
+            .where((read_int(strip("indicator_id")) == indicator)
+                   & (strip("geo_type_name") == level))
             .select(read_int("geo_entity_id").alias("area_id"),
                     F.col("geo_entity_name").alias("area_name"),
                     read_double("data_valuemessage").alias("pm25"))

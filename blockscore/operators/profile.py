@@ -1,29 +1,35 @@
 """Column profiles of raw text tables.
 
-All text columns of a table are unpivoted into (column_name, value) rows and
-profiled together in a handful of aggregations, instead of one scan per
-column. The kind of a column comes from its first non-empty value in a given
-order: 'int' for a 32-bit integer, else 'double' for a decimal number, else
-'text'; 'empty' when it has no non-empty value.
+The kind of a column comes from its first non-empty value in a given order:
+'int' for a 32-bit integer, else 'double' for a decimal number, else 'text';
+'empty' when it has no non-empty value. One global aggregation finds the kinds.
+Number columns then need a range only, which never leaves the tasks as values;
+distinct values are shuffled for text columns alone.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blockscore.functions.text import DECIMAL_PATTERN, read_double, read_int
+from blockscore.functions.text import DECIMAL_PATTERN, present, read_double, read_int
 
 SAMPLE_SIZE = 10
 
 
-def _kind(v) -> F.Column:
+def _kind(v) -> Column:
     return (F.when(read_int(v).isNotNull(), F.lit("int"))
             .when(v.rlike(DECIMAL_PATTERN) & read_double(v).isNotNull(), F.lit("double"))
             .otherwise(F.lit("text")))
 
 
+def _unpivot(df: DataFrame, values: dict[str, Column], kind: str) -> DataFrame:
+    """``column_name, value``: one row per row of ``df`` and entry of ``values``."""
+    pairs = F.array(*[F.struct(F.lit(name), value) for name, value in values.items()])
+    return (df.select(F.explode(pairs.cast(f"array<struct<column_name: string, value: {kind}>>"))
+                      .alias("kv")).select("kv.*"))
+
+
 def profile_columns(df: DataFrame, table_name: str, order: list[str],
                     sample: int = SAMPLE_SIZE) -> DataFrame:
     """One row per text column of ``df``.
@@ -33,41 +39,30 @@ def profile_columns(df: DataFrame, table_name: str, order: list[str],
     empty. Columns: table_name, column_name, kind, min, max, max_length,
     n_distinct, values (all distinct values ascending if fewer than
     ``sample``, else ``sample`` of them)."""
-    text_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-    position = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)])
-    long = (df.select(position.alias("pos"),
-                      F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                                   F.coalesce(F.col(c), F.lit("")).alias("value"))
-                                          for c in text_cols])).alias("kv"))
-            .select("kv.column_name", "kv.value", "pos"))
-    # Distinct values per column (a hash aggregation) carry every statistic
-    # but the first value, which comes from one more aggregation over the rows.
-    distinct_values = (long.select("column_name", "value").distinct()
-                       .persist(StorageLevel.MEMORY_AND_DISK))
-    v = F.col("value")
-    nonempty = F.when(F.length(v) > 0, F.struct(F.col("pos"), v.alias("v")))
-    firsts = long.groupBy("column_name").agg(F.min(nonempty).alias("first"))
-    stats = distinct_values.groupBy("column_name").agg(
-        F.min(read_int(v)).alias("min_int"), F.max(read_int(v)).alias("max_int"),
-        F.min(read_double(v)).alias("min_dbl"), F.max(read_double(v)).alias("max_dbl"),
-        F.max(F.length(v)).alias("max_length"),
-        F.count(F.lit(1)).alias("n_distinct")).join(firsts, "column_name")
-    # Keeping the first ``sample`` values per column: Spark applies the limit per
-    # task before the shuffle, so a column with many distinct values is never
-    # gathered in one place.
+    names = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    position = [F.col(c).alias(f"o{i}") for i, c in enumerate(order)]
+    firsts = df.agg(*[F.min(F.when(present(c), F.struct(*position, F.col(c).alias("v"))))
+                      .alias(f"c{i}") for i, c in enumerate(names)])
+    first = [F.col(f"c{i}.v") for i in range(len(names))]
+    kinds = dict(zip(names, firsts.select(*[
+        F.when(v.isNull(), "empty").otherwise(_kind(v)) for v in first]).first()))
+
+    read = {"int": read_int, "double": read_double}
+    numbers = (_unpivot(df, {c: read[k](c).cast("double") for c, k in kinds.items() if k in read},
+                        "double")
+               .groupBy("column_name").agg(F.min("value").alias("min"), F.max("value").alias("max")))
+    texts = _unpivot(df, {c: F.coalesce(c, F.lit("")) for c, k in kinds.items() if k == "text"},
+                     "string").distinct()
+    sizes = texts.groupBy("column_name").agg(F.max(F.length("value")).alias("max_length"),
+                                             F.count(F.lit(1)).alias("n_distinct"))
+    # Spark applies the limit per task before the shuffle, so a column with many distinct
+    # values is never gathered in one place.
     w = Window.partitionBy("column_name").orderBy("value")
-    samples = (distinct_values.withColumn("_rn", F.row_number().over(w))
-               .where(F.col("_rn") <= sample)
+    samples = (texts.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= sample)
                .groupBy("column_name")
                .agg(F.sort_array(F.collect_list("value")).alias("values")))
-    kind = F.when(F.col("first").isNull(), F.lit("empty")).otherwise(_kind(F.col("first.v")))
-    out = stats.join(samples, "column_name").withColumn("kind", kind)
-    is_int, is_dbl, is_text = (F.col("kind") == "int"), (F.col("kind") == "double"), \
-        (F.col("kind") == "text")
-    return out.select(
-        F.lit(table_name).alias("table_name"), "column_name", "kind",
-        F.when(is_int, F.col("min_int").cast("double")).when(is_dbl, F.col("min_dbl")).alias("min"),
-        F.when(is_int, F.col("max_int").cast("double")).when(is_dbl, F.col("max_dbl")).alias("max"),
-        F.when(is_text, F.col("max_length")).cast("int").alias("max_length"),
-        F.when(is_text, F.col("n_distinct")).alias("n_distinct"),
-        F.when(is_text, F.col("values")).alias("values"))
+    columns = df.sparkSession.createDataFrame(list(kinds.items()), "column_name string, kind string")
+    return (columns.join(numbers, "column_name", "left").join(sizes, "column_name", "left")
+            .join(samples, "column_name", "left")
+            .select(F.lit(table_name).alias("table_name"), "column_name", "kind", "min", "max",
+                    "max_length", "n_distinct", "values"))

@@ -1,11 +1,14 @@
 """Worked examples on hand-made rows, sink round trips, the KML map and the
 restartable pipeline. All rows built here are made up for the tests."""
 
+import datetime
 import glob
 import os
+import re
 import tempfile
 import xml.dom.minidom
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,6 +122,60 @@ def test_profile_worked_example(spark):
     assert got["d"]["kind"] == "empty" and got["d"]["min"] is None
 
 
+def test_profile_of_an_empty_table_and_of_odd_numbers(spark):
+    df = spark.createDataFrame([(1, "7", "x"), (2, "2.5", None), (3, "99999999999", "x")],
+                               "t int, a string, b string")
+    a, b = sorted(P.profile_columns(df, "t", ["t"]).collect())
+    assert a[1:] == ("a", "int", 7.0, 7.0, None, None, None)
+    assert b[1:] == ("b", "text", None, None, 1, 2, ["", "x"])
+    none = sorted(P.profile_columns(df.where("false"), "t", ["t"]).collect())
+    assert [r[1:] for r in none] == [(c, "empty", *[None] * 5) for c in "ab"]
+
+
+def test_profiles_match_plain_counts(spark):
+    number = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+    got = {r[:2]: r[2:] for r in jobs.profile_inputs(spark, data_dir("sf0.001")).collect()}
+    seen = 0
+    for table in ("complaints", "valuations"):
+        rows = pq.read_table(f"{data_dir('sf0.001')}/{table}.parquet").to_pylist()
+        for c in (c for c, v in rows[0].items() if c != "received_at"):
+            values = [r[c] or "" for r in rows]
+            filled = [(r["received_at"], r[next(iter(r))], r[c]) for r in rows if r[c]]
+            first = min(filled)[2].strip() if filled else ""
+            numbers = [float(v) for v in values if number.fullmatch(v.strip())]
+            whole = [float(v) for v in values if re.fullmatch(r"[+-]?[0-9]+", v.strip())
+                     and abs(int(v)) < 2 ** 31]
+            kind, of = (("empty", []) if not filled else
+                        ("int", whole) if re.fullmatch(r"[+-]?[0-9]+", first) and abs(int(first)) < 2 ** 31
+                        else ("double", numbers) if number.fullmatch(first) else ("text", []))
+            want = (kind, min(of, default=None), max(of, default=None))
+            want += ((max(map(len, values)), len(set(values))) if kind == "text" else (None, None))
+            assert got[table, c][:5] == want, (table, c)
+            seen += 1
+    assert seen == len(got)
+
+
+def test_service_stream_replaces_replies_across_a_restart(spark, tmp_path):
+    from blockscore.streaming import changelog, service
+    body = lambda aqi: f'[{{"ParameterName": "PM2.5", "AQI": {aqi}}}]'
+    at = lambda day: datetime.datetime(2016, 1, day)
+    files = [[(1, "2015-01-01", body(10), at(2)), (1, "2015-01-02", body(30), at(2)),
+              (None, "2015-01-01", body(5), None), (2, "never", "[]", at(1))],
+             [(1, "2015-01-01", body(50), at(3)), (1, "2015-01-02", body(99), at(1)),
+              (None, "2015-01-01", body(6), None), (2, None, body(7), at(1))]]
+    schema = "zip int, obs_date string, body string, received_at timestamp"
+    for k, rows in enumerate(files):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/feed/{k}")
+        feed = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+                .parquet(f"{tmp_path}/feed"))
+        service.stream_service_pm25(feed, f"{tmp_path}/out", f"{tmp_path}/state").awaitTermination()
+    got = changelog.read_current(spark, f"{tmp_path}/out/years", ["zip", "year"])
+    everything = spark.createDataFrame(sum(files, []), schema)
+    want = A.service_aqi_by_zip_year(A.pm25_from_responses(everything))
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert (1, 2015, 40.0, 2) in set(map(tuple, got.collect()))
+
+
 def test_profile_inputs_sample_is_bounded(spark):
     rows = jobs.profile_inputs(spark, data_dir("sf0.001")).collect()
     for r in rows:
