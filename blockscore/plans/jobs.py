@@ -54,6 +54,7 @@ def malformed_lot_rows(spark, tables_dir, out_dir=None):
     bad = L.malformed_lots(_t(spark, tables_dir).tax_lots)
     if out_dir:
         io.write_table(bad, f"{out_dir}/malformed_lots", fmt="parquet")
+        bad = spark.read.parquet(f"{out_dir}/malformed_lots")
     return bad
 
 
@@ -81,6 +82,7 @@ def merge_blocks(spark, tables_dir, out_dir=None):
     """Blocks: total area, zips and hull centroid."""
     blocks = L.merge_blocks(_t(spark, tables_dir).tax_lots)
     if out_dir:
+        blocks = materialize(blocks)
         io.write_block_table(blocks, f"{out_dir}/blocks")
     return blocks
 
@@ -89,6 +91,7 @@ def block_zip_list(spark, tables_dir, out_dir=None):
     """Distinct zips of all blocks, as sent to the air quality service."""
     zips = L.block_zip_list(merge_blocks(spark, tables_dir))
     if out_dir:
+        zips = materialize(zips)
         io.write_table(zips, f"{out_dir}/zipcodes")
     return zips
 
@@ -159,6 +162,7 @@ def quarantine_complaints(spark, tables_dir, out_dir=None):
     bad = C.quarantine_complaints(_t(spark, tables_dir).complaints)
     if out_dir:
         io.write_table(bad, f"{out_dir}/quarantined_complaints", fmt="parquet")
+        bad = spark.read.parquet(f"{out_dir}/quarantined_complaints")
     return bad
 
 
@@ -319,6 +323,7 @@ def aqi_gaps(spark, tables_dir, out_dir=None):
     """Zip-years whose readings are all missing."""
     gaps = A.aqi_gaps(aqi_by_zip_year(spark, tables_dir))
     if out_dir:
+        gaps = materialize(gaps)
         io.write_table(gaps, f"{out_dir}/aqi_gaps")
     return gaps
 
@@ -699,9 +704,11 @@ def block_summary(spark, tables_dir):
 def profile_inputs(spark, tables_dir, out_dir=None):
     """Profile of every text column of the raw complaints and valuations."""
     t = _t(spark, tables_dir)
-    complaints = P.profile_columns(t.complaints, "complaints", ["received_at", "cmplnt_num"])
-    valuations = P.profile_columns(t.valuations, "valuations", ["received_at", "bble"])
+    profiles = {"complaints": P.profile_columns(t.complaints, "complaints",
+                                                ["received_at", "cmplnt_num"]),
+                "valuations": P.profile_columns(t.valuations, "valuations", ["received_at", "bble"])}
     if out_dir:
-        io.write_table(complaints, f"{out_dir}/profile_complaints", fmt="parquet")
-        io.write_table(valuations, f"{out_dir}/profile_valuations", fmt="parquet")
-    return complaints.unionByName(valuations)
+        for name, profile in profiles.items():
+            io.write_table(profile, f"{out_dir}/profile_{name}", fmt="parquet")
+            profiles[name] = spark.read.parquet(f"{out_dir}/profile_{name}")
+    return profiles["complaints"].unionByName(profiles["valuations"])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blockscore.functions.hull import with_hull_arrow
-from blockscore.operators import air, spatial
+from blockscore.operators import air, clean, crime, spatial
 from blockscore.operators.models import solve_lasso
 from blockscore.plans import deliveries, jobs, pipeline
 from tests.conftest import data_dir
@@ -26,13 +26,27 @@ def test_cleaned_values_are_written_unchanged(spark, tmp_path, job, name):
 
 def test_deliveries_return_their_jobs_rows(spark):
     folder = data_dir("sf0.001")
-    for name in ("aqi_gaps", "quarantine_complaints", "latest_complaints", "block_factors"):
+    for name in ("aqi_gaps", "quarantine_complaints", "latest_complaints", "block_factors",
+                 "merge_blocks", "block_zip_list", "malformed_lot_rows", "profile_inputs"):
         got, want = (getattr(m, name)(spark, folder) for m in (deliveries, jobs))
         key = want.columns[0]
         assert got.select(key).exceptAll(want.select(key)).isEmpty()
         assert got.count() == want.count()
 
 
+def test_latest_crime_counts_each_complaint_once(spark):
+    folder = data_dir("odd")
+    latest = {}
+    for r in spark.read.parquet(f"{folder}/complaints.parquet").collect():
+        if r.cmplnt_num not in latest or r.received_at > latest[r.cmplnt_num].received_at:
+            latest[r.cmplnt_num] = r
+    columns = spark.read.parquet(f"{folder}/complaints.parquet").schema
+    incidents = clean.incidents_from_raw(spark.createDataFrame(list(latest.values()), columns))
+    want = crime.crime_by_block_year(incidents, jobs.merge_blocks(spark, folder))
+    got = jobs.crime_by_block_year_latest(spark, folder)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(got.columns).collect()))
+
+
 def test_map_holds_the_scores_with_four_decimals(spark, tmp_path):
     rows = pipeline.export_score_map(spark, data_dir("sf0.001"), out_dir=str(tmp_path)).collect()
     parts = sorted((tmp_path / "scores_visualization").glob("part-*"))
