@@ -139,6 +139,7 @@ def nearest(origins: DataFrame, targets: DataFrame, key: str, metric: str = "fla
         t.unpersist()
         return lost
 
+    base.persist(StorageLevel.MEMORY_AND_DISK)
     leaf = next((k for k in range(_LEVELS) if n <= per_cell * used[k]), _LEVELS - 1)
     levels = [leaf]
     while levels[0] > 0 and used[levels[0]] > _TOP_CELLS:
@@ -178,5 +179,6 @@ def nearest(origins: DataFrame, targets: DataFrame, key: str, metric: str = "fla
             .agg(F.min(F.struct(distance.alias("distance"), *[f"t_{c}" for c in tcols]))
                  .alias("best")))
     result = materialize(best.select(key, "best.*").unionByName(lost))
+    base.unpersist()
     t.unpersist()
     return result
