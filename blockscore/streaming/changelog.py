@@ -25,6 +25,13 @@ def read_current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
             .select(*keys, *[F.col(f"r.{c}").alias(c) for c in values]))
 
 
+def read_sums(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The sums per key over all batches, for logs whose batches write what they add."""
+    log = spark.read.parquet(path)
+    return log.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in log.columns
+                                    if c not in keys and c != "batch_id"])
+
+
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
     """All rows appended to ``path`` (one folder per batch), without the batch id."""
     return spark.read.parquet(path).drop("batch_id")
