@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,12 +23,20 @@ def flat_miles(lat_p: Column, lon_p: Column, lat_o: Column, lon_o: Column) -> Co
     return F.sqrt(dlat * dlat + dlon * dlon)
 
 
+def flat_miles_between(lat_p: np.ndarray, lon_p: np.ndarray, lat_o: float,
+                       lon_o: float) -> np.ndarray:
+    """``flat_miles`` from one origin to arrays of points."""
+    dlat = (lat_p - lat_o) * MILES_PER_DEG_LAT
+    dlon = (lon_p - lon_o) * math.cos(math.radians(lat_o)) * MILES_PER_DEG_LON
+    return np.sqrt(dlat * dlat + dlon * dlon)
+
+
 def box_half_height(miles: float) -> float:
     """Half height in degrees of latitude of a box of half size ``miles``."""
     return miles / MILES_PER_DEG_LAT
 
 
-def box_half_width(miles: float, lat_o: Column) -> Column:
+def box_half_width(miles: float | Column, lat_o: Column) -> Column:
     """Half width in degrees of longitude at the origin's latitude."""
     return F.lit(miles) / (F.lit(MILES_PER_DEG_LON) * F.cos(F.radians(lat_o)))
 
@@ -43,6 +52,15 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     return F.lit(2.0 * radius_km) * F.asin(F.sqrt(a))
 
 
+def haversine_km_between(lat_o: float, lon_o: float, lat_p: np.ndarray, lon_p: np.ndarray,
+                         radius_km: float = EARTH_RADIUS_KM) -> np.ndarray:
+    """``haversine_km`` from one origin to arrays of points."""
+    p1, p2 = math.radians(lat_o), np.radians(lat_p)
+    dlmb = np.radians(lon_p) - math.radians(lon_o)
+    a = np.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * np.cos(p2) * np.sin(dlmb / 2) ** 2
+    return 2.0 * radius_km * np.arcsin(np.sqrt(np.clip(a, 0.0, 1.0)))
+
+
 def cap_half_height_deg(km: float, radius_km: float = EARTH_RADIUS_KM) -> float:
     """Degrees of latitude spanned by a spherical cap of radius ``km``."""
     return math.degrees(min(km / radius_km, math.pi))

@@ -8,17 +8,23 @@ whose box holds it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from blockscore.functions.geo import (box_half_height, box_half_width, cap_half_height_deg,
-                                      cap_half_width_deg, flat_miles, haversine_km)
+from blockscore.functions.geo import (MILES_PER_DEG_LAT, box_half_height, box_half_width,
+                                      cap_half_height_deg, cap_half_width_deg, flat_miles_between,
+                                      haversine_km_between)
 from blockscore.functions.text import borough_of_block, strip
 from blockscore.operators import spatial as S
 
 DEFAULT_RADIUS_MILES = 0.5
-# Buckets a grid cell's incidents are spread over when every pair must be output.
-SALTS = 16
+# Incidents of a grid cell that are compared with its boxes in one task.
+SLICE = 200_000
 CATEGORY_NAMES = {1: "MISDEMEANOR", 2: "VIOLATION", 3: "FELONY"}
 
 
@@ -27,11 +33,6 @@ def _block_origins(blocks: DataFrame) -> DataFrame:
         .where(F.col("b_lat").isNotNull() & F.col("b_lon").isNotNull())
 
 
-def in_box(radius: float, lat: Column, lon: Column, b_lat: Column, b_lon: Column) -> Column:
-    return ((F.abs(lat - b_lat) <= F.lit(radius) / F.lit(68.6864))
-            & (F.abs(lon - b_lon) <= box_half_width(radius, b_lat)))
-
-
 def box_cells(blocks: DataFrame, radius: float) -> tuple[DataFrame, float]:
     """The grid cells that each block's box of ``radius`` touches, and their size."""
     half_h = box_half_height(radius)
@@ -41,55 +42,105 @@ def box_cells(blocks: DataFrame, radius: float) -> tuple[DataFrame, float]:
     return cells, 2.0 * half_h
 
 
-def spread_candidates(points: DataFrame, blocks: DataFrame, radius: float,
-                      salt: Column) -> DataFrame:
-    """Candidate (point, block) pairs when each point must be kept.
-
-    A cell's points go to ``SALTS`` buckets by ``salt`` and its blocks to all of them, so
-    a coordinate shared by very many points is split across tasks."""
-    cells, cell = box_cells(blocks, radius)
-    cells = cells.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    spread = S.point_cells(points, cell).withColumn("salt", F.pmod(salt, F.lit(SALTS)))
-    return spread.join(cells, ["cy", "cx", "salt"]).drop("cy", "cx", "salt")
-
-
-def _box_candidates(incidents: DataFrame, blocks: DataFrame, radius: float,
-                    by: list[str]) -> DataFrame:
-    """Candidate (position, block) pairs with the number ``n`` of incidents that share the
-    position and the columns ``by``: a hot coordinate is one row before anything is joined."""
-    cells, cell = box_cells(blocks, radius)
-    positions = incidents.groupBy("lat", "lon", *by).agg(F.count(F.lit(1)).alias("n"))
-    return S.grid_candidates(cells, positions, cell)
+def _meet(points: DataFrame, boxes: DataFrame, cell: float,
+          wrap_cells: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Place points, and boxes of ``half_h`` and ``half_w``, in the grid cells where they meet.
+
+    A cell with more than ``SLICE`` points is cut into slices, each with all of the cell's
+    boxes, so that no task gets a crowded cell or coordinate whole."""
+    placed = S.point_cells(points, cell, wrap_cells=wrap_cells)
+    slices = placed.groupBy("cy", "cx").agg(F.ceil(F.count(F.lit(1)) / SLICE).alias("slices"))
+    number = F.pmod(F.xxhash64(*points.columns), F.col("slices"))
+    cells = S.cover_cells(boxes, F.col("half_h"), F.col("half_w"), cell, lat="b_lat", lon="b_lon",
+                          wrap_cells=wrap_cells)
+    numbers = F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1)
+    return (placed.join(slices, ["cy", "cx"]).withColumn("slice", number).drop("slices"),
+            cells.join(slices, ["cy", "cx"]).withColumn("slice", F.explode(numbers)).drop("slices"))
+
+
+def _boxes(blocks: DataFrame, radii: tuple[float, ...]) -> DataFrame:
+    """A box around every block for each of ``radii``, with half its height and width."""
+    radius = F.col("radius")
+    return (_block_origins(blocks)
+            .withColumn("radius", F.explode(F.array(*[F.lit(float(r)) for r in radii])))
+            .withColumn("half_h", radius / F.lit(MILES_PER_DEG_LAT))
+            .withColumn("half_w", box_half_width(radius, F.col("b_lat"))))
+
+
+def _held_by_box(lat: np.ndarray, lon: np.ndarray, box) -> np.ndarray:
+    return (np.abs(lat - box.b_lat) <= box.half_h) & (np.abs(lon - box.b_lon) <= box.half_w)
+
+
+def _sums_within(points: DataFrame, boxes: DataFrame, cell: float, keys: list[str],
+                 by: list[str], within: Callable = _held_by_box,
+                 wrap_cells: int | None = None) -> DataFrame:
+    """Sum of the points' ``n`` for ``keys`` of the boxes and ``by`` of the points in them.
+
+    In a grid cell of size ``cell`` the points are sorted by latitude, and each box tests
+    only those at its height, so that pairs never become rows."""
+    placed, copies = _meet(points, boxes, cell, wrap_cells)
+    cut = placed.select("cy", "cx", "slice", "lat", "lon", *by, "n")
+
+    def sums(held: pd.DataFrame, around: pd.DataFrame) -> pd.DataFrame:
+        if held.empty or around.empty:
+            return pd.DataFrame(columns=[*keys, *by, "n"])
+        held = held.sort_values("lat")
+        groups = held[by].drop_duplicates()
+        code = (held.groupby(by, sort=False).ngroup().to_numpy() if by
+                else np.zeros(len(held), dtype=int))
+        lat, lon, n = (held[c].to_numpy() for c in ("lat", "lon", "n"))
+        first = lat.searchsorted(around["b_lat"] - around["half_h"] - S.PAD)
+        last = lat.searchsorted(around["b_lat"] + around["half_h"] + S.PAD, "right")
+        totals = np.zeros((len(around), len(groups) if by else 1))
+        for i, box in enumerate(around.itertuples()):
+            level = slice(first[i], last[i])
+            hit = within(lat[level], lon[level], box)
+            totals[i] = np.bincount(code[level][hit], n[level][hit], totals.shape[1])
+        row, group = totals.nonzero()
+        out = around[keys].iloc[row].reset_index(drop=True)
+        for c in by:
+            out[c] = groups[c].to_numpy()[group]
+        return out.assign(n=totals[row, group].astype("int64"))
+
+    schema = T.StructType([*[boxes.schema[k] for k in keys], *[points.schema[c] for c in by],
+                           T.StructField("n", T.LongType())])
+    parts = (cut.groupBy("cy", "cx", "slice").cogroup(copies.groupBy("cy", "cx", "slice"))
+             .applyInPandas(sums, schema))
+    return parts.groupBy(*keys, *by).agg(F.sum("n").alias("n"))
+
+
+def _sums_by_block(incidents: DataFrame, blocks: DataFrame, radius: float, by: list[str],
+                   n: Column, within: Callable = _held_by_box) -> DataFrame:
+    """Sum of ``n`` over the incidents within the box of each block, per ``by``."""
+    return _sums_within(incidents.withColumn("n", n), _boxes(blocks, (radius,)),
+                        2.0 * box_half_height(radius), ["block"], by, within)
 
 
 def complaint_block_pairs(incidents: DataFrame, blocks: DataFrame,
                           radius: float = DEFAULT_RADIUS_MILES) -> DataFrame:
     """Every (incident row, block) whose box holds the incident: block, cmplnt_num, year, weight."""
-    cand = spread_candidates(incidents.select("cmplnt_num", "year", "weight", "lat", "lon"),
-                             blocks, radius, F.monotonically_increasing_id())
-    return (cand.where(in_box(radius, F.col("lat"), F.col("lon"), F.col("b_lat"), F.col("b_lon")))
+    placed, copies = _meet(incidents.select("cmplnt_num", "year", "weight", "lat", "lon"),
+                           _boxes(blocks, (radius,)), 2.0 * box_half_height(radius))
+    return (placed.join(copies, ["cy", "cx", "slice"])
+            .where((F.abs(F.col("lat") - F.col("b_lat")) <= F.col("half_h"))
+                   & (F.abs(F.col("lon") - F.col("b_lon")) <= F.col("half_w")))
             .select("block", "cmplnt_num", "year", "weight"))
 
 
 def crime_by_block_category(incidents: DataFrame, blocks: DataFrame,
                             radius: float = DEFAULT_RADIUS_MILES) -> DataFrame:
     """Incident count and weight per (block, year, category) within the box."""
-    cand = _box_candidates(incidents, blocks, radius, by=["year", "weight"])
+    counts = _sums_by_block(incidents, blocks, radius, ["year", "weight"], F.lit(1))
     names = F.create_map(*[x for k, v in CATEGORY_NAMES.items() for x in (F.lit(k), F.lit(v))])
-    return (cand.where(in_box(radius, F.col("lat"), F.col("lon"), F.col("b_lat"), F.col("b_lon")))
-            .groupBy("block", "year", "weight")
-            .agg(F.sum("n").alias("incidents"))
-            .select("block", "year", F.element_at(names, F.col("weight")).alias("category"),
-                    "incidents", (F.col("incidents") * F.col("weight")).alias("total")))
+    return counts.select("block", "year", F.element_at(names, F.col("weight")).alias("category"),
+                         F.col("n").alias("incidents"), (F.col("n") * F.col("weight")).alias("total"))
 
 
 def crime_by_block_year(incidents: DataFrame, blocks: DataFrame,
                         radius: float = DEFAULT_RADIUS_MILES) -> DataFrame:
     """Sum of incident weights per (block, year) within the box around each block."""
-    cand = _box_candidates(incidents, blocks, radius, by=["year", "weight"])
-    return (cand.where(in_box(radius, F.col("lat"), F.col("lon"), F.col("b_lat"), F.col("b_lon")))
-            .groupBy("block", "year")
-            .agg(F.sum(F.col("weight") * F.col("n")).cast("bigint").alias("total")))
+    return (_sums_by_block(incidents, blocks, radius, ["year"], F.col("weight"))
+            .withColumnRenamed("n", "total"))
 
 
 def crime_by_block_hour(incidents: DataFrame, blocks: DataFrame,
@@ -97,36 +148,28 @@ def crime_by_block_hour(incidents: DataFrame, blocks: DataFrame,
     """Incident count and weight per (block, hour of occurrence) within the box.
 
     ``incidents`` carry an ``hour`` column (0-23)."""
-    cand = _box_candidates(incidents.where(F.col("hour").isNotNull()), blocks, radius,
-                           by=["hour", "weight"])
-    return (cand.where(in_box(radius, F.col("lat"), F.col("lon"), F.col("b_lat"), F.col("b_lon")))
-            .groupBy("block", "hour")
+    counts = _sums_by_block(incidents.where(F.col("hour").isNotNull()), blocks, radius,
+                            ["hour", "weight"], F.lit(1))
+    return (counts.groupBy("block", "hour")
             .agg(F.sum("n").alias("incidents"),
                  F.sum(F.col("weight") * F.col("n")).cast("bigint").alias("total")))
 
 
 def crime_radius_sweep(incidents: DataFrame, blocks: DataFrame,
                        radii: tuple[float, ...] = (0.25, 0.5, 1.0)) -> DataFrame:
-    """crime_by_block_year for several radii from one grid join at the largest radius."""
-    widest = max(radii)
-    cand = _box_candidates(incidents, blocks, widest, by=["year", "weight"])
-    matched = F.filter(F.array(*[F.lit(float(r)) for r in radii]),
-                       lambda r: (F.abs(F.col("lat") - F.col("b_lat")) <= r / F.lit(68.6864))
-                       & (F.abs(F.col("lon") - F.col("b_lon"))
-                          <= r / (F.lit(69.1710) * F.cos(F.radians(F.col("b_lat"))))))
-    return (cand.select("block", "year", "weight", "n", F.explode(matched).alias("radius"))
-            .groupBy("radius", "block", "year")
-            .agg(F.sum(F.col("weight") * F.col("n")).cast("bigint").alias("total")))
+    """crime_by_block_year for several radii from one pass over the incidents."""
+    sums = _sums_within(incidents.withColumn("n", F.col("weight")), _boxes(blocks, radii),
+                        2.0 * box_half_height(max(radii)), ["radius", "block"], ["year"])
+    return sums.withColumnRenamed("n", "total")
 
 
 def crime_within_circle(incidents: DataFrame, blocks: DataFrame,
                         radius: float = DEFAULT_RADIUS_MILES) -> DataFrame:
     """Weights per (block, year) of incidents within ``radius`` flat miles of the centroid."""
-    cand = _box_candidates(incidents, blocks, radius, by=["year", "weight"])
-    d = flat_miles(F.col("lat"), F.col("lon"), F.col("b_lat"), F.col("b_lon"))
-    return (cand.where(d <= radius)
-            .groupBy("block", "year")
-            .agg(F.sum(F.col("weight") * F.col("n")).cast("bigint").alias("total")))
+    def within(lat, lon, box):
+        return flat_miles_between(lat, lon, box.b_lat, box.b_lon) <= radius
+    return (_sums_by_block(incidents, blocks, radius, ["year"], F.col("weight"), within)
+            .withColumnRenamed("n", "total"))
 
 
 def count_within_km(points: DataFrame, blocks: DataFrame, km: float = 1.0) -> DataFrame:
@@ -134,15 +177,14 @@ def count_within_km(points: DataFrame, blocks: DataFrame, km: float = 1.0) -> Da
 
     The search box spans the spherical cap (wider in longitude away from the
     equator) and wraps at +-180 degrees."""
+    def within(lat, lon, box):
+        return haversine_km_between(box.b_lat, box.b_lon, lat, lon) <= km
     half_h = cap_half_height_deg(km)
     cell, n_wrap = S.wrap_cell_count(max(2.0 * half_h, 1e-6))
-    origins = _block_origins(blocks)
-    cells = S.cover_cells(origins, F.lit(half_h), cap_half_width_deg(km, F.col("b_lat")), cell,
-                          lat="b_lat", lon="b_lon", wrap_cells=n_wrap)
-    positions = points.groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("n"))
-    cand = S.grid_candidates(cells, positions, cell, wrap_cells=n_wrap)
-    d = haversine_km(F.col("b_lat"), F.col("b_lon"), F.col("lat"), F.col("lon"))
-    counts = cand.where(d <= km).groupBy("block").agg(F.sum("n").alias("n"))
+    boxes = (_block_origins(blocks).withColumn("half_h", F.lit(half_h))
+             .withColumn("half_w", cap_half_width_deg(km, F.col("b_lat"))))
+    counts = _sums_within(points.withColumn("n", F.lit(1)), boxes, cell, ["block"], [], within,
+                          wrap_cells=n_wrap)
     return (blocks.select("block").join(counts, "block", "left")
             .select("block", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
 

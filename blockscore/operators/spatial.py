@@ -25,7 +25,7 @@ from blockscore.functions.geo import (EARTH_RADIUS_KM, MILES_PER_DEG_LAT, MILES_
 from blockscore.session import materialize
 
 # Small slack added around every search box so rounding cannot lose a cell.
-_PAD = 1e-9
+PAD = 1e-9
 
 
 def point_cells(points: DataFrame, cell: float, lat: str = "lat", lon: str = "lon",
@@ -41,16 +41,16 @@ def cover_cells(origins: DataFrame, half_h: Column, half_w: Column, cell: float,
                 lat: str = "lat", lon: str = "lon", wrap_cells: int | None = None) -> DataFrame:
     """Expand each origin to every cell touched by its box lat +- half_h, lon +- half_w."""
     la, lo = F.col(lat), F.col(lon)
-    ys = F.sequence(F.floor((la - half_h - _PAD) / cell), F.floor((la + half_h + _PAD) / cell))
+    ys = F.sequence(F.floor((la - half_h - PAD) / cell), F.floor((la + half_h + PAD) / cell))
     if wrap_cells:
         shifted = lo + F.lit(180.0)
-        xs = F.sequence(F.floor((shifted - half_w - _PAD) / cell),
-                        F.floor((shifted + half_w + _PAD) / cell))
+        xs = F.sequence(F.floor((shifted - half_w - PAD) / cell),
+                        F.floor((shifted + half_w + PAD) / cell))
         xs = F.array_distinct(F.transform(xs, lambda x: F.pmod(x, F.lit(wrap_cells))))
         xs = F.when(half_w >= 180.0, F.sequence(F.lit(0).cast("bigint"),
                                                  F.lit(wrap_cells - 1).cast("bigint"))).otherwise(xs)
     else:
-        xs = F.sequence(F.floor((lo - half_w - _PAD) / cell), F.floor((lo + half_w + _PAD) / cell))
+        xs = F.sequence(F.floor((lo - half_w - PAD) / cell), F.floor((lo + half_w + PAD) / cell))
     return (origins.withColumn("cy", F.explode(ys)).withColumn("cx", F.explode(xs)))
 
 
@@ -161,7 +161,7 @@ def nearest(origins: DataFrame, targets: DataFrame, key: str, metric: str = "fla
         reach = F.min(known).over(Window.partitionBy(key, "lat", "lon"))
         return (candidates.select(key, "lat", "lon", "p", "cell", gap.alias("gap"),
                                   reach.alias("reach"))
-                .where(F.col("gap") <= F.col("reach") * (1 + _PAD) + _PAD)
+                .where(F.col("gap") <= F.col("reach") * (1 + PAD) + PAD)
                 .select(key, "lat", "lon", "p", "cell"))
 
     # The few cells at the top travel as one array, so that no origin is shuffled for them.
