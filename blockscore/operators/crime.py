@@ -119,8 +119,9 @@ def _sums_by_block(incidents: DataFrame, blocks: DataFrame, radius: float, by: l
 def complaint_block_pairs(incidents: DataFrame, blocks: DataFrame,
                           radius: float = DEFAULT_RADIUS_MILES) -> DataFrame:
     """Every (incident row, block) whose box holds the incident: block, cmplnt_num, year, weight."""
+    # With a quarter of the box's height as cell size, most candidates are in the box.
     placed, copies = _meet(incidents.select("cmplnt_num", "year", "weight", "lat", "lon"),
-                           _boxes(blocks, (radius,)), 2.0 * box_half_height(radius))
+                           _boxes(blocks, (radius,)), box_half_height(radius) / 2)
     return (placed.join(copies, ["cy", "cx", "slice"])
             .where((F.abs(F.col("lat") - F.col("b_lat")) <= F.col("half_h"))
                    & (F.abs(F.col("lon") - F.col("b_lon")) <= F.col("half_w")))
