@@ -23,11 +23,11 @@ def flat_miles(lat_p: Column, lon_p: Column, lat_o: Column, lon_o: Column) -> Co
     return F.sqrt(dlat * dlat + dlon * dlon)
 
 
-def flat_miles_between(lat_p: np.ndarray, lon_p: np.ndarray, lat_o: float,
-                       lon_o: float) -> np.ndarray:
-    """``flat_miles`` from one origin to arrays of points."""
+def flat_miles_between(lat_p: np.ndarray, lon_p: np.ndarray, lat_o: np.ndarray,
+                       lon_o: np.ndarray) -> np.ndarray:
+    """``flat_miles`` over arrays of points and origins."""
     dlat = (lat_p - lat_o) * MILES_PER_DEG_LAT
-    dlon = (lon_p - lon_o) * math.cos(math.radians(lat_o)) * MILES_PER_DEG_LON
+    dlon = (lon_p - lon_o) * np.cos(np.radians(lat_o)) * MILES_PER_DEG_LON
     return np.sqrt(dlat * dlat + dlon * dlon)
 
 
@@ -52,12 +52,12 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     return F.lit(2.0 * radius_km) * F.asin(F.sqrt(a))
 
 
-def haversine_km_between(lat_o: float, lon_o: float, lat_p: np.ndarray, lon_p: np.ndarray,
-                         radius_km: float = EARTH_RADIUS_KM) -> np.ndarray:
-    """``haversine_km`` from one origin to arrays of points."""
-    p1, p2 = math.radians(lat_o), np.radians(lat_p)
-    dlmb = np.radians(lon_p) - math.radians(lon_o)
-    a = np.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * np.cos(p2) * np.sin(dlmb / 2) ** 2
+def haversine_km_between(lat_o: np.ndarray, lon_o: np.ndarray, lat_p: np.ndarray,
+                         lon_p: np.ndarray, radius_km: float = EARTH_RADIUS_KM) -> np.ndarray:
+    """``haversine_km`` over arrays of origins and points."""
+    p1, p2 = np.radians(lat_o), np.radians(lat_p)
+    dlmb = np.radians(lon_p) - np.radians(lon_o)
+    a = np.sin((p2 - p1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(dlmb / 2) ** 2
     return 2.0 * radius_km * np.arcsin(np.sqrt(np.clip(a, 0.0, 1.0)))
 
 

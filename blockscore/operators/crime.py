@@ -8,7 +8,7 @@ whose box holds it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
 
 import numpy as np
 import pandas as pd
@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blockscore.functions.geo import (MILES_PER_DEG_LAT, box_half_height, box_half_width,
+from blockscore.functions.areas import Excess, sums_in_areas
+from blockscore.functions.geo import (EARTH_RADIUS_KM, MILES_PER_DEG_LAT, MILES_PER_DEG_LON,
+                                      box_half_height, box_half_width,
                                       cap_half_height_deg, cap_half_width_deg, flat_miles_between,
                                       haversine_km_between)
 from blockscore.functions.text import borough_of_block, strip
@@ -67,35 +69,32 @@ def _boxes(blocks: DataFrame, radii: tuple[float, ...]) -> DataFrame:
             .withColumn("half_w", box_half_width(radius, F.col("b_lat"))))
 
 
-def _held_by_box(lat: np.ndarray, lon: np.ndarray, box) -> np.ndarray:
-    return (np.abs(lat - box.b_lat) <= box.half_h) & (np.abs(lon - box.b_lon) <= box.half_w)
+def _out_of_box(lat: np.ndarray, lon: np.ndarray, box: dict[str, np.ndarray]) -> np.ndarray:
+    return np.maximum(np.abs(lat - box["b_lat"]) - box["half_h"],
+                      np.abs(lon - box["b_lon"]) - box["half_w"])
 
 
 def _sums_within(points: DataFrame, boxes: DataFrame, cell: float, keys: list[str],
-                 by: list[str], within: Callable = _held_by_box,
+                 by: list[str], excess: Excess = _out_of_box, per_degree: float = 1.0,
                  wrap_cells: int | None = None) -> DataFrame:
     """Sum of the points' ``n`` for ``keys`` of the boxes and ``by`` of the points in them.
 
-    In a grid cell of size ``cell`` the points are sorted by latitude, and each box tests
-    only those at its height, so that pairs never become rows."""
+    Where boxes and points meet in a grid cell of size ``cell``, whole parts of the cell are
+    added at once (see ``functions.areas``), so that pairs never become rows and the work
+    doesn't grow with their number. ``excess`` and ``per_degree`` describe other shapes that
+    lie in the boxes."""
     placed, copies = _meet(points, boxes, cell, wrap_cells)
     cut = placed.select("cy", "cx", "slice", "lat", "lon", *by, "n")
 
     def sums(held: pd.DataFrame, around: pd.DataFrame) -> pd.DataFrame:
         if held.empty or around.empty:
             return pd.DataFrame(columns=[*keys, *by, "n"])
-        held = held.sort_values("lat")
         groups = held[by].drop_duplicates()
         code = (held.groupby(by, sort=False).ngroup().to_numpy() if by
                 else np.zeros(len(held), dtype=int))
-        lat, lon, n = (held[c].to_numpy() for c in ("lat", "lon", "n"))
-        first = lat.searchsorted(around["b_lat"] - around["half_h"] - S.PAD)
-        last = lat.searchsorted(around["b_lat"] + around["half_h"] + S.PAD, "right")
-        totals = np.zeros((len(around), len(groups) if by else 1))
-        for i, box in enumerate(around.itertuples()):
-            level = slice(first[i], last[i])
-            hit = within(lat[level], lon[level], box)
-            totals[i] = np.bincount(code[level][hit], n[level][hit], totals.shape[1])
+        areas = {c: around[c].to_numpy() for c in ("b_lat", "b_lon", "half_h", "half_w")}
+        totals = sums_in_areas(*(held[c].to_numpy() for c in ("lat", "lon", "n")), code,
+                               len(groups) if by else 1, areas, excess, per_degree)
         row, group = totals.nonzero()
         out = around[keys].iloc[row].reset_index(drop=True)
         for c in by:
@@ -110,10 +109,10 @@ def _sums_within(points: DataFrame, boxes: DataFrame, cell: float, keys: list[st
 
 
 def _sums_by_block(incidents: DataFrame, blocks: DataFrame, radius: float, by: list[str],
-                   n: Column, within: Callable = _held_by_box) -> DataFrame:
+                   n: Column, excess: Excess = _out_of_box, per_degree: float = 1.0) -> DataFrame:
     """Sum of ``n`` over the incidents within the box of each block, per ``by``."""
     return _sums_within(incidents.withColumn("n", n), _boxes(blocks, (radius,)),
-                        2.0 * box_half_height(radius), ["block"], by, within)
+                        2.0 * box_half_height(radius), ["block"], by, excess, per_degree)
 
 
 def complaint_block_pairs(incidents: DataFrame, blocks: DataFrame,
@@ -167,9 +166,11 @@ def crime_radius_sweep(incidents: DataFrame, blocks: DataFrame,
 def crime_within_circle(incidents: DataFrame, blocks: DataFrame,
                         radius: float = DEFAULT_RADIUS_MILES) -> DataFrame:
     """Weights per (block, year) of incidents within ``radius`` flat miles of the centroid."""
-    def within(lat, lon, box):
-        return flat_miles_between(lat, lon, box.b_lat, box.b_lon) <= radius
-    return (_sums_by_block(incidents, blocks, radius, ["year"], F.col("weight"), within)
+    def excess(lat, lon, box):
+        return flat_miles_between(lat, lon, box["b_lat"], box["b_lon"]) - radius
+    # A degree is longest along the equator; the diagonal of a square is less than 1.5 sides.
+    return (_sums_by_block(incidents, blocks, radius, ["year"], F.col("weight"), excess,
+                           1.5 * MILES_PER_DEG_LON)
             .withColumnRenamed("n", "total"))
 
 
@@ -178,14 +179,14 @@ def count_within_km(points: DataFrame, blocks: DataFrame, km: float = 1.0) -> Da
 
     The search box spans the spherical cap (wider in longitude away from the
     equator) and wraps at +-180 degrees."""
-    def within(lat, lon, box):
-        return haversine_km_between(box.b_lat, box.b_lon, lat, lon) <= km
+    def excess(lat, lon, box):
+        return haversine_km_between(box["b_lat"], box["b_lon"], lat, lon) - km
     half_h = cap_half_height_deg(km)
     cell, n_wrap = S.wrap_cell_count(max(2.0 * half_h, 1e-6))
     boxes = (_block_origins(blocks).withColumn("half_h", F.lit(half_h))
              .withColumn("half_w", cap_half_width_deg(km, F.col("b_lat"))))
-    counts = _sums_within(points.withColumn("n", F.lit(1)), boxes, cell, ["block"], [], within,
-                          wrap_cells=n_wrap)
+    counts = _sums_within(points.withColumn("n", F.lit(1)), boxes, cell, ["block"], [], excess,
+                          1.5 * math.radians(EARTH_RADIUS_KM), wrap_cells=n_wrap)
     return (blocks.select("block").join(counts, "block", "left")
             .select("block", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
 

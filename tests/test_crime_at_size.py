@@ -1,8 +1,11 @@
 """Crime totals of crowded cells, of a stream's batches, and blocks that are worked out once."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from blockscore.functions.areas import sums_in_areas
+from blockscore.functions.geo import flat_miles_between
 from blockscore.operators import crime as K
 from blockscore.operators import lots as L
 from blockscore.sources.tables import SCHEMAS
@@ -34,6 +37,33 @@ def test_slices_of_a_crowded_cell_add_up(monkeypatch, blocks, incidents, op):
     assert normalized(op(incidents, blocks).collect()) == whole
 
 
+def _boxes_by_hand(lat, lon, area):
+    return np.maximum(np.abs(lat - area["b_lat"]) - 0.01, np.abs(lon - area["b_lon"]) - 0.02)
+
+
+def _circles_by_hand(lat, lon, area):
+    return flat_miles_between(lat, lon, area["b_lat"], area["b_lon"]) - 0.7
+
+
+@pytest.mark.parametrize("excess, per_degree", [(_boxes_by_hand, 1.0), (_circles_by_hand, 104.0)])
+def test_sums_look_at_few_of_the_points_around(excess, per_degree):
+    rng = np.random.default_rng(5)
+    lat, lon = 40 + rng.random(40_000).round(3) / 20, -74 + rng.random(40_000).round(3) / 20
+    n, group = rng.integers(1, 4, 40_000), rng.integers(0, 70, 40_000)
+    areas = {"b_lat": 40 + rng.random(30) / 20, "b_lon": -74 + rng.random(30) / 20}
+    tested = []
+
+    def counted(*args):
+        out = excess(*args)
+        tested.append(out.size)
+        return out
+    sums = sums_in_areas(lat, lon, n, group, 70, areas, counted, per_degree)
+    for i in range(30):
+        held = excess(lat, lon, {k: v[i] for k, v in areas.items()}) <= 0
+        assert (sums[i] == np.bincount(group[held], n[held], 70)).all()
+    assert sum(tested) < 30 * 40_000 / 4
+
+
 def test_centroids_are_not_worked_out_again_where_they_are_used(spark):
     lots = spark.createDataFrame([("1000010001", "1", 5, 10001, "(0,0)(2,0)(2,2)(0,2)")],
                                  SCHEMAS["tax_lots"])
