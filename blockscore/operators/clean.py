@@ -72,7 +72,11 @@ def weight_incidents(cleaned: DataFrame, keep: list[str] | None = None) -> DataF
 
     Rows whose year, category or position does not parse are dropped."""
     keep = keep or []
-    return (cleaned.select("cmplnt_num", *_incident_columns(), *keep)
+    # Exploding one element reads each text once. As expressions, the numbers would be read again
+    # wherever a filter or a later step uses them.
+    incident = F.explode(F.array(F.struct(*_incident_columns()))).alias("incident")
+    return (cleaned.select("cmplnt_num", incident, *keep)
+            .select("cmplnt_num", "incident.*", *keep)
             .where(F.col("year").isNotNull() & F.col("weight").isNotNull()
                    & F.col("lat").isNotNull() & F.col("lon").isNotNull()))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from blockscore.functions.areas import sums_in_areas
 from blockscore.functions.geo import flat_miles_between
+from blockscore.operators import clean as C
 from blockscore.operators import crime as K
 from blockscore.operators import lots as L
 from blockscore.sources.tables import SCHEMAS
@@ -74,13 +75,35 @@ def test_centroids_are_not_worked_out_again_where_they_are_used(spark):
     assert made.select("lon", "lat").first() == (1.0, 1.0)
 
 
+def _complaint(number, category):
+    # A complaint made up for these tests.
+    return dict.fromkeys(SCHEMAS["complaints"].names) | {
+        "cmplnt_num": number, "rpt_dt": "01/02/2015", "ky_cd": "101", "law_cat_cd": category,
+        "boro_nm": "BRONX", "addr_pct_cd": "40", "latitude": "40.7", "longitude": "-74.0"}
+
+
+def test_texts_of_incidents_are_read_once(spark):
+    raw = spark.createDataFrame([_complaint("1", "FELONY")], SCHEMAS["complaints"])
+    made = C.incidents_from_raw(raw)
+    used = made.select(F.floor(F.col("lat") * F.col("lat")), F.col("lat") + F.col("lon"))
+    reads = [df._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") for df in (made, used)]
+    assert reads == [3, 3]
+    assert [tuple(r) for r in made.collect()] == [("1", 2015, 3, 40.7, -74.0)]
+
+
+def test_streams_leave_out_columns_that_they_do_not_need(spark, tmp_path):
+    spark.createDataFrame([_complaint("1", "FELONY"), _complaint("2", "none")], SCHEMAS["complaints"]) \
+        .write.parquet(f"{tmp_path}/in")
+    source = spark.readStream.schema(SCHEMAS["complaints"]).parquet(f"{tmp_path}/in") \
+        .withColumn("ofns_desc", F.raise_error(F.lit("read in vain")).cast("string"))
+    complaints.stream_clean_complaints(source, f"{tmp_path}/out", f"{tmp_path}/ck").awaitTermination()
+    assert [r.cmplnt_num for r in spark.read.parquet(f"{tmp_path}/out/incidents").collect()] == ["1"]
+    assert [r.reason for r in spark.read.parquet(f"{tmp_path}/out/quarantine").collect()] == ["bad_category"]
+
+
 def test_stream_batches_write_what_they_add(spark, blocks, tmp_path):
     def arrive(number, category):
-        # A complaint made up for this test.
-        row = dict.fromkeys(SCHEMAS["complaints"].names) | {
-            "cmplnt_num": number, "rpt_dt": "01/02/2015", "ky_cd": "101", "law_cat_cd": category,
-            "boro_nm": "BRONX", "addr_pct_cd": "40", "latitude": "40.7", "longitude": "-74.0"}
-        spark.createDataFrame([row], SCHEMAS["complaints"]).coalesce(1).write.mode("append") \
+        spark.createDataFrame([_complaint(number, category)], SCHEMAS["complaints"]).coalesce(1).write.mode("append") \
             .parquet(f"{tmp_path}/in")
         source = spark.readStream.schema(SCHEMAS["complaints"]).parquet(f"{tmp_path}/in")
         complaints.stream_crime_totals(source, blocks, f"{tmp_path}/out", f"{tmp_path}/ck") \
