@@ -70,8 +70,11 @@ class HalvedPoints:
             out = excess(lat[part], lon[part], {k: v[area] for k, v in areas.items()})
             reach = half[part] * per_degree + PAD
             whole = out + reach < 0
-            for g in range(self.groups):
-                totals[:, g] += np.bincount(area[whole], sums[part[whole], g], size)
+            if whole.any():
+                # Parts are in order of their areas, so each area's parts are added as one run.
+                of = area[whole]
+                first = np.flatnonzero(np.diff(of, prepend=-1))
+                totals[of[first]] += np.add.reduceat(sums[part[whole]], first, axis=0)
             edge = ~(whole | (out - reach > 0))
             area, part = area[edge], part[edge]
         held = excess(self.lat[part], self.lon[part],

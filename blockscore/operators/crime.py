@@ -51,13 +51,19 @@ def _meet(points: DataFrame, boxes: DataFrame, cell: float,
     A cell with more than ``SLICE`` points is cut into slices, each with all of the cell's
     boxes, so that no task gets a crowded cell or coordinate whole."""
     placed = S.point_cells(points, cell, wrap_cells=wrap_cells)
-    slices = placed.groupBy("cy", "cx").agg(F.ceil(F.count(F.lit(1)) / SLICE).alias("slices"))
-    number = F.pmod(F.xxhash64(*points.columns), F.col("slices"))
+    # One row for every SLICE points at most, so that no point is shuffled to learn its slice.
+    crowded = F.broadcast(placed.groupBy("cy", "cx")
+                          .agg(F.ceil(F.count(F.lit(1)) / SLICE).alias("slices"))
+                          .where(F.col("slices") > 1))
+    number = F.when(F.col("slices") > 1, F.pmod(F.xxhash64(*points.columns), F.col("slices")))
     cells = S.cover_cells(boxes, F.col("half_h"), F.col("half_w"), cell, lat="b_lat", lon="b_lon",
                           wrap_cells=wrap_cells)
-    numbers = F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1)
-    return (placed.join(slices, ["cy", "cx"]).withColumn("slice", number).drop("slices"),
-            cells.join(slices, ["cy", "cx"]).withColumn("slice", F.explode(numbers)).drop("slices"))
+    zero = F.lit(0).cast("bigint")
+    numbers = F.sequence(zero, F.coalesce(F.col("slices") - 1, zero))
+    return (placed.join(crowded, ["cy", "cx"], "left")
+            .withColumn("slice", F.coalesce(number, zero)).drop("slices"),
+            cells.join(crowded, ["cy", "cx"], "left")
+            .withColumn("slice", F.explode(numbers)).drop("slices"))
 
 
 def _boxes(blocks: DataFrame, radii: tuple[float, ...]) -> DataFrame:

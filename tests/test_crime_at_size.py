@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from blockscore.functions import hull as H
+from blockscore.functions import text as X
 from blockscore.functions.areas import sums_in_areas
 from blockscore.functions.geo import flat_miles_between
 from blockscore.operators import clean as C
@@ -38,6 +40,16 @@ def test_slices_of_a_crowded_cell_add_up(monkeypatch, blocks, incidents, op):
     assert normalized(op(incidents, blocks).collect()) == whole
 
 
+def test_incidents_are_not_shuffled_to_count_the_slices(spark, blocks, incidents):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = K.crime_by_block_year(incidents, blocks)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def _boxes_by_hand(lat, lon, area):
     return np.maximum(np.abs(lat - area["b_lat"]) - 0.01, np.abs(lon - area["b_lon"]) - 0.02)
 
@@ -75,6 +87,32 @@ def test_centroids_are_not_worked_out_again_where_they_are_used(spark):
     assert made.select("lon", "lat").first() == (1.0, 1.0)
 
 
+def test_few_points_wait_for_the_hull_of_the_block(monkeypatch, spark):
+    corners = [(0.0, 0.0), (2.0, 0.0), (2.0, 2.0), (0.0, 2.0), (1.0, 1.0)]
+    points = spark.createDataFrame([(corners,), (corners[:4] + [(1.0, 0.5)] * 2,)],
+                                   "p array<struct<lon:double,lat:double>>")
+    sizes = H.with_hull_arrow(points, "p", "hull", above=5).select(F.size("p"), F.size("hull")).collect()
+    assert sorted(map(tuple, sizes)) == [(5, 5), (6, 4)]
+    lots = spark.createDataFrame(
+        [(f"100001{lot:04d}", "1", 5, 10001, f"({lot % 7},{lot % 5})({lot % 7 + 1},{lot % 5})({lot % 7},{lot % 5 + 2})")
+         for lot in range(0, 900, 30)], SCHEMAS["tax_lots"])
+    merged = normalized(L.merge_blocks(lots).collect())
+    monkeypatch.setattr(L, "FEW_POINTS", 0)
+    assert normalized(L.merge_blocks(lots).collect()) == merged
+
+
+def test_usual_numbers_are_read_without_a_pattern(spark):
+    texts = ["2015", "40.7", "-74.05", "-.5", "5.", "1e5", "0x1p3", "-0X1p3", "5d", "NaN", " 5", "5\x01", "+5", "1/2",
+             "1.5.5", "-", "", None, "2147483648"]
+    c = F.col("c")
+    rows = spark.createDataFrame([(t,) for t in texts], "c string").select(
+        c, X.read_int(c).alias("i"), F.when(c.rlike(X.INT_PATTERN), c.try_cast("int")).alias("int"),
+        X.read_double(c).alias("d"), F.when(c.rlike(X.DECIMAL_PATTERN), c.try_cast("double")).alias("double"),
+        X._bare(c, "-", "xX").alias("bare")).collect()
+    assert [(r.i, r.d) for r in rows] == [(r.int, r.double) for r in rows]
+    assert all(r.bare for r in rows[:4]) and not any(r.bare for r in rows[6:12])
+
+
 def _complaint(number, category):
     # A complaint made up for these tests.
     return dict.fromkeys(SCHEMAS["complaints"].names) | {
