@@ -12,6 +12,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from blockscore.operators import air as A
 from blockscore.streaming.changelog import write_changes
+from blockscore.streaming.state import start_with_state
 
 # Receipt time of a reply without one: before all others.
 _NEVER = -2 ** 63
@@ -48,6 +49,7 @@ def stream_service_pm25(source: DataFrame, out_dir: str, checkpoint: str,
 
     def per_batch(changed: DataFrame, batch_id: int) -> None:
         write_changes(changed, f"{out_dir}/years", batch_id)
-    return (years.writeStream.outputMode("update").foreachBatch(per_batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    writer = (years.writeStream.outputMode("update").foreachBatch(per_batch)
+              .option("checkpointLocation", checkpoint)
+              .trigger(**(trigger or {"availableNow": True})))
+    return start_with_state(source.sparkSession, writer, per_core=1)
